@@ -623,3 +623,202 @@ def check_relationship_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_relationship(mart.stage_campaign_members(), "campaign_id", mart.stage_campaigns(), "campaign_id").select(
         "campaign_member_id", "campaign_id"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+# Each statement reads the raw tables as views named after them and states what the
+# matching model returns. The event fact is written in closed form: the target's maximum
+# before a landing day is the running maximum of earlier days' event times, which holds
+# when no correction changes an event's time (the incremental operator also handles that).
+
+STAGED_EVENTS_SQL = r"""
+SELECT event_id, upper(event_type) AS event_type,
+  CASE WHEN regexp_full_match(event_ts, '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?')
+       THEN try_cast(event_ts AS TIMESTAMP) END AS event_ts,
+  subscriber_key, lower(email) AS email, nullif(campaign_id, '') AS campaign_id, division, message_id,
+  send_id, url, device_type,
+  CASE WHEN lower(is_unique) IN ('true','t','yes','y','on','1') THEN true
+       WHEN lower(is_unique) IN ('false','f','no','n','off','0') THEN false END AS is_unique,
+  bounce_category, bounce_reason, journey_name, loaded_at
+FROM email_events
+"""
+
+STAGED_CAMPAIGNS_SQL = r"""
+SELECT campaign_id, campaign_name, division, campaign_type,
+  CASE WHEN regexp_full_match(start_date, '\d{4}-\d{2}-\d{2}') THEN try_strptime(start_date, '%Y-%m-%d')::DATE
+       WHEN regexp_full_match(start_date, '\d{2}/\d{2}/\d{4}') THEN try_strptime(start_date, '%m/%d/%Y')::DATE END AS start_date,
+  CASE WHEN regexp_full_match(end_date, '\d{4}-\d{2}-\d{2}') THEN try_strptime(end_date, '%Y-%m-%d')::DATE
+       WHEN regexp_full_match(end_date, '\d{2}/\d{2}/\d{4}') THEN try_strptime(end_date, '%m/%d/%Y')::DATE END AS end_date,
+  status,
+  CASE WHEN regexp_full_match(created_at, '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?')
+       THEN try_cast(created_at AS TIMESTAMP) END AS created_at,
+  CASE WHEN regexp_full_match(updated_at, '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?')
+       THEN try_cast(updated_at AS TIMESTAMP) END AS updated_at,
+  utm_source, utm_medium, utm_campaign, journey_name
+FROM campaigns
+"""
+
+STAGED_MEMBERS_SQL = """
+SELECT campaign_member_id, campaign_id, upper(member_type) AS member_type, lead_id, contact_id, status,
+  has_responded, created_at, updated_at, coalesce(contact_id, lead_id) AS person_id,
+  (contact_id IS NOT NULL AND lead_id IS NOT NULL) AS has_both_contact_and_lead
+FROM campaign_members
+"""
+
+STAGED_CONTACTS_SQL = r"""
+SELECT contact_id, account_id, lower(nullif(email, '')) AS email,
+  CASE WHEN phone IS NULL OR phone = '' THEN NULL ELSE regexp_replace(phone, '[^0-9]', '', 'g') END AS phone_digits,
+  nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name, lifecycle_stage, opt_in_status,
+  unsubscribed_at, created_at, updated_at, unsubscribed_at IS NOT NULL AS is_unsubscribed
+FROM contacts
+"""
+
+STAGED_LEADS_SQL = r"""
+SELECT lead_id, account_id, lower(nullif(email, '')) AS email,
+  CASE WHEN phone IS NULL OR phone = '' THEN NULL ELSE regexp_replace(phone, '[^0-9]', '', 'g') END AS phone_digits,
+  nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name, lead_source, status, created_at, updated_at,
+  is_converted, converted_contact_id, opt_in_status, unsubscribed_at, unsubscribed_at IS NOT NULL AS is_unsubscribed
+FROM leads
+"""
+
+DIM_CAMPAIGN_SQL = f"""
+SELECT campaign_id, campaign_name, division, campaign_type, status, utm_source, utm_medium, journey_name
+FROM ({STAGED_CAMPAIGNS_SQL})
+"""
+
+DIM_PERSON_SQL = f"""
+SELECT contact_id AS person_id, 'CONTACT' AS person_type, account_id, email, phone_digits, first_name, last_name,
+  NULL::VARCHAR AS lead_source, lifecycle_stage AS person_status, opt_in_status, unsubscribed_at, is_unsubscribed,
+  NULL::BOOLEAN AS is_converted, NULL::VARCHAR AS converted_contact_id, created_at, updated_at
+FROM ({STAGED_CONTACTS_SQL})
+UNION ALL
+SELECT lead_id, 'LEAD', account_id, email, phone_digits, first_name, last_name, lead_source, status, opt_in_status,
+  unsubscribed_at, is_unsubscribed, is_converted, converted_contact_id, created_at, updated_at
+FROM ({STAGED_LEADS_SQL})
+"""
+
+EVENT_FACT_SQL = f"""
+WITH batches AS (SELECT *, CAST(loaded_at AS DATE) AS landing_date FROM ({STAGED_EVENTS_SQL})),
+day_max AS (SELECT landing_date, max(event_ts) AS m FROM batches GROUP BY landing_date),
+cut AS (SELECT landing_date,
+          max(m) OVER (ORDER BY landing_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+        FROM day_max),
+kept AS (SELECT b.* FROM batches b JOIN cut USING (landing_date)
+         WHERE cut.before IS NULL OR b.event_ts >= cut.before - INTERVAL 3 DAY)
+SELECT event_id, event_type, event_ts, subscriber_key, campaign_id, division, message_id, is_unique
+FROM kept QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY loaded_at DESC) = 1
+"""
+
+
+def _rate_sql(a: str, b: str) -> str:
+    return f"CASE WHEN {b} = 0 THEN NULL ELSE ((20000 * {a} + {b}) // (2 * {b})) / 100.0 END"
+
+
+EMAIL_EVENTS_DAILY_SQL = f"""
+WITH fact AS ({EVENT_FACT_SQL}),
+daily AS (
+  SELECT CAST(event_ts AS DATE) AS event_date, campaign_id, division,
+    count(*) FILTER (WHERE event_type = 'SEND') AS sends,
+    count(*) FILTER (WHERE event_type = 'DELIVERED') AS delivered,
+    count(*) FILTER (WHERE event_type = 'OPEN') AS opens,
+    count(*) FILTER (WHERE event_type = 'CLICK') AS clicks,
+    count(*) FILTER (WHERE event_type = 'BOUNCE') AS bounces,
+    count(*) FILTER (WHERE event_type = 'UNSUBSCRIBE') AS unsubscribes,
+    count(*) FILTER (WHERE event_type = 'OPEN' AND is_unique) AS opens_unique,
+    count(*) FILTER (WHERE event_type = 'CLICK' AND is_unique) AS clicks_unique
+  FROM fact GROUP BY ALL),
+dim AS (SELECT campaign_id, campaign_name, campaign_type, status, true AS matched FROM ({DIM_CAMPAIGN_SQL}))
+SELECT d.event_date, d.campaign_id, d.division, sends, delivered, opens, clicks, bounces, unsubscribes,
+  opens_unique, clicks_unique,
+  {_rate_sql('opens', 'delivered')} AS open_rate_pct,
+  {_rate_sql('clicks', 'delivered')} AS ctr_pct,
+  {_rate_sql('bounces', 'sends')} AS bounce_rate_pct,
+  {_rate_sql('unsubscribes', 'delivered')} AS unsub_rate_pct,
+  c.campaign_name, c.campaign_type, c.status AS campaign_status,
+  (d.campaign_id IS NOT NULL AND c.matched IS NULL) AS is_orphan_campaign_id
+FROM daily d LEFT JOIN dim c ON d.campaign_id = c.campaign_id
+"""
+
+CAMPAIGN_MEMBERSHIP_METRICS_SQL = f"""
+SELECT campaign_id, member_type, status, count(*) AS members,
+  count(*) FILTER (WHERE has_responded) AS responded_members,
+  {_rate_sql('count(*) FILTER (WHERE has_responded)', 'count(*)')} AS responded_rate_pct,
+  count(*) FILTER (WHERE has_both_contact_and_lead) AS dq_both_contact_and_lead
+FROM ({STAGED_MEMBERS_SQL}) GROUP BY ALL
+"""
+
+CAMPAIGN_ID_COVERAGE_SQL = f"""
+WITH j AS (SELECT e.campaign_id, c.campaign_id AS matched
+           FROM ({STAGED_EVENTS_SQL}) e LEFT JOIN ({STAGED_CAMPAIGNS_SQL}) c ON e.campaign_id = c.campaign_id),
+t AS (SELECT count(*) AS total_events,
+        count(*) FILTER (WHERE campaign_id IS NULL) AS null_campaign_id_events,
+        count(*) FILTER (WHERE campaign_id IS NOT NULL AND matched IS NULL) AS orphan_campaign_id_events FROM j)
+SELECT DATE '2024-12-31' AS as_of_date, total_events, null_campaign_id_events, orphan_campaign_id_events,
+  {_rate_sql('null_campaign_id_events', 'total_events')} AS pct_null_campaign_id,
+  {_rate_sql('orphan_campaign_id_events', 'total_events')} AS pct_orphan_campaign_id
+FROM t
+"""
+
+ORPHAN_CAMPAIGN_IDS_SQL = f"""
+SELECT campaign_id, count(*) AS orphan_event_count
+FROM ({STAGED_EVENTS_SQL}) e
+WHERE campaign_id IS NOT NULL AND campaign_id NOT IN (SELECT campaign_id FROM campaigns WHERE campaign_id IS NOT NULL)
+GROUP BY campaign_id ORDER BY orphan_event_count DESC, campaign_id LIMIT 500
+"""
+
+AUDIT_EVENT_ID_DUPLICATES_SQL = f"""
+SELECT event_id, count(*) AS n FROM ({EVENT_FACT_SQL}) GROUP BY event_id HAVING count(*) > 1
+"""
+
+AUDIT_DAILY_GRAIN_VIOLATIONS_SQL = f"""
+SELECT event_date, campaign_id, division, count(*) AS n FROM ({EMAIL_EVENTS_DAILY_SQL})
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+AUDIT_ORPHAN_CAMPAIGNS_14D_SQL = f"""
+SELECT event_date, count(*) AS row_ct, count(*) FILTER (WHERE is_orphan_campaign_id) AS orphan_row_ct,
+  {_rate_sql('count(*) FILTER (WHERE is_orphan_campaign_id)', 'count(*)')} AS orphan_pct
+FROM ({EMAIL_EVENTS_DAILY_SQL}) WHERE event_date >= DATE '2024-12-17' GROUP BY event_date
+"""
+
+CHECK_NOT_NULL_SQL = f"""
+SELECT campaign_member_id, member_type FROM ({STAGED_MEMBERS_SQL}) WHERE campaign_id IS NULL
+"""
+
+CHECK_UNIQUE_SQL = """
+SELECT event_id, count(*) AS n FROM email_events WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT upper(event_type) AS event_type, count(*) AS n FROM email_events
+WHERE event_type IS NOT NULL
+  AND upper(event_type) NOT IN ('SEND', 'DELIVERED', 'OPEN', 'CLICK', 'BOUNCE', 'UNSUBSCRIBE')
+GROUP BY 1
+"""
+
+CHECK_RELATIONSHIP_SQL = """
+SELECT m.campaign_member_id, m.campaign_id FROM campaign_members m
+WHERE m.campaign_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM campaigns c WHERE c.campaign_id = m.campaign_id)
+"""
+
+MART_SQL = {
+    "stage_email_events": STAGED_EVENTS_SQL,
+    "stage_campaigns": STAGED_CAMPAIGNS_SQL,
+    "stage_campaign_members": STAGED_MEMBERS_SQL,
+    "stage_contacts": STAGED_CONTACTS_SQL,
+    "stage_leads": STAGED_LEADS_SQL,
+    "dim_campaign": DIM_CAMPAIGN_SQL,
+    "dim_person": DIM_PERSON_SQL,
+    "email_events_merge": EVENT_FACT_SQL,
+    "email_events_daily": EMAIL_EVENTS_DAILY_SQL,
+    "campaign_membership_metrics": CAMPAIGN_MEMBERSHIP_METRICS_SQL,
+    "campaign_id_coverage": CAMPAIGN_ID_COVERAGE_SQL,
+    "orphan_campaign_ids": ORPHAN_CAMPAIGN_IDS_SQL,
+    "audit_event_id_duplicates": AUDIT_EVENT_ID_DUPLICATES_SQL,
+    "audit_daily_grain_violations": AUDIT_DAILY_GRAIN_VIOLATIONS_SQL,
+    "audit_orphan_campaigns_14d": AUDIT_ORPHAN_CAMPAIGNS_14D_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
+    "check_relationship": CHECK_RELATIONSHIP_SQL,
+}
