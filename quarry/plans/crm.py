@@ -113,3 +113,130 @@ def event_calendar_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ts = lenient_timestamp("event_ts")
     fields = calendar_fields(ts)
     return events.select("event_id", "loaded_at", *[expr.alias(name) for name, expr in fields.items()])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+_CONTACT_COLUMNS = [
+    ("contact_id", "string"), ("account_id", "string"), ("email", "string"), ("phone", "string"),
+    ("first_name", "string"), ("last_name", "string"), ("lifecycle_stage", "string"), ("opt_in_status", "string"),
+    ("unsubscribed_at", "timestamp_ntz"), ("created_at", "timestamp_ntz"), ("updated_at", "timestamp_ntz"),
+]
+_CAMPAIGN_COLUMNS = [
+    "campaign_id", "campaign_name", "division", "campaign_type", "start_date", "end_date", "status", "created_at",
+    "updated_at", "utm_source", "utm_medium", "utm_campaign", "journey_name",
+]
+_MEMBER_COLUMNS = [
+    "campaign_member_id", "campaign_id", "member_type", "lead_id", "contact_id", "status", "has_responded",
+    "created_at", "updated_at",
+]
+
+CLEAN_CONTACT_FIELDS_SQL = r"""
+SELECT 'contact' AS source, contact_id AS id, lower(nullif(email, '')) AS email,
+  CASE WHEN phone IS NULL OR phone = '' THEN NULL ELSE regexp_replace(phone, '[^0-9]', '', 'g') END AS phone_digits,
+  nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name FROM contacts
+UNION ALL
+SELECT 'lead', lead_id, lower(nullif(email, '')),
+  CASE WHEN phone IS NULL OR phone = '' THEN NULL ELSE regexp_replace(phone, '[^0-9]', '', 'g') END,
+  nullif(first_name, ''), nullif(last_name, '') FROM leads
+"""
+
+DUPLICATE_CONTACT_EMAILS_SQL = """
+SELECT lower(email) AS email, count(*) AS n, count(*) - 1 AS surplus FROM contacts
+WHERE email IS NOT NULL AND email <> '' GROUP BY 1 HAVING count(*) > 1
+"""
+
+KEEP_LATEST_CONTACT_PER_EMAIL_SQL = """
+SELECT lower(email) AS email, contact_id, updated_at FROM contacts WHERE email IS NOT NULL AND email <> ''
+QUALIFY row_number() OVER (PARTITION BY lower(email) ORDER BY updated_at DESC, contact_id) = 1
+"""
+
+PROFILE_TABLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i} AS position, '{t}' AS data_type, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"count(*) AS row_count FROM contacts"
+    for i, (c, t) in enumerate(_CONTACT_COLUMNS)
+)
+
+DESCRIBE_CATEGORICAL_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, (SELECT count({c}) FROM campaigns) AS count,
+  (SELECT count(DISTINCT {c}) FROM campaigns) AS "unique",
+  (SELECT {c} FROM campaigns WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS top,
+  (SELECT count(*) FROM campaigns WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS freq"""
+    for c in CATEGORICAL_CAMPAIGN_COLUMNS
+)
+
+VALUE_COUNTS_SQL = """
+SELECT division, count(*) AS n,
+  CASE WHEN division IS NULL THEN NULL ELSE count(*) / sum(count(*)) FILTER (WHERE division IS NOT NULL) OVER () END AS share,
+  count(*) / sum(count(*)) OVER () AS share_with_null
+FROM email_events GROUP BY division
+"""
+
+DROP_CONSTANT_CAMPAIGN_COLUMNS_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, (SELECT max(n) FROM (SELECT count(*) AS n FROM campaigns GROUP BY {c})) / "
+    f"(SELECT count(*) FROM campaigns) AS top_share"
+    for c in _CAMPAIGN_COLUMNS
+) + "\n) WHERE top_share >= 0.95"
+
+DROP_SPARSE_MEMBER_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS non_null, count({c}) >= 500 AS kept FROM campaign_members"
+    for c in _MEMBER_COLUMNS
+)
+
+RECODE_LEAD_SOURCE_SQL = """
+SELECT lead_id,
+  CASE lead_source WHEN 'Web' THEN 'web' WHEN 'Referral' THEN 'referral' WHEN 'Event' THEN 'event'
+    WHEN 'Paid Search' THEN 'paid' WHEN 'Partner' THEN 'partner' END AS channel,
+  coalesce(CASE lead_source WHEN 'Web' THEN 'web' WHEN 'Referral' THEN 'referral' WHEN 'Event' THEN 'event'
+    WHEN 'Paid Search' THEN 'paid' WHEN 'Partner' THEN 'partner' END, lead_source) AS channel_or_raw
+FROM leads
+"""
+
+EXTRACT_CAMPAIGN_YEAR_SQL = r"""
+SELECT campaign_id, campaign_name, CAST(nullif(regexp_extract(campaign_name, '(\d{4})', 1), '') AS INTEGER) AS year
+FROM campaigns
+"""
+
+FLAG_QUOTA_BOUNCES_SQL = """
+SELECT event_id, loaded_at, regexp_matches(bounce_reason, 'quota|exceeded') AS flag
+FROM email_events WHERE upper(event_type) = 'BOUNCE'
+"""
+
+PAGE_OF_CAMPAIGNS_SQL = r"""
+WITH s AS (
+  SELECT campaign_id, updated_at,
+    CASE WHEN regexp_full_match(start_date, '\d{4}-\d{2}-\d{2}') THEN try_strptime(start_date, '%Y-%m-%d')::DATE
+         WHEN regexp_full_match(start_date, '\d{2}/\d{2}/\d{4}') THEN try_strptime(start_date, '%m/%d/%Y')::DATE END AS start_date
+  FROM campaigns),
+n AS (SELECT CAST(row_number() OVER (ORDER BY start_date ASC NULLS LAST, campaign_id ASC NULLS LAST, updated_at ASC NULLS LAST) AS INTEGER) AS position,
+        campaign_id, start_date FROM s)
+SELECT * FROM n WHERE position BETWEEN 11 AND 20
+"""
+
+EVENT_CALENDAR_FIELDS_SQL = r"""
+WITH e AS (
+  SELECT event_id, loaded_at,
+    CASE WHEN regexp_full_match(event_ts, '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?')
+         THEN try_cast(event_ts AS TIMESTAMP) END AS ts
+  FROM email_events)
+SELECT event_id, loaded_at, CAST(ts AS DATE) AS event_date, CAST(hour(ts) AS INTEGER) AS hour,
+  CAST(month(ts) AS INTEGER) AS month, CAST(isodow(ts) - 1 AS INTEGER) AS weekday, CAST(quarter(ts) AS INTEGER) AS quarter,
+  isodow(ts) >= 6 AS is_weekend, hour(ts) >= 7 AND hour(ts) < 19 AS is_daytime
+FROM e
+"""
+
+CRM_SQL = {
+    "clean_contact_fields": CLEAN_CONTACT_FIELDS_SQL,
+    "duplicate_contact_emails": DUPLICATE_CONTACT_EMAILS_SQL,
+    "keep_latest_contact_per_email": KEEP_LATEST_CONTACT_PER_EMAIL_SQL,
+    "profile_table": PROFILE_TABLE_SQL,
+    "describe_categorical": DESCRIBE_CATEGORICAL_SQL,
+    "value_counts": VALUE_COUNTS_SQL,
+    "drop_constant_campaign_columns": DROP_CONSTANT_CAMPAIGN_COLUMNS_SQL,
+    "drop_sparse_member_columns": DROP_SPARSE_MEMBER_COLUMNS_SQL,
+    "recode_lead_source": RECODE_LEAD_SOURCE_SQL,
+    "extract_campaign_year": EXTRACT_CAMPAIGN_YEAR_SQL,
+    "flag_quota_bounces": FLAG_QUOTA_BOUNCES_SQL,
+    "page_of_campaigns": PAGE_OF_CAMPAIGNS_SQL,
+    "event_calendar_fields": EVENT_CALENDAR_FIELDS_SQL,
+}

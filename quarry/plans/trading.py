@@ -275,3 +275,223 @@ def symbols_with_price_and_trades_job(spark: SparkSession, data_dir: str) -> Dat
     priced = _t(spark, data_dir, "stock_prices").select("stock_symbol").distinct().withColumn("has_prices", F.lit(True))
     out = traded.join(priced, "stock_symbol", "left")
     return out.select("stock_symbol", F.coalesce("has_prices", F.lit(False)).alias("has_prices"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+STORED_PRICES_SQL = """
+SELECT * FROM stock_prices QUALIFY row_number() OVER (PARTITION BY stock_symbol, date ORDER BY fetched_at) = 1
+"""
+
+TRIM_TRADE_OUTLIERS_SQL = """
+SELECT transaction_id, price_per_share, shares FROM stock_transactions
+WHERE price_per_share BETWEEN 1 AND 5000 AND shares BETWEEN 1 AND 100000
+"""
+
+DROP_LARGE_TRADES_SQL = """
+SELECT transaction_id, price_per_share FROM stock_transactions WHERE NOT coalesce(price_per_share > 1000, false)
+"""
+
+IMPUTE_CLOSE_PRICES_SQL = """
+SELECT stock_symbol, date, fetched_at,
+  coalesce(close_price, (SELECT avg(close_price) FROM stock_prices), 0.0) AS close_filled,
+  close_price IS NULL AS was_missing
+FROM stock_prices
+"""
+
+BUCKETIZE_TRADE_SHARES_SQL = """
+SELECT transaction_id, shares,
+  CASE WHEN shares < 10 THEN 'odd_lot' WHEN shares BETWEEN 10 AND 99 THEN 'round_lot'
+       WHEN shares BETWEEN 100 AND 999 THEN 'large' WHEN shares >= 1000 THEN 'block' END AS size_band
+FROM stock_transactions
+"""
+
+TRADE_CONSTRAINT_VIOLATIONS_SQL = """
+WITH r AS (
+  SELECT transaction_id, list_filter([
+    CASE WHEN portfolio_id IS NULL THEN 'portfolio_not_null' END,
+    CASE WHEN stock_symbol IS NULL THEN 'symbol_not_null' END,
+    CASE WHEN NOT coalesce(length(stock_symbol) <= 10, true) THEN 'symbol_length' END,
+    CASE WHEN NOT coalesce(transaction_type IN ('BUY', 'SELL'), true) THEN 'type_check' END,
+    CASE WHEN NOT coalesce(shares > 0, true) THEN 'shares_check' END,
+    CASE WHEN NOT coalesce(price_per_share > 0, true) THEN 'price_check' END], lambda x: x IS NOT NULL) AS broken_rules
+  FROM stock_transactions)
+SELECT * FROM r WHERE len(broken_rules) > 0
+"""
+
+JOIN_TRADE_DIMENSIONS_SQL = """
+SELECT t.transaction_id, t.stock_symbol, t.transaction_type, t.shares, t.price_per_share, t.transaction_date,
+  p.portfolio_name, p.investor_id, i.name AS investor_name, i.country
+FROM stock_transactions t JOIN portfolios p USING (portfolio_id) JOIN investors i ON i.investor_id = p.investor_id
+"""
+
+TOP_PORTFOLIOS_SQL = """
+SELECT i.name AS investor_name, p.portfolio_name, sum(t.shares * t.price_per_share) AS gross_traded_value
+FROM stock_transactions t JOIN portfolios p USING (portfolio_id) JOIN investors i ON i.investor_id = p.investor_id
+GROUP BY 1, 2 HAVING sum(t.shares * t.price_per_share) IS NOT NULL
+ORDER BY gross_traded_value DESC, investor_name, portfolio_name LIMIT 5
+"""
+
+LOAD_STOCK_PRICES_SQL = f"""
+SELECT stock_symbol, date, open_price, high_price, low_price, close_price, volume FROM ({STORED_PRICES_SQL})
+"""
+
+TOP_VOLUME_SYMBOL_PRICES_SQL = f"""
+WITH s AS ({STORED_PRICES_SQL}),
+top AS (SELECT stock_symbol FROM s GROUP BY 1 ORDER BY sum(volume) DESC, stock_symbol LIMIT 5)
+SELECT date, stock_symbol, close_price FROM s WHERE stock_symbol IN (SELECT stock_symbol FROM top)
+"""
+
+PERFORMANCE_VS_BENCHMARK_SQL = f"""
+WITH s AS ({STORED_PRICES_SQL}),
+top AS (SELECT stock_symbol FROM s GROUP BY 1 ORDER BY max(close_price * volume) DESC NULLS LAST, stock_symbol LIMIT 5),
+sym AS (SELECT date, stock_symbol, close_price,
+          close_price / first(close_price ORDER BY date) OVER (PARTITION BY stock_symbol) * 100 AS normalized_price
+        FROM s WHERE stock_symbol IN (SELECT stock_symbol FROM top)),
+idx AS (SELECT date, closing_value,
+          closing_value / first(closing_value ORDER BY date) OVER () * 100 AS normalized_index
+        FROM market_indices WHERE index_id = 'IDX_BRD')
+SELECT sym.date, stock_symbol, close_price, normalized_price, closing_value, normalized_index
+FROM sym JOIN idx USING (date)
+"""
+
+CASCADE_DELETE_INVESTORS_SQL = """
+WITH gi AS (SELECT investor_id FROM investors WHERE country = 'Ostmark'),
+gp AS (SELECT portfolio_id FROM portfolios WHERE investor_id IN (SELECT investor_id FROM gi)),
+gt AS (SELECT transaction_id FROM stock_transactions WHERE portfolio_id IN (SELECT portfolio_id FROM gp))
+SELECT 'investors' AS table_name, (SELECT count(*) FROM gi) AS deleted, (SELECT count(*) FROM investors) - (SELECT count(*) FROM gi) AS remaining
+UNION ALL SELECT 'portfolios', (SELECT count(*) FROM gp), (SELECT count(*) FROM portfolios) - (SELECT count(*) FROM gp)
+UNION ALL SELECT 'stock_transactions', (SELECT count(*) FROM gt), (SELECT count(*) FROM stock_transactions) - (SELECT count(*) FROM gt)
+"""
+
+NUMBER_TRADES_SQL = """
+SELECT transaction_id, row_number() OVER (ORDER BY transaction_date, transaction_id) AS seq FROM stock_transactions
+"""
+
+INDEX_DAILY_FFILL_SQL = """
+WITH s AS (SELECT index_id, date, index_name, closing_value,
+             lead(date) OVER (PARTITION BY index_id ORDER BY date) AS nxt FROM market_indices)
+SELECT index_id, CAST(d.generate_series AS DATE) AS date, index_name, closing_value,
+  CAST(d.generate_series AS DATE) <> s.date AS is_filled
+FROM s, generate_series(s.date, coalesce(s.nxt - 1, s.date), INTERVAL 1 DAY) d
+"""
+
+INDEX_ROLLING_MEANS_SQL = """
+SELECT index_id, date, closing_value,
+  CASE WHEN count(closing_value) OVER w7 = 7 THEN avg(closing_value) OVER w7 END AS mean_7,
+  CASE WHEN count(closing_value) OVER w30 = 30 THEN avg(closing_value) OVER w30 END AS mean_30
+FROM market_indices
+WINDOW w7 AS (PARTITION BY index_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+       w30 AS (PARTITION BY index_id ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+"""
+
+SMOOTHED_INDEX_SERIES_SQL = f"""
+WITH f AS ({INDEX_DAILY_FFILL_SQL}),
+b AS (SELECT date, closing_value AS value,
+        CASE WHEN count(closing_value) OVER w = 7 THEN avg(closing_value) OVER w END AS mean_7
+      FROM f WHERE index_id = 'IDX_BRD' WINDOW w AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)),
+o AS (SELECT date, closing_value AS other_value FROM f WHERE index_id = 'IDX_TEC')
+SELECT b.date, value, mean_7, other_value FROM b LEFT JOIN o USING (date)
+"""
+
+DESCRIBE_TRADE_NUMBERS_SQL = """
+WITH v AS (SELECT transaction_type, 'price_per_share' AS column_name, price_per_share AS x FROM stock_transactions
+           UNION ALL SELECT transaction_type, 'shares', CAST(shares AS DOUBLE) FROM stock_transactions)
+SELECT transaction_type, column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+  quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max
+FROM v WHERE x IS NOT NULL GROUP BY 1, 2
+"""
+
+PRICE_CORRELATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{x}' AS col_x, '{y}' AS col_y, CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
+    f"THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END AS r FROM stock_prices"
+    for x in PRICE_COLUMNS
+    for y in PRICE_COLUMNS
+)
+
+GLOBAL_TRADE_SUMMARY_SQL = """
+SELECT min(price_per_share) AS min_price, max(price_per_share) AS max_price, avg(price_per_share) AS avg_price,
+  min(shares) AS min_shares, max(shares) AS max_shares, avg(shares) AS avg_shares
+FROM stock_transactions
+"""
+
+MAJOR_SYMBOL_MEANS_SQL = """
+SELECT stock_symbol, count(*) AS trades, count(*) / (SELECT count(*) FROM stock_transactions) AS share,
+  CAST(trunc(avg(price_per_share)) AS BIGINT) AS mean_price, CAST(trunc(avg(shares)) AS BIGINT) AS mean_shares
+FROM stock_transactions GROUP BY 1 HAVING count(*) / (SELECT count(*) FROM stock_transactions) > 0.05
+"""
+
+TRADE_PRICE_BOX_STATS_SQL = """
+WITH q AS (SELECT transaction_type, count(price_per_share) AS n, quantile_cont(price_per_share, 0.25) AS q1,
+             quantile_cont(price_per_share, 0.5) AS median, quantile_cont(price_per_share, 0.75) AS q3
+           FROM stock_transactions WHERE price_per_share IS NOT NULL GROUP BY 1)
+SELECT q.transaction_type, n, q1, median, q3, q3 - q1 AS iqr,
+  min(price_per_share) FILTER (WHERE price_per_share >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+  max(price_per_share) FILTER (WHERE price_per_share <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+  count(*) FILTER (WHERE price_per_share < q1 - 1.5 * (q3 - q1) OR price_per_share > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q JOIN stock_transactions t ON t.transaction_type IS NOT DISTINCT FROM q.transaction_type AND t.price_per_share IS NOT NULL
+GROUP BY q.transaction_type, n, q1, median, q3
+"""
+
+TRADE_PRICE_HISTOGRAM_SQL = """
+WITH r AS (SELECT transaction_type, min(price_per_share) AS lo, max(price_per_share) AS hi
+           FROM stock_transactions WHERE price_per_share IS NOT NULL GROUP BY 1),
+b AS (SELECT t.transaction_type,
+        CASE WHEN hi = lo THEN 1 ELSE 1 + """ + " + ".join(
+    f"CAST(price_per_share >= lo + {b} * ((hi - lo) / 10) AS INTEGER)" for b in range(1, 10)
+) + """ END AS bin
+      FROM stock_transactions t JOIN r ON t.transaction_type IS NOT DISTINCT FROM r.transaction_type
+      WHERE price_per_share IS NOT NULL),
+c AS (SELECT transaction_type, bin, count(*) AS n FROM b GROUP BY ALL),
+spine AS (SELECT transaction_type, lo, hi, CAST(s.generate_series AS INTEGER) AS bin FROM r, generate_series(1, 10) s)
+SELECT spine.transaction_type, spine.bin,
+  CASE WHEN hi = lo THEN lo ELSE lo + (spine.bin - 1) * ((hi - lo) / 10) END AS lower,
+  CASE WHEN hi = lo THEN lo ELSE lo + spine.bin * ((hi - lo) / 10) END AS upper,
+  coalesce(c.n, 0) AS n
+FROM spine LEFT JOIN c ON c.transaction_type IS NOT DISTINCT FROM spine.transaction_type AND c.bin = spine.bin
+"""
+
+ORPHAN_PORTFOLIO_TRADES_SQL = """
+SELECT 'trade' AS kind, transaction_id AS child_id, portfolio_id AS missing_id FROM stock_transactions
+WHERE portfolio_id IS NOT NULL AND portfolio_id NOT IN (SELECT portfolio_id FROM portfolios)
+UNION ALL
+SELECT 'portfolio', portfolio_id, investor_id FROM portfolios
+WHERE investor_id IS NOT NULL AND investor_id NOT IN (SELECT investor_id FROM investors)
+"""
+
+INVESTORS_PER_YEAR_SQL = """
+WITH c AS (SELECT year(created_at) AS year, count(*) AS n FROM investors GROUP BY 1)
+SELECT CAST(y.generate_series AS INTEGER) AS year, coalesce(c.n, 0) AS n
+FROM generate_series((SELECT min(year) FROM c), (SELECT max(year) FROM c)) y LEFT JOIN c ON c.year = y.generate_series
+"""
+
+SYMBOLS_WITH_PRICE_AND_TRADES_SQL = """
+SELECT DISTINCT stock_symbol, stock_symbol IN (SELECT stock_symbol FROM stock_prices) AS has_prices FROM stock_transactions
+"""
+
+TRADING_SQL = {
+    "trim_trade_outliers": TRIM_TRADE_OUTLIERS_SQL,
+    "drop_large_trades": DROP_LARGE_TRADES_SQL,
+    "impute_close_prices": IMPUTE_CLOSE_PRICES_SQL,
+    "bucketize_trade_shares": BUCKETIZE_TRADE_SHARES_SQL,
+    "trade_constraint_violations": TRADE_CONSTRAINT_VIOLATIONS_SQL,
+    "join_trade_dimensions": JOIN_TRADE_DIMENSIONS_SQL,
+    "top_portfolios": TOP_PORTFOLIOS_SQL,
+    "load_stock_prices": LOAD_STOCK_PRICES_SQL,
+    "top_volume_symbol_prices": TOP_VOLUME_SYMBOL_PRICES_SQL,
+    "performance_vs_benchmark": PERFORMANCE_VS_BENCHMARK_SQL,
+    "cascade_delete_investors": CASCADE_DELETE_INVESTORS_SQL,
+    "number_trades": NUMBER_TRADES_SQL,
+    "index_daily_ffill": INDEX_DAILY_FFILL_SQL,
+    "index_rolling_means": INDEX_ROLLING_MEANS_SQL,
+    "smoothed_index_series": SMOOTHED_INDEX_SERIES_SQL,
+    "describe_trade_numbers": DESCRIBE_TRADE_NUMBERS_SQL,
+    "price_correlations": PRICE_CORRELATIONS_SQL,
+    "global_trade_summary": GLOBAL_TRADE_SUMMARY_SQL,
+    "major_symbol_means": MAJOR_SYMBOL_MEANS_SQL,
+    "trade_price_box_stats": TRADE_PRICE_BOX_STATS_SQL,
+    "trade_price_histogram": TRADE_PRICE_HISTOGRAM_SQL,
+    "orphan_portfolio_trades": ORPHAN_PORTFOLIO_TRADES_SQL,
+    "investors_per_year": INVESTORS_PER_YEAR_SQL,
+    "symbols_with_price_and_trades": SYMBOLS_WITH_PRICE_AND_TRADES_SQL,
+}
