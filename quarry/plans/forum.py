@@ -149,3 +149,110 @@ def posts_per_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_missing_favorites_job(spark: SparkSession, data_dir: str) -> DataFrame:
     df = fill_constant(posts(spark, data_dir), {"favorite_count": 0}, {"favorite_count": "int"})
     return df.select("post_id", "favorite_count")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+_POSTS_SQL = r"""
+SELECT *,
+  CASE WHEN starts_with(lower(title), 'ask hn') THEN 'ask' WHEN starts_with(lower(title), 'show hn') THEN 'show' ELSE 'other' END AS post_class,
+  CASE WHEN regexp_full_match(created_at, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}') THEN try_strptime(created_at, '%m/%d/%Y %H:%M') END AS created_ts,
+  coalesce(regexp_extract_all(tags, '<([^>]*)>', 1), []::VARCHAR[]) AS tag_list
+FROM forum_posts
+"""
+
+PARSE_POST_TIMES_SQL = f"""
+SELECT post_id, created_ts, CAST(created_ts AS DATE) AS post_date, CAST(hour(created_ts) AS INTEGER) AS hour,
+  CAST(isodow(created_ts) - 1 AS INTEGER) AS weekday, year(created_ts) || 'Q' || quarter(created_ts) AS quarter,
+  isodow(created_ts) >= 6 AS is_weekend, hour(created_ts) >= 7 AND hour(created_ts) < 19 AS is_daytime
+FROM ({_POSTS_SQL})
+"""
+
+POST_CLASS_COMMENTS_SQL = f"""
+SELECT post_class, count(*) AS posts, sum(num_comments) AS total_comments, sum(num_comments) / count(*) AS mean_comments
+FROM ({_POSTS_SQL}) GROUP BY 1
+"""
+
+BEST_POSTING_HOURS_SQL = f"""
+WITH h AS (SELECT CAST(hour(created_ts) AS INTEGER) AS hour, count(*) AS posts, sum(num_comments) / count(*) AS mean_comments
+           FROM ({_POSTS_SQL}) WHERE post_class = 'ask' AND created_ts IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY mean_comments DESC, hour DESC) AS INTEGER) AS rank, hour, posts, mean_comments
+FROM h ORDER BY rank LIMIT 5
+"""
+
+SPLIT_TAGS_SQL = f"SELECT post_id, tag_list, CAST(len(tag_list) AS INTEGER) AS n_tags FROM ({_POSTS_SQL})"
+
+_TAG_TOTALS_SQL = f"""
+SELECT tag, count(*) AS uses, sum(view_count) AS views FROM (SELECT unnest(tag_list) AS tag, view_count FROM ({_POSTS_SQL})) GROUP BY tag
+"""
+
+TAG_USAGE_SQL = f"""
+WITH t AS ({_TAG_TOTALS_SQL}),
+u AS (SELECT tag, CAST(row_number() OVER (ORDER BY uses DESC, tag) AS INTEGER) AS use_rank FROM t QUALIFY use_rank <= 20),
+v AS (SELECT tag, CAST(row_number() OVER (ORDER BY views DESC, tag) AS INTEGER) AS view_rank FROM t QUALIFY view_rank <= 20)
+SELECT t.tag, uses, views, use_rank, view_rank FROM t LEFT JOIN u USING (tag) LEFT JOIN v USING (tag)
+WHERE use_rank IS NOT NULL OR view_rank IS NOT NULL
+"""
+
+TAG_COOCCURRENCE_SQL = f"""
+WITH top AS (SELECT tag FROM ({_TAG_TOTALS_SQL}) ORDER BY uses DESC, tag LIMIT 20),
+p AS (SELECT post_id, tag_list FROM ({_POSTS_SQL}))
+SELECT a.tag AS tag_a, b.tag AS tag_b,
+  CASE WHEN a.tag = b.tag THEN NULL
+       ELSE (SELECT count(*) FROM p WHERE list_contains(tag_list, a.tag) AND list_contains(tag_list, b.tag)) END AS n
+FROM top a, top b
+"""
+
+DEEP_LEARNING_TREND_SQL = f"""
+SELECT year(created_ts) || 'Q' || quarter(created_ts) AS quarter,
+  count(*) FILTER (WHERE list_has_any(tag_list, {DEEP_LEARNING_TAGS!r})) AS dl_posts, count(*) AS total_posts,
+  count(*) FILTER (WHERE list_has_any(tag_list, {DEEP_LEARNING_TAGS!r})) / count(*) AS dl_ratio
+FROM ({_POSTS_SQL}) WHERE created_ts < TIMESTAMP '2020-01-01' GROUP BY 1
+"""
+
+COMMENT_CENTRAL_TENDENCY_SQL = f"""
+WITH p AS ({_POSTS_SQL}),
+m AS (SELECT post_class, num_comments AS mode FROM p GROUP BY 1, 2
+      QUALIFY row_number() OVER (PARTITION BY post_class ORDER BY count(*) DESC, num_comments) = 1)
+SELECT post_class, avg(num_comments) AS mean, quantile_cont(num_comments, 0.5) AS median, any_value(m.mode) AS mode
+FROM p JOIN m USING (post_class) GROUP BY post_class
+"""
+
+COMMENT_DENSITY_SQL = f"""
+WITH x AS (SELECT post_class, ln(1 + num_comments) AS x FROM ({_POSTS_SQL})),
+s AS (SELECT post_class, count(*) AS n, stddev_samp(x) AS sd, min(x) AS lo, max(x) AS hi FROM x GROUP BY 1
+      HAVING count(*) >= 2 AND stddev_samp(x) > 0),
+g AS (SELECT post_class, n, sd * pow(n, -0.2) AS h, CAST(i.generate_series AS INTEGER) AS point,
+        lo - (hi - lo) / 2 + i.generate_series * (2 * (hi - lo) / 999) AS gx
+      FROM s, generate_series(0, 999) i)
+SELECT g.post_class, point, gx AS x, sum(exp(-pow((gx - x.x) / h, 2) / 2)) / (n * h * sqrt(2 * pi())) AS density
+FROM g JOIN x USING (post_class) GROUP BY g.post_class, point, gx, n, h
+"""
+
+TOP_AUTHOR_SHARE_SQL = f"""
+WITH a AS (SELECT author, count(*) AS posts FROM forum_posts WHERE author IS NOT NULL GROUP BY 1 ORDER BY posts DESC, author LIMIT 10)
+SELECT author, posts, posts / sum(posts) OVER () AS share FROM a
+"""
+
+POSTS_PER_YEAR_SQL = f"""
+WITH c AS (SELECT year(created_ts) AS year, count(*) AS posts FROM ({_POSTS_SQL}) WHERE created_ts IS NOT NULL GROUP BY 1)
+SELECT CAST(y.generate_series AS INTEGER) AS year, coalesce(c.posts, 0) AS posts
+FROM generate_series((SELECT min(year) FROM c), (SELECT max(year) FROM c)) y LEFT JOIN c ON c.year = y.generate_series
+"""
+
+FILL_MISSING_FAVORITES_SQL = "SELECT post_id, CAST(coalesce(favorite_count, 0) AS INTEGER) AS favorite_count FROM forum_posts"
+
+FORUM_SQL = {
+    "parse_post_times": PARSE_POST_TIMES_SQL,
+    "post_class_comments": POST_CLASS_COMMENTS_SQL,
+    "best_posting_hours": BEST_POSTING_HOURS_SQL,
+    "split_tags": SPLIT_TAGS_SQL,
+    "tag_usage": TAG_USAGE_SQL,
+    "tag_cooccurrence": TAG_COOCCURRENCE_SQL,
+    "deep_learning_trend": DEEP_LEARNING_TREND_SQL,
+    "comment_central_tendency": COMMENT_CENTRAL_TENDENCY_SQL,
+    "comment_density": COMMENT_DENSITY_SQL,
+    "top_author_share": TOP_AUTHOR_SHARE_SQL,
+    "posts_per_year": POSTS_PER_YEAR_SQL,
+    "fill_missing_favorites": FILL_MISSING_FAVORITES_SQL,
+}

@@ -150,3 +150,81 @@ def normalize_message_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_terms_job(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 1) -> DataFrame:
     vocab = tokenize_messages(messages(spark, data_dir)).select(F.explode("tokens").alias("term"))
     return sample_n(vocab, "term", n, seed)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+_TOKENS_SQL = r"SELECT message_id, label, regexp_extract_all(lower(text), '[\p{L}\p{N}_]+') AS tokens FROM sms_messages"
+_SPLIT_SQL = f"""
+SELECT *, CASE WHEN ('0x' || substr(md5('1:' || message_id), 1, 8))::BIGINT % 100 < 20 THEN 'test' ELSE 'train' END AS side
+FROM ({_TOKENS_SQL})
+"""
+
+TOKENIZE_MESSAGES_SQL = f"SELECT message_id, tokens FROM ({_TOKENS_SQL})"
+
+MESSAGE_TERM_COUNTS_SQL = f"""
+SELECT message_id, term, count(*) AS n FROM (SELECT message_id, unnest(tokens) AS term FROM ({_TOKENS_SQL})) GROUP BY 1, 2
+"""
+
+SPLIT_MESSAGES_SQL = f"""
+SELECT side, label, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY side) AS share FROM ({_SPLIT_SQL}) GROUP BY 1, 2
+"""
+
+NAIVE_BAYES_TRAIN_SQL = f"""
+WITH tr AS (SELECT * FROM ({_SPLIT_SQL}) WHERE side = 'train'),
+pri AS (SELECT label, count(*) / (SELECT count(*) FROM tr) AS prior FROM tr GROUP BY 1),
+occ AS (SELECT label, unnest(tokens) AS term FROM tr),
+nwc AS (SELECT label, term, count(*) AS n FROM occ GROUP BY 1, 2),
+vocab AS (SELECT DISTINCT term FROM occ),
+nc AS (SELECT label, count(*) AS n_c FROM occ GROUP BY 1)
+SELECT p.label, v.term, (coalesce(nwc.n, 0) + 1) / (coalesce(nc.n_c, 0) + (SELECT count(*) FROM vocab)) AS likelihood, p.prior
+FROM pri p CROSS JOIN vocab v LEFT JOIN nwc ON nwc.label = p.label AND nwc.term = v.term LEFT JOIN nc ON nc.label = p.label
+"""
+
+NAIVE_BAYES_PREDICT_SQL = f"""
+WITH model AS ({NAIVE_BAYES_TRAIN_SQL}),
+te AS (SELECT * FROM ({_SPLIT_SQL}) WHERE side = 'test'),
+occ AS (SELECT message_id, unnest(tokens) AS term FROM te),
+s AS (SELECT o.message_id, m.label, sum(ln(m.likelihood)) AS ls FROM occ o JOIN model m USING (term) GROUP BY 1, 2),
+pri AS (SELECT DISTINCT label, prior FROM model),
+sc AS (SELECT te.message_id, te.label AS true_label, p.label, ln(p.prior) + coalesce(s.ls, 0) AS score
+       FROM te CROSS JOIN pri p LEFT JOIN s ON s.message_id = te.message_id AND s.label = p.label),
+w AS (SELECT message_id, true_label, max(score) FILTER (WHERE label = 'ham') AS score_ham,
+        max(score) FILTER (WHERE label = 'spam') AS score_spam FROM sc GROUP BY 1, 2)
+SELECT message_id, true_label AS label, score_ham, score_spam,
+  CASE WHEN score_spam > score_ham + 1e-9 THEN 'spam' WHEN score_ham > score_spam + 1e-9 THEN 'ham'
+       ELSE 'needs human classification' END AS predicted
+FROM w
+"""
+
+SPAM_FILTER_ACCURACY_SQL = f"""
+SELECT count(*) FILTER (WHERE predicted = label) AS correct, count(*) AS total,
+  CASE WHEN count(*) = 0 THEN NULL ELSE count(*) FILTER (WHERE predicted = label) / count(*) END AS accuracy
+FROM ({NAIVE_BAYES_PREDICT_SQL})
+"""
+
+FILTER_MOSTLY_ASCII_SQL = r"""
+SELECT message_id, CAST(length(regexp_replace(text, '[\x00-\x7F]', '', 'g')) AS INTEGER) AS non_ascii FROM sms_messages
+WHERE length(regexp_replace(text, '[\x00-\x7F]', '', 'g')) <= 3
+"""
+
+NORMALIZE_MESSAGE_TEXT_SQL = r"""
+SELECT message_id, regexp_replace(regexp_replace(lower(text), '[^a-z0-9\s]', '', 'g'), '\s+', ' ', 'g') AS clean FROM sms_messages
+"""
+
+SAMPLE_TERMS_SQL = f"""
+SELECT term FROM (SELECT DISTINCT unnest(tokens) AS term FROM ({_TOKENS_SQL}))
+ORDER BY ('0x' || substr(md5('1:' || term), 1, 8))::BIGINT, term LIMIT 10
+"""
+
+SPAM_SQL = {
+    "tokenize_messages": TOKENIZE_MESSAGES_SQL,
+    "message_term_counts": MESSAGE_TERM_COUNTS_SQL,
+    "split_messages": SPLIT_MESSAGES_SQL,
+    "naive_bayes_train": NAIVE_BAYES_TRAIN_SQL,
+    "naive_bayes_predict": NAIVE_BAYES_PREDICT_SQL,
+    "spam_filter_accuracy": SPAM_FILTER_ACCURACY_SQL,
+    "filter_mostly_ascii": FILTER_MOSTLY_ASCII_SQL,
+    "normalize_message_text": NORMALIZE_MESSAGE_TEXT_SQL,
+    "sample_terms": SAMPLE_TERMS_SQL,
+}
