@@ -46,8 +46,9 @@ def normalize_text(c) -> Column:
 
 
 def split_words(c) -> Column:
-    """Normalized text split on spaces, with empty pieces dropped."""
-    return F.filter(F.split(normalize_text(c), " "), lambda w: w != "")
+    """Normalized text split on spaces, with empty pieces dropped; NULL text gives no words."""
+    words = F.filter(F.split(normalize_text(c), " "), lambda w: w != "")
+    return F.coalesce(words, F.array().cast("array<string>"))
 
 
 def count_non_ascii(c) -> Column:
