@@ -161,13 +161,19 @@ def merge_batches(
     batches: DataFrame,
     spec: MergeSpec,
     columns: list[str] | None = None,
+    batch_ids: list | None = None,
 ) -> DataFrame:
     """The target after merging every batch of ``batches`` in batch order.
 
     ``batches`` holds staged rows with the batch column; ``columns`` are the fact's columns
-    (default: all but the batch and order columns are kept as they come).
+    (default: all but the batch and order columns are kept as they come). When the caller
+    already knows there is a single batch, its cutoff is simply the target's maximum time.
     """
-    cutoffs = batch_cutoffs(spark, target, batches, spec)
+    if batch_ids is not None and len(batch_ids) == 1:
+        m = target.agg(F.max(spec.ts)).first()[0] if target is not None else None
+        cutoffs = [(batch_ids[0], m)]
+    else:
+        cutoffs = batch_cutoffs(spark, target, batches, spec)
     if cutoffs is None:
         return _merge_one_by_one(spark, target, batches, spec, columns)
     kept = _apply_cutoffs(spark, batches, cutoffs, spec)
@@ -235,8 +241,10 @@ class FactTable:
         return sorted(out, key=lambda c: c["version"])
 
     def last_commit(self) -> dict | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
+        names = [n for n in list_dir(self.spark, self._log_dir) if n.endswith(".json")]
+        if not names:
+            return None
+        return json.loads(self._read_text(f"{self._log_dir}/{max(names)}"))
 
     def read(self) -> DataFrame | None:
         last = self.last_commit()
@@ -252,11 +260,11 @@ class FactTable:
         pending = [r[0] for r in batches.select(self.spec.batch).distinct().collect()]
         if not pending:
             return last
-        target = self.read()
+        target = self.read() if last is not None else None
         if target is not None and schema_follows_source:
             source_cols = columns or [c for c in batches.columns if c not in (self.spec.batch,)]
             target = sync_columns(target, batches.select(*source_cols).schema)
-        merged = merge_batches(self.spark, target, batches, self.spec, columns)
+        merged = merge_batches(self.spark, target, batches, self.spec, columns, pending)
         version = (last["version"] + 1) if last else 1
         path = f"{self.root}/v{version:08d}"
         merged.write.mode("errorifexists").parquet(path)
@@ -301,3 +309,18 @@ def _from_text(s: str):
         return _dt.date.fromisoformat(s)
     except ValueError:
         return s
+
+
+def merge_with_schema_changes(spark: SparkSession, epochs: list[DataFrame], spec: MergeSpec) -> DataFrame:
+    """Merge consecutive runs of batches whose columns differ from run to run.
+
+    Before each run is merged, the stored fact is projected onto that run's columns
+    (``sync_columns``): new columns appear as NULL in stored rows, dropped ones go.
+    """
+    target = None
+    for batches in epochs:
+        columns = [c for c in batches.columns if c not in (spec.batch, spec.order)]
+        if target is not None:
+            target = sync_columns(target, batches.select(*columns).schema)
+        target = merge_batches(spark, target, batches, spec, columns)
+    return target

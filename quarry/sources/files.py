@@ -114,9 +114,16 @@ def align_to(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def append_rows(df: DataFrame, path: str, schema: StructType) -> None:
-    """Append rows to a Parquet store, aligned to the store's schema; earlier files are untouched."""
-    align_to(df, schema).write.mode("append").parquet(path)
+def append_rows(df: DataFrame, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    """Append rows to a Parquet store, aligned to the store's schema; earlier files are untouched.
+
+    With ``partition_by`` (for example the landing day) every batch lands in its own folder,
+    so appending many batches in one job still leaves earlier batches as they were.
+    """
+    writer = align_to(df, schema).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def insert_ignore(existing: DataFrame | None, rows: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]]) -> DataFrame:
