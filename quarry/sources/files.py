@@ -6,6 +6,7 @@ Readers always take a declared schema; nothing is inferred by sampling the data.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,45 +58,40 @@ def read_delimited(
 ) -> DataFrame:
     """Headerless (or headed) delimited text as string columns, with quotes as ordinary characters.
 
-    An empty field reads as the empty string, not NULL.
+    Each line is split on the first ``len(names) - 1`` separators, so the last field keeps
+    any further separators; an empty field is the empty string and a missing one NULL.
+    UTF-8 lines are split directly; other encodings go through the CSV reader.
     """
-    schema = StructType([StructField(n, StringType(), True) for n in names])
-    return (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("header", header)
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("encoding", encoding)
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-
-
-def split_ragged_rows(spark: SparkSession, path: str, sep: str = ",") -> tuple[DataFrame, DataFrame]:
-    """Read a delimited file's lines as text; split rows by whether their field count matches the header.
-
-    Returns ``(good, bad)``: good rows as an array of fields with their line number, bad
-    rows with their field count. Fields are split on the separator outside double quotes.
+    if encoding.upper().replace("-", "") not in ("UTF8",):
+        schema = StructType([StructField(n, StringType(), True) for n in names])
+        return (
+            spark.read.schema(schema).option("sep", sep).option("header", header).option("quote", "\u0000")
+            .option("escape", "\u0000").option("encoding", encoding).option("nullValue", "\u0000").csv(path)
+        )
+    lines = spark.read.text(path)
+    parts = F.split(F.col("value"), re.escape(sep), len(names))
+    out = lines.select(*[F.get(parts, i).alias(n) for i, n in enumerate(names)])
+    if header:
+        out = out.filter(~F.col(names[0]).eqNullSafe(F.lit(names[0])))
+    return out
+
+
+def split_ragged_rows(spark: SparkSession, path: str, columns: Sequence[str], sep: str = ",") -> DataFrame:
+    """Read a delimited file's lines as text fields and flag rows whose field count is not the header's.
+
+    Fields are split on separators outside double quotes and unquoted. Header lines (equal
+    to the joined column names) are dropped wherever they occur, so a folder of files,
+    each with its own header, reads the same way. Returns ``line``, ``fields``,
+    ``n_fields`` and ``is_ragged``.
     """
-    lines = spark.read.text(path).withColumn("_file", F.input_file_name())
-    # Split outside quotes: a separator followed by an even number of quotes to the line's end.
-    pattern = f"{sep}(?=(?:[^\"]*\"[^\"]*\")*[^\"]*$)"
-    numbered = lines.select(
-        "value",
-        F.monotonically_increasing_id().alias("line_id"),
-        F.split("value", pattern).alias("fields"),
-    )
-    header = lines.limit(1).select(F.size(F.split("value", pattern)).alias("_width"))
-    width = header.scalar()
-    body = numbered.filter(F.col("line_id") != numbered.select(F.min("line_id")).scalar())
-    unquote = F.transform("fields", lambda f: F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"'))
-    body = body.withColumn("fields", unquote).withColumn("n_fields", F.size("fields"))
-    good = body.filter(F.col("n_fields") == width)
-    bad = body.filter(F.col("n_fields") != width)
-    return good, bad
+    # A separator followed by an even number of quotes up to the end of the line.
+    pattern = re.escape(sep) + '(?=(?:[^"]*"[^"]*")*[^"]*$)'
+    header = sep.join(columns)
+    lines = spark.read.text(path).filter(F.col("value") != F.lit(header))
+    unquote = F.transform(F.split("value", pattern), lambda f: F.regexp_replace(F.regexp_replace(f, '^"|"$', ""), '""', '"'))
+    out = lines.select(F.col("value").alias("line"), unquote.alias("fields"))
+    out = out.withColumn("n_fields", F.size("fields"))
+    return out.withColumn("is_ragged", F.col("n_fields") != len(columns))
 
 
 def load_tables(spark: SparkSession, root: str, names: Sequence[str], database: str | None = None) -> DataFrame:
