@@ -177,6 +177,9 @@ def merge_batches(
     if cutoffs is None:
         return _merge_one_by_one(spark, target, batches, spec, columns)
     kept = _apply_cutoffs(spark, batches, cutoffs, spec)
+    if columns is not None:
+        # Only the fact's columns travel through the shuffle by key.
+        kept = kept.select(*dict.fromkeys([*columns, spec.batch, spec.order]))
     winners = latest_per_key(kept, spec.key, spec.batch, spec.order)
     if columns is not None:
         winners = winners.select(*columns)
@@ -190,6 +193,8 @@ def _merge_one_by_one(spark, target, batches, spec, columns):
         one = batches.filter(F.col(spec.batch) == F.lit(bid))
         m = target.agg(F.max(spec.ts)).first()[0] if target is not None else None
         kept = _apply_cutoffs(spark, one, [(bid, m)], spec)
+        if columns is not None:
+            kept = kept.select(*dict.fromkeys([*columns, spec.order]))
         winners = latest_per_key(kept, spec.key, spec.order)
         if columns is not None:
             winners = winners.select(*columns)
