@@ -115,7 +115,7 @@ def event_calendar_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("event_id", "loaded_at", *[expr.alias(name) for name, expr in fields.items()])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+# ---------------------------------------------------------------- DuckDB statements of the results, for tests
 
 _CONTACT_COLUMNS = [
     ("contact_id", "string"), ("account_id", "string"), ("email", "string"), ("phone", "string"),

@@ -151,7 +151,7 @@ def fill_missing_favorites_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("post_id", "favorite_count")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+# ---------------------------------------------------------------- DuckDB statements of the results, for tests
 
 _POSTS_SQL = r"""
 SELECT *,

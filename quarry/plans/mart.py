@@ -625,7 +625,7 @@ def check_relationship_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+# ---------------------------------------------------------------- DuckDB statements of the results, for tests
 # Each statement reads the raw tables as views named after them and states what the
 # matching model returns. The event fact is written in closed form: the target's maximum
 # before a landing day is the running maximum of earlier days' event times, which holds

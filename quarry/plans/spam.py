@@ -152,7 +152,7 @@ def sample_terms_job(spark: SparkSession, data_dir: str, n: int = 10, seed: int
     return sample_n(vocab, "term", n, seed)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+# ---------------------------------------------------------------- DuckDB statements of the results, for tests
 
 _TOKENS_SQL = r"SELECT message_id, label, regexp_extract_all(lower(text), '[\p{L}\p{N}_]+') AS tokens FROM sms_messages"
 _SPLIT_SQL = f"""

@@ -277,7 +277,7 @@ def symbols_with_price_and_trades_job(spark: SparkSession, data_dir: str) -> Dat
     return out.select("stock_symbol", F.coalesce("has_prices", F.lit(False)).alias("has_prices"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+# ---------------------------------------------------------------- DuckDB statements of the results, for tests
 
 STORED_PRICES_SQL = """
 SELECT * FROM stock_prices QUALIFY row_number() OVER (PARTITION BY stock_symbol, date ORDER BY fetched_at) = 1

@@ -1,4 +1,4 @@
-"""CRM cleaning and profiling jobs against reference SQL, on regular and odd rows."""
+"""CRM cleaning and profiling jobs against DuckDB statements of the same results, on regular and odd rows."""
 
 from __future__ import annotations
 

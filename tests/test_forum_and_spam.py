@@ -1,4 +1,4 @@
-"""Forum and spam-filter jobs against reference SQL, on regular and odd rows."""
+"""Forum and spam-filter jobs against DuckDB statements of the same results, on regular and odd rows."""
 
 from __future__ import annotations
 

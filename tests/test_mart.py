@@ -1,4 +1,4 @@
-"""The email mart against reference SQL, plus the merge rule against a direct simulation."""
+"""The email mart against DuckDB statements of the same results, plus the merge rule against a direct simulation."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Trading-database jobs against reference SQL, on regular and odd rows."""
+"""Trading-database jobs against DuckDB statements of the same results, on regular and odd rows."""
 
 from __future__ import annotations
 
