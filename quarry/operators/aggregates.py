@@ -118,9 +118,10 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Counts per value including NULL; share over non-NULL rows and share over all rows."""
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.agg(F.sum("n").alias("_all"), F.sum(F.when(F.col(col).isNotNull(), F.col("n"))).alias("_present"))
-    present = totals.select("_present").scalar()
-    everything = totals.select("_all").scalar()
+    # Both totals come from one scalar subquery over the (small) grouped counts.
+    totals = counts.select(F.struct(F.sum("n").alias("all"), F.sum(F.when(F.col(col).isNotNull(), F.col("n"))).alias("present"))).scalar()
+    present = totals.getField("present")
+    everything = totals.getField("all")
     return counts.select(
         col,
         "n",

@@ -129,10 +129,11 @@ def fill_constant(df: DataFrame, values: dict[str, object], casts: dict[str, str
 
 def impute_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """NULL becomes the column mean (a scalar subquery), and whatever stays NULL becomes 0."""
-    means = df.agg(*[F.avg(c).alias(c) for c in cols])
+    # One scan computes every mean; the struct is a single scalar subquery.
+    means = df.select(F.struct(*[F.avg(c).alias(c) for c in cols])).scalar()
     out = df
     for c in cols:
-        m = means.select(c).scalar()
+        m = means.getField(c)
         dtype = df.schema[c].dataType
         zero = F.lit(0).cast(dtype) if isinstance(dtype, NumericType) else F.lit("0")
         out = out.withColumn(c, F.coalesce(F.col(c), m.cast(dtype) if not isinstance(dtype, NumericType) else m, zero))
@@ -203,8 +204,8 @@ def filter_mostly_ascii(df: DataFrame, col: str, max_other: int = 3, count_col:
 def filter_by_average(df: DataFrame, above: str, below: str, baseline: DataFrame | None = None) -> DataFrame:
     """Rows above the mean of one column and below the mean of another (means from ``baseline``)."""
     base = baseline if baseline is not None else df
-    m_above = base.select(F.avg(above)).scalar()
-    m_below = base.select(F.avg(below)).scalar()
+    means = base.select(F.struct(F.avg(above).alias("a"), F.avg(below).alias("b"))).scalar()
+    m_above, m_below = means.getField("a"), means.getField("b")
     return df.filter((F.col(above) > m_above) & (F.col(below) < m_below))
 
 
