@@ -1,9 +1,9 @@
 """Profiles, descriptive statistics and grouped summaries.
 
 All statistics are grouped aggregations that Spark computes partially per partition and
-merges after one shuffle by group key. Exact quantiles, modes and box statistics first
-count each (group, value) pair, so a group's final buffer holds its distinct values, not
-its rows; a hot group is combined map-side like any other.
+merges after one shuffle by group key; a hot group is combined map-side like any other.
+Exact quantiles bracket each wanted rank with an approximate sketch and resolve it inside
+the bracket, so no task holds a whole group's values.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import pearson, safe_ratio
@@ -31,6 +31,59 @@ def _grouped(df: DataFrame, by) -> tuple[DataFrame, list[str], list[str]]:
     return df.withColumn("_all", F.lit(0)), ["_all"], ["_all"]
 
 
+def exact_quantiles(values: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], accuracy: int | None = None) -> DataFrame:
+    """Exact interpolated quantiles (position ``p * (n - 1)``) per group with bounded memory.
+
+    An approximate quantile sketch per group brackets each wanted rank; one pass counts the
+    values below each bracket and a window over the values inside it finds the exact order
+    statistics. No task holds more than one bracket of values, whose size is about
+    ``4 n / accuracy``; the accuracy grows with the largest group so brackets stay small.
+    Returns ``(by..., _q, quantile)`` with ``_q`` the index into ``probs``.
+    """
+    vals = values.filter(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
+    counted = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    sizes = counted.groupBy(*by).agg(F.sum("_w").alias("_n"))
+    if accuracy is None:
+        largest = sizes.agg(F.max("_n")).first()[0] or 0
+        accuracy = int(min(10_000_000, max(10_000, largest // 100_000)))
+    delta = 2.0 / accuracy
+    edges = []
+    for p in probs:
+        edges += [max(0.0, p - delta), min(1.0, p + delta)]
+    sketch = vals.groupBy(*by).agg(F.percentile_approx("_v", edges, accuracy).alias("_e"))
+    wanted = sketch.join(sizes, by).select(
+        *by,
+        "_n",
+        F.explode(F.array(*[F.struct(F.lit(i).alias("_q"), F.lit(float(p)).alias("_p"), F.col("_e")[2 * i].alias("_a"), F.col("_e")[2 * i + 1].alias("_b")) for i, p in enumerate(probs)])).alias("_t"),
+    ).select(*by, "_n", "_t.*")
+    wanted = wanted.withColumn("_pos", F.col("_p") * (F.col("_n") - 1)).withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
+    joined = counted.join(wanted, by)
+    below = joined.groupBy(*by, "_q").agg(F.coalesce(F.sum(F.when(F.col("_v") < F.col("_a"), F.col("_w"))), F.lit(0)).alias("_below"))
+    inside = joined.filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
+    w = Window.partitionBy(*by, "_q").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.join(below, [*by, "_q"]).withColumn("_cum", F.col("_below") + F.sum("_w").over(w))
+    picked = ranked.groupBy(*by, "_q", "_p", "_pos", "_lo", "_hi", "_below").agg(
+        F.min(F.when(F.col("_cum") > F.col("_lo"), F.col("_v"))).alias("_vlo"),
+        F.min(F.when(F.col("_cum") > F.col("_hi"), F.col("_v"))).alias("_vhi"),
+    )
+    ok = (F.col("_below") <= F.col("_lo")) & F.col("_vhi").isNotNull()
+    result = picked.withColumn("quantile", F.when(ok, F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))))
+    good = result.filter(F.col("quantile").isNotNull()).select(*by, "_q", "quantile")
+    # A bracket the sketch missed (not expected within its error bound) is answered exactly
+    # from that group's counted values.
+    missed = result.filter(F.col("quantile").isNull()).select(*by, "_q").join(counted, by)
+    out = good
+    for i, p in enumerate(probs):
+        redo = missed.filter(F.col("_q") == i).groupBy(*by, "_q").agg(F.percentile(F.col("_v"), float(p), F.col("_w")).alias("quantile"))
+        out = out.unionByName(redo)
+    return out
+
+
+def _pivot_quantiles(q: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """One column per quantile from the long ``(keys..., _q, quantile)`` form."""
+    return q.groupBy(*keys).agg(*[F.max(F.when(F.col("_q") == i, F.col("quantile"))).alias(n) for i, n in enumerate(names)])
+
+
 def profile_table(df: DataFrame) -> DataFrame:
     """Per column in table order: name, 0-based position, type name, NULL count, row count."""
     fields = df.schema.fields
@@ -80,23 +133,23 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], by: str | Sequence[str]
         F.sum(v * w).alias("_s1"),
         F.sum(v * v * w).alias("_s2"),
         F.min(v).alias("min"),
-        F.percentile(v, [0.25, 0.5, 0.75], w).alias("_q"),
         F.max(v).alias("max"),
     )
     # Deviation from the centred second moment, computed in a second pass for accuracy.
     centred = counted.join(stats.select(*keys, "mean"), keys).groupBy(*keys).agg(
         F.sum(F.pow(v - F.col("mean"), 2) * w).alias("_m2")
     )
-    out = stats.join(centred, keys)
+    quartiles = _pivot_quantiles(exact_quantiles(longv, keys, "value", [0.25, 0.5, 0.75]), keys, ["q25", "q50", "q75"])
+    out = stats.join(centred, keys).join(quartiles, keys)
     return out.select(
         *keys,
         "count",
         "mean",
         F.when(F.col("count") >= 2, F.sqrt(F.col("_m2") / (F.col("count") - 1))).alias("std"),
         "min",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"),
+        "q25",
+        "q50",
+        "q75",
         "max",
     )
 
@@ -182,14 +235,15 @@ def summarize_items(df: DataFrame, mean_cols: Sequence[str], sum_cols: Sequence[
 
 def central_tendency(df: DataFrame, col: str, by: str | Sequence[str] | None = None) -> DataFrame:
     """Mean, median (mean of the two middle values on an even count) and mode (smallest on a tie)."""
-    by = _as_list(by)
+    df, by, extra = _grouped(df, by)
     counted = df.filter(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("_w"))
     v, w = F.col(col), F.col("_w")
-    return counted.groupBy(*by).agg(
+    stats = counted.groupBy(*by).agg(
         (F.sum(v * w) / F.sum(w)).alias("mean"),
-        F.percentile(v, 0.5, w).alias("median"),
         F.min_by(v, F.struct(-w, v)).alias("mode"),
     )
+    median = _pivot_quantiles(exact_quantiles(df, by, col, [0.5]), by, ["median"])
+    return stats.join(median, by).select(*by, "mean", "median", "mode").drop(*extra)
 
 
 def correlations(df: DataFrame, cols: Sequence[str], target: str | None = None) -> DataFrame:
@@ -233,9 +287,9 @@ def box_stats(df: DataFrame, col: str, by: str | Sequence[str] | None = None) ->
     counted = df.filter(F.col(col).isNotNull()).groupBy(*by, F.col(col).cast("double").alias("_x")).agg(
         F.count(F.lit(1)).alias("_w")
     )
-    q = counted.groupBy(*by).agg(
-        F.sum("_w").cast("long").alias("n"), F.percentile(F.col("_x"), [0.25, 0.5, 0.75], F.col("_w")).alias("_q")
-    ).select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    sizes = counted.groupBy(*by).agg(F.sum("_w").cast("long").alias("n"))
+    quartiles = _pivot_quantiles(exact_quantiles(df, by, col, [0.25, 0.5, 0.75]), by, ["q1", "median", "q3"])
+    q = sizes.join(quartiles, by)
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
