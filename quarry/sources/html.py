@@ -8,7 +8,6 @@ parser inside ``mapInPandas``.
 
 from __future__ import annotations
 
-from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -43,34 +42,44 @@ def extract_html_table(pages: DataFrame, id_col: str, html_col: str, index: int
 
 
 class _TableParser(HTMLParser):
-    """Collects the rows of every table, nested tables included, in document order."""
+    """Collects the rows of every table in document order; a nested table's text belongs to
+    the nested table, not to the outer cell that holds it."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tables: list[list[list[str]]] = []
-        self._stack: list[list[list[str]]] = []
-        self._cell: list[str] | None = None
+        self._open: list[dict] = []
 
     def handle_starttag(self, tag, attrs):
         if tag == "table":
-            t: list[list[str]] = []
-            self.tables.append(t)
-            self._stack.append(t)
-        elif tag == "tr" and self._stack:
-            self._stack[-1].append([])
-        elif tag in ("td", "th") and self._stack and self._stack[-1]:
-            self._cell = []
+            rows: list[list[str]] = []
+            self.tables.append(rows)
+            self._open.append({"rows": rows, "cell": None})
+        elif not self._open:
+            return
+        elif tag == "tr":
+            self._open[-1]["rows"].append([])
+        elif tag in ("td", "th"):
+            top = self._open[-1]
+            if not top["rows"]:
+                top["rows"].append([])
+            top["cell"] = []
 
     def handle_endtag(self, tag):
-        if tag in ("td", "th") and self._cell is not None and self._stack and self._stack[-1]:
-            self._stack[-1][-1].append(" ".join("".join(self._cell).split()))
-            self._cell = None
-        elif tag == "table" and self._stack:
-            self._stack.pop()
+        if not self._open:
+            return
+        top = self._open[-1]
+        if tag in ("td", "th") and top["cell"] is not None:
+            top["rows"][-1].append(" ".join("".join(top["cell"]).split()))
+            top["cell"] = None
+        elif tag == "table":
+            if top["cell"] is not None:
+                top["rows"][-1].append(" ".join("".join(top["cell"]).split()))
+            self._open.pop()
 
     def handle_data(self, data):
-        if self._cell is not None:
-            self._cell.append(data)
+        if self._open and self._open[-1]["cell"] is not None:
+            self._open[-1]["cell"].append(data)
 
 
 def extract_nested_tables(pages: DataFrame, id_col: str, html_col: str, index: int = 0) -> DataFrame:
@@ -81,7 +90,7 @@ def extract_nested_tables(pages: DataFrame, id_col: str, html_col: str, index: i
             out = []
             for pid, html in zip(pdf[id_col], pdf[html_col]):
                 parser = _TableParser()
-                parser.feed(unescape(html) if html and "&" in html and "<" not in html else (html or ""))
+                parser.feed(html or "")
                 if index < len(parser.tables):
                     for i, cells in enumerate(parser.tables[index]):
                         out.append((pid, i, cells))
