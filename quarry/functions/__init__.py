@@ -9,6 +9,17 @@ from quarry.functions.dates import (
     unpadded_us_timestamp,
     weekday_monday0,
 )
+from quarry.functions.fields import (
+    compose_key,
+    extract_coordinates,
+    flag_any_tag,
+    flag_pattern,
+    parse_timestamps,
+    percent_label,
+    range_label_to_number,
+    ratio,
+    slice_field,
+)
 from quarry.functions.hashing import seeded_hash
 from quarry.functions.numeric import erfc_approx, pearson, rate_pct, safe_ratio
 from quarry.functions.text import (
@@ -28,6 +39,15 @@ from quarry.functions.text import (
 
 __all__ = [
     "amount_or_zero",
+    "compose_key",
+    "extract_coordinates",
+    "flag_any_tag",
+    "flag_pattern",
+    "parse_timestamps",
+    "percent_label",
+    "range_label_to_number",
+    "ratio",
+    "slice_field",
     "calendar_fields",
     "clean_numeric_text",
     "count_non_ascii",

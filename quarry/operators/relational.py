@@ -120,9 +120,10 @@ def cascade_delete(
 
 def assign_random_member(df: DataFrame, id_col: str, members: DataFrame, member_order: str, seed: int, out: str) -> DataFrame:
     """Give each row one uniformly chosen member via an equi-join on ``hash(id, seed) mod n``."""
-    from quarry.operators.windows import assign_surrogate_keys
+    from pyspark.sql import Window
 
-    numbered = assign_surrogate_keys(members.select(member_order).distinct(), [member_order], "_slot", start=0)
+    # The member list is a dimension, numbered once in one ordered pass.
+    numbered = members.select(member_order).distinct().withColumn("_slot", F.row_number().over(Window.orderBy(member_order)) - 1)
     n = numbered.select(F.count(F.lit(1))).scalar()
     picked = df.withColumn("_slot", F.pmod(seeded_hash(seed, F.col(id_col)), n))
     return picked.join(numbered.select("_slot", F.col(member_order).alias(out)), "_slot", "left").drop("_slot")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions import calendar_fields, clean_numeric_text, count_non_ascii, first_year, split_comma_list
+from quarry.functions import calendar_fields, clean_numeric_text, compose_key, range_label_to_number, slice_field, count_non_ascii, first_year, split_comma_list
 from quarry.operators.aggregates import central_tendency, correlations, describe_numeric, histogram, kernel_density, major_group_means
 from quarry.operators.cleaning import (
     any_flag,
@@ -160,15 +160,14 @@ def school_score_drivers(schools: DataFrame, scores: DataFrame, survey: DataFram
     """Build a zero-padded school key, merge scores and survey answers onto the schools,
     impute means, then correlate every measure with the total score and average it by
     borough (the key's third character)."""
-    key = F.concat(*[F.lpad(F.col(c).cast("string"), F.greatest(F.length(F.col(c).cast("string")), F.lit(w)), "0") for c, w in key_parts])
-    schools = schools.withColumn("school_key", key)
+    schools = schools.withColumn("school_key", compose_key(key_parts))
     total = sum((F.col(c) for c in score_cols[1:]), F.col(score_cols[0]))
     scores = scores.withColumn("total_score", total)
     merged = merge_on_key(schools, scores, "school_key", "left")
     merged = merge_on_key(merged, survey, "school_key", "left")
     filled = impute_mean(merged, [*measures, "total_score"])
     parts = [_report(correlations(filled, list(measures), "total_score"), "correlation_with_total", F.col("col_x"), {"r": F.col("r")})]
-    borough = filled.withColumn("borough", F.substring("school_key", 3, 1)).groupBy("borough").agg(*[F.avg(m).alias(m) for m in [*measures, "total_score"]])
+    borough = filled.withColumn("borough", slice_field("school_key", 2, 3)).groupBy("borough").agg(*[F.avg(m).alias(m) for m in [*measures, "total_score"]])
     parts.append(_report(borough, "borough_mean", F.col("borough"), {m: F.col(m) for m in [*measures, "total_score"]}))
     return _union(parts)
 
@@ -176,7 +175,7 @@ def school_score_drivers(schools: DataFrame, scores: DataFrame, survey: DataFram
 # ---------------------------------------------------------------- exit surveys
 
 # Service-length labels of the second survey and the number of years each stands for.
-SERVICE_LABELS = {"Less than 1 year": "1", "1-2": "2", "3-4": "4", "5-6": "5", "7-10": "9", "11-20": "12", "More than 20 years": "20"}
+SERVICE_LABELS = {"Less than 1 year": 1, "1-2": 2, "3-4": 4, "5-6": 5, "7-10": 9, "11-20": 12, "More than 20 years": 20}
 TENURE_BANDS = [(None, 2.999, "New"), (3, 6, "Experienced"), (7, 10, "Established"), (11, None, "Veteran")]
 
 
@@ -193,7 +192,7 @@ def exit_survey_dissatisfaction(first: DataFrame, second: DataFrame, first_facto
 
     both = union_sources([(prep(first, first_factors, "first"), "first"), (prep(second, second_factors, "second"), "second")], "source")
     both = drop_sparse_columns(both, min_non_null)
-    years = F.coalesce(recode(F.trim("institute_service"), SERVICE_LABELS, "keep").try_cast("double"), F.lit(None).cast("double"))
+    years = range_label_to_number("institute_service", SERVICE_LABELS)
     banded = both.withColumn("service_years", years).withColumn("band", bucketize("service_years", TENURE_BANDS))
     rate = banded.filter(F.col("band").isNotNull()).groupBy("band").agg(F.avg(F.col("dissatisfied").cast("int")).alias("dissatisfied_share"), F.count(F.lit(1)).alias("n"))
     return _report(rate, "dissatisfied_by_tenure", F.col("band"), {"dissatisfied_share": F.col("dissatisfied_share"), "n": F.col("n")})

@@ -159,3 +159,53 @@ def test_value_counts_shares(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "v string")
     got = {r.v: (r.n, r.share, r.share_with_null) for r in A.value_counts(df, "v").collect()}
     assert got == {"a": (2, 2 / 3, 0.5), "b": (1, 1 / 3, 0.25), None: (1, None, 0.25)}
+
+
+def test_field_helpers(spark):
+    from quarry.functions.fields import (
+        compose_key,
+        extract_coordinates,
+        flag_any_tag,
+        parse_timestamps,
+        percent_label,
+        range_label_to_number,
+        ratio,
+        slice_field,
+    )
+
+    df = spark.createDataFrame(
+        [(1, "123", "01M015", "12 Main St (40.71, -73.99)", "7-10", ["keras", "r"], "8/4/2016 9:52", 5.0, 0.0)],
+        "csd int, code string, dbn string, addr string, band string, tags array<string>, t string, a double, b double",
+    )
+    lat, lon = extract_coordinates("addr")
+    r = df.select(
+        compose_key([("csd", 2), ("code", 2)]).alias("key"),
+        slice_field("dbn", 0, 2).alias("district"),
+        slice_field("dbn", 2, 3).alias("borough"),
+        slice_field("dbn", -3, -1).alias("tail"),
+        lat.alias("lat"),
+        lon.alias("lon"),
+        range_label_to_number("band", {"7-10": 9}).alias("years"),
+        flag_any_tag("tags", ["keras", "cnn"]).alias("dl"),
+        parse_timestamps("t", ["yyyy-MM-dd HH:mm", "M/d/yyyy H:mm"]).alias("ts"),
+        ratio("a", "b").alias("r0"),
+        ratio("a", "b", zero_as_one=True).alias("r1"),
+        percent_label(F.lit(12.5)).alias("pct"),
+    ).first()
+    assert r.key == "01123" and r.district == "01" and r.borough == "M" and r.tail == "01"
+    assert (r.lat, r.lon) == (40.71, -73.99)
+    assert r.years == 9.0 and r.dl == 1
+    assert r.ts == dt.datetime(2016, 8, 4, 9, 52)
+    assert r.r0 is None and r.r1 == 5.0 and r.pct == "12.50%"
+
+
+def test_random_member_assignment_is_stable_and_uniform_enough(spark):
+    from quarry.operators.relational import assign_random_member
+
+    events = spark.range(2000).withColumnRenamed("id", "event_id")
+    members = spark.createDataFrame([(f"N{i}",) for i in range(5)], "name string")
+    out = assign_random_member(events, "event_id", members, "name", 7, "member")
+    counts = {r.member: r["count"] for r in out.groupBy("member").count().collect()}
+    assert set(counts) == {f"N{i}" for i in range(5)} and min(counts.values()) > 300
+    again = assign_random_member(events, "event_id", members, "name", 7, "member")
+    assert out.orderBy("event_id").collect() == again.orderBy("event_id").collect()
