@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import heapq
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -271,7 +272,9 @@ class FactTable:
             target = sync_columns(target, batches.select(*source_cols).schema)
         merged = merge_batches(self.spark, target, batches, self.spec, columns, pending)
         version = (last["version"] + 1) if last else 1
-        path = f"{self.root}/v{version:08d}"
+        # A fresh folder per attempt: a write that died half-way leaves an uncommitted
+        # folder that no reader sees, and the retry does not collide with it.
+        path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
         merged.write.mode("errorifexists").parquet(path)
         record = {"version": version, "path": path, "last_batch": _to_text(max(pending))}
         self._write_text(f"{self._log_dir}/{version:08d}.json", json.dumps(record))
