@@ -1,13 +1,16 @@
 """Engagement reports over the email mart: the per-campaign funnel of distinct
-subscribers and the breakdown of bounces by category and division."""
+subscribers, each subscriber's last open and click, and the breakdown of bounces by
+category and division."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import rate_pct, safe_ratio
-from quarry.plans.mart import Mart
+from quarry.plans.mart import AS_OF, Mart
 
 FUNNEL_STEPS = [("sent", "SEND"), ("delivered", "DELIVERED"), ("opened", "OPEN"), ("clicked", "CLICK")]
 
@@ -39,6 +42,32 @@ def bounce_reason_summary(stg_events: DataFrame) -> DataFrame:
     return counts.withColumn("share", safe_ratio(F.col("bounces"), total))
 
 
+def subscriber_last_activity(fact: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per subscriber: latest open and click up to the as-of date and the whole days since.
+
+    Events after the as-of date are ignored; a subscriber with neither stays out.
+    """
+    t = F.col("event_type")
+    cutoff = F.lit(as_of + dt.timedelta(days=1)).cast("timestamp_ntz")
+    recent = fact.filter(F.col("subscriber_key").isNotNull() & (F.col("event_ts") < cutoff) & t.isin("OPEN", "CLICK"))
+    last = recent.groupBy("subscriber_key").agg(
+        F.max(F.when(t == "OPEN", F.col("event_ts"))).alias("last_open_ts"),
+        F.max(F.when(t == "CLICK", F.col("event_ts"))).alias("last_click_ts"),
+    )
+    day = F.lit(as_of)
+    return last.select(
+        "subscriber_key",
+        "last_open_ts",
+        "last_click_ts",
+        F.datediff(day, F.to_date("last_open_ts")).alias("days_since_open"),
+        F.datediff(day, F.to_date("last_click_ts")).alias("days_since_click"),
+    )
+
+
+def subscriber_last_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subscriber_last_activity(Mart(spark, data_dir).email_events_merge(), AS_OF)
+
+
 def campaign_engagement_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_engagement_funnel(Mart(spark, data_dir).email_events_merge())
 
@@ -71,7 +100,25 @@ SELECT bounce_category, division, count(*) AS bounces, count(*) / sum(count(*))
 FROM email_events WHERE upper(event_type) = 'BOUNCE' GROUP BY 1, 2
 """
 
+def _last_activity_sql() -> str:
+    from quarry.plans.mart import EVENT_FACT_SQL
+
+    return f"""
+WITH l AS (SELECT subscriber_key, max(event_ts) FILTER (WHERE event_type = 'OPEN') AS last_open_ts,
+             max(event_ts) FILTER (WHERE event_type = 'CLICK') AS last_click_ts
+           FROM ({EVENT_FACT_SQL}) WHERE subscriber_key IS NOT NULL AND event_ts < TIMESTAMP '2025-01-01'
+             AND event_type IN ('OPEN', 'CLICK') GROUP BY 1)
+SELECT subscriber_key, last_open_ts, last_click_ts,
+  CAST(DATE '2024-12-31' - CAST(last_open_ts AS DATE) AS INTEGER) AS days_since_open,
+  CAST(DATE '2024-12-31' - CAST(last_click_ts AS DATE) AS INTEGER) AS days_since_click
+FROM l
+"""
+
+
+SUBSCRIBER_LAST_ACTIVITY_SQL = _last_activity_sql()
+
 ENGAGEMENT_SQL = {
+    "subscriber_last_activity": SUBSCRIBER_LAST_ACTIVITY_SQL,
     "campaign_engagement_funnel": CAMPAIGN_ENGAGEMENT_FUNNEL_SQL,
     "bounce_reason_summary": BOUNCE_REASON_SUMMARY_SQL,
 }
