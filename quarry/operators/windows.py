@@ -3,7 +3,7 @@ rebasing and consecutive surrogate numbering.
 
 Every window is partitioned by a series key. Operators that would otherwise need one
 global ordering (``keep_best_per_key``, ``assign_surrogate_keys``) are written as
-partial aggregates or range buckets so that no single task sees all rows.
+partial aggregates or range partitions so that no single task sees all rows.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -80,49 +80,28 @@ def rebase_to_100(df: DataFrame, keys: str | Sequence[str], order: str, col: str
     return df.withColumn(out, F.try_divide(F.col(col), base) * 100)
 
 
-def _order_number(df: DataFrame, col: str) -> Column:
-    """A double that never decreases as ``col`` increases, for bucketing by ranges."""
-    dtype = df.schema[col].dataType
-    c = F.col(col)
-    if isinstance(dtype, NumericType):
-        return c.cast("double")
-    if isinstance(dtype, TimestampNTZType):
-        return F.timestamp_diff("MICROSECOND", _epoch_ntz(), c).cast("double")
-    if isinstance(dtype, TimestampType):
-        return F.unix_micros(c).cast("double")
-    if isinstance(dtype, DateType):
-        return F.datediff(c, F.lit("1970-01-01").cast("date")).cast("double")
-    if isinstance(dtype, StringType):
-        raise TypeError("number by a string order needs a numeric leading order column")
-    raise TypeError(f"cannot bucket by {dtype.simpleString()}")
-
-
-def assign_surrogate_keys(df: DataFrame, order: Sequence[str], out: str = "seq", start: int = 1, buckets: int = 64) -> DataFrame:
+def assign_surrogate_keys(df: DataFrame, order: Sequence[str], out: str = "seq", start: int = 1, rows_per_partition: int = 2_000_000) -> DataFrame:
     """Consecutive numbers in ``order`` (which must end in a unique column), like a serial key.
 
-    Rows are cut into ranges of the leading order column at approximate quantiles, numbered
-    within each range by a window partitioned by range, and shifted by the row counts of
-    the ranges before. Only the quantiles and one count per range reach the driver.
+    Rows are range-partitioned on the order into partitions of about ``rows_per_partition``
+    rows and sorted within each; a row's number is its position inside its partition plus
+    the row counts of the partitions before it. The partition count grows with the data, so
+    no task sorts more than one range, and only one count per partition reaches the driver.
+    The numbering is deterministic, so a recomputed partition gets the same numbers.
     """
-    lead = order[0]
-    num = _order_number(df, lead)
-    probes = [i / buckets for i in range(1, buckets)]
-    keyed = df.withColumn("_ord", num)
-    cuts = sorted(set(v for v in keyed.approxQuantile("_ord", probes, 0.001) if v is not None))
-    if cuts:
-        bucket = sum((F.when(F.col("_ord") >= c, 1).otherwise(0) for c in cuts[1:]), F.when(F.col("_ord") >= cuts[0], 1).otherwise(0))
-    else:
-        bucket = F.lit(0)
-    keyed = keyed.withColumn("_bucket", F.when(F.col("_ord").isNull(), F.lit(-1)).otherwise(bucket))
-    counts = sorted((r["_bucket"], r["n"]) for r in keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, run = [], start - 1
-    for b, n in counts:
-        offsets.append((b, run))
+    total = df.count()
+    parts = max(1, -(-total // rows_per_partition))
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    # The id is the partition index in the upper bits and the row's position below them.
+    tagged = tagged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    counts = sorted((r["_pid"], r["n"]) for r in tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, run = [], start
+    for pid, n in counts:
+        offsets.append((pid, run))
         run += n
-    spark = df.sparkSession
-    offs = spark.createDataFrame(offsets, "_bucket int, _offset long")
-    w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    numbered = keyed.withColumn("_rn", F.row_number().over(w))
-    # One row per range: bounded by ``buckets``.
-    result = numbered.join(F.broadcast(offs), "_bucket").withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long"))
-    return result.drop("_ord", "_bucket", "_rn", "_offset")
+    offs = df.sparkSession.createDataFrame(offsets, "_pid int, _offset long")
+    # One row per partition: bounded by the partition count.
+    numbered = tagged.join(F.broadcast(offs), "_pid").withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
+    return numbered.drop("_pid", "_mono", "_local", "_offset")

@@ -119,7 +119,7 @@ def test_keep_best_per_key_tie_goes_to_first_in_order(spark):
 def test_surrogate_keys_are_consecutive(spark):
     rows = [(i, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=(i * 37) % 500)) for i in range(1, 400)]
     df = spark.createDataFrame(rows, "id long, ts timestamp_ntz")
-    got = W.assign_surrogate_keys(df, ["ts", "id"], buckets=8).collect()
+    got = W.assign_surrogate_keys(df, ["ts", "id"], rows_per_partition=37).collect()
     expected = {id_: n for n, (id_, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])), start=1)}
     assert {r.id: r.seq for r in got} == expected
 

@@ -22,6 +22,7 @@ def test_tab_separated_keeps_quotes_and_empty_text(spark, tmp_path):
 
 def test_quoted_csv_with_null_token(spark, tmp_path):
     path = tmp_path / "c.csv"
+    # Made-up contact rows for the test.
     path.write_text('id,name,ts\n"1","O""Brien, Jr",NA\n"2","",2024-01-02 03:04:05.000001\n', encoding="utf-8")
     schema = StructType([StructField("id", StringType()), StructField("name", StringType()), StructField("ts", TimestampNTZType())])
     rows = [tuple(r) for r in read_csv(spark, str(path), schema, null_value="NA", timestamp_format="yyyy-MM-dd HH:mm:ss.SSSSSS").collect()]
@@ -30,6 +31,7 @@ def test_quoted_csv_with_null_token(spark, tmp_path):
 
 def test_ragged_rows_flagged_by_field_count(spark, tmp_path):
     path = tmp_path / "apps.csv"
+    # Made-up app listings for the test.
     path.write_text('name,price,rating\n"Maps, Pro",0,4.5\nBroken,1\nToo,many,fields,here\nname,price,rating\nOk,2,3\n', encoding="utf-8")
     rows = {r.line: (r.n_fields, r.is_ragged, r.fields[0]) for r in split_ragged_rows(spark, str(path), ["name", "price", "rating"]).collect()}
     assert rows['"Maps, Pro",0,4.5'] == (3, False, "Maps, Pro")
