@@ -86,8 +86,40 @@ def _failures(check: Check, models: dict[str, DataFrame]) -> DataFrame:
 
 
 def quality_report(checks: Sequence[Check], models: dict[str, DataFrame]) -> DataFrame:
-    """Failure count and pass/fail status of every check, as one table."""
-    parts = [_failures(ch, models) for ch in checks]
+    """Failure count and pass/fail status of every check, as one table.
+
+    Row rules (not-null and accepted values) of one model are counted together in a single
+    aggregation pass over that model; each unique and relationship check adds one grouped
+    pass or anti-join.
+    """
+    parts = []
+    by_model: dict[str, list[Check]] = {}
+    for ch in checks:
+        if ch.test in ("not_null", "accepted"):
+            by_model.setdefault(ch.model, []).append(ch)
+        else:
+            parts.append(_failures(ch, models))
+    for model, row_checks in by_model.items():
+        exprs = []
+        for i, ch in enumerate(row_checks):
+            c = F.col(ch.column)
+            if ch.test == "not_null":
+                exprs.append(F.count_if(c.isNull()).alias(f"_f{i}"))
+            else:
+                exprs.append(F.count_distinct(F.when(c.isNotNull() & ~c.isin(*ch.values), c)).alias(f"_f{i}"))
+        agg = models[model].agg(*exprs)
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(ch.model).alias("model"),
+                    F.lit(ch.column).alias("column_name"),
+                    F.lit(ch.test).alias("test"),
+                    F.col(f"_f{i}").cast("long").alias("failures"),
+                )
+                for i, ch in enumerate(row_checks)
+            ]
+        )
+        parts.append(agg.select(F.inline(rows)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
