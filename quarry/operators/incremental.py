@@ -21,7 +21,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -30,6 +30,8 @@ from quarry.session import list_dir, path_exists
 # Rows whose key changes its time across versions are simulated on the driver up to this many.
 MAX_DRIFTING_ROWS = 200_000
 _NULL_TS = "<null>"
+# Marks a target maximum that has to be computed from the target itself.
+_UNKNOWN = object()
 
 
 @dataclass(frozen=True)
@@ -163,6 +165,7 @@ def merge_batches(
     spec: MergeSpec,
     columns: list[str] | None = None,
     batch_ids: list | None = None,
+    target_max=_UNKNOWN,
 ) -> DataFrame:
     """The target after merging every batch of ``batches`` in batch order.
 
@@ -171,7 +174,14 @@ def merge_batches(
     already knows there is a single batch, its cutoff is simply the target's maximum time.
     """
     if batch_ids is not None and len(batch_ids) == 1:
-        m = target.agg(F.max(spec.ts)).first()[0] if target is not None else None
+        if target is None:
+            m = None
+        elif target_max is not None and target_max is not _UNKNOWN:
+            m = target_max
+        elif target_max is None:
+            m = None
+        else:
+            m = target.agg(F.max(spec.ts)).first()[0]
         cutoffs = [(batch_ids[0], m)]
     else:
         cutoffs = batch_cutoffs(spark, target, batches, spec)
@@ -270,13 +280,23 @@ class FactTable:
         if target is not None and schema_follows_source:
             source_cols = columns or [c for c in batches.columns if c not in (self.spec.batch,)]
             target = sync_columns(target, batches.select(*source_cols).schema)
-        merged = merge_batches(self.spark, target, batches, self.spec, columns, pending)
+        known_max = _from_ts_text(last["max_ts"]) if last is not None and "max_ts" in last else _UNKNOWN
+        merged = merge_batches(self.spark, target, batches, self.spec, columns, pending, known_max)
         version = (last["version"] + 1) if last else 1
         # A fresh folder per attempt: a write that died half-way leaves an uncommitted
         # folder that no reader sees, and the retry does not collide with it.
         path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("errorifexists").parquet(path)
-        record = {"version": version, "path": path, "last_batch": _to_text(max(pending))}
+        # The new version's maximum time is observed while it is written, so the next
+        # merge knows its cutoff without scanning the fact again.
+        stats = Observation(f"fact_stats_{uuid.uuid4().hex[:8]}")
+        merged.observe(stats, F.max(self.spec.ts).alias("max_ts")).write.mode("errorifexists").parquet(path)
+        max_ts = stats.get.get("max_ts")
+        record = {
+            "version": version,
+            "path": path,
+            "last_batch": _to_text(max(pending)),
+            "max_ts": max_ts.isoformat() if max_ts is not None else None,
+        }
         self._write_text(f"{self._log_dir}/{version:08d}.json", json.dumps(record))
         return record
 
@@ -308,6 +328,10 @@ class FactTable:
         return path_exists(self.spark, self._log_dir)
 
 
+def _from_ts_text(s: str | None):
+    return _dt.datetime.fromisoformat(s) if s is not None else None
+
+
 def _to_text(v) -> str:
     return v.isoformat() if hasattr(v, "isoformat") else str(v)
 
