@@ -23,6 +23,19 @@ def _as_list(x) -> list:
     return [x] if isinstance(x, str) else list(x)
 
 
+def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on group keys where NULL matches NULL, as grouping treats NULL as a value."""
+    keys = list(keys)
+    if not keys:
+        raise ValueError("a join on group keys needs at least one key")
+    renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        part = left[k].eqNullSafe(renamed[f"_rk_{k}"])
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
 def _grouped(df: DataFrame, by) -> tuple[DataFrame, list[str], list[str]]:
     """Group keys, with a constant key standing in for "no grouping"; returns the keys to drop."""
     by = _as_list(by)
@@ -59,17 +72,17 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], value: str, probs: Seq
     for p in probs:
         edges += [max(0.0, p - delta), min(1.0, p + delta)]
     sketch = vals.groupBy(*by).agg(F.percentile_approx("_v", edges, accuracy).alias("_e"))
-    wanted = sketch.join(sizes, by).select(
+    wanted = _join_on(sketch, sizes, by).select(
         *by,
         "_n",
         F.explode(F.array(*[F.struct(F.lit(i).alias("_q"), F.lit(float(p)).alias("_p"), F.col("_e")[2 * i].alias("_a"), F.col("_e")[2 * i + 1].alias("_b")) for i, p in enumerate(probs)])).alias("_t"),
     ).select(*by, "_n", "_t.*")
     wanted = wanted.withColumn("_pos", F.col("_p") * (F.col("_n") - 1)).withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
-    joined = counted.join(wanted, by)
+    joined = _join_on(counted, wanted, by)
     below = joined.groupBy(*by, "_q").agg(F.coalesce(F.sum(F.when(F.col("_v") < F.col("_a"), F.col("_w"))), F.lit(0)).alias("_below"))
     inside = joined.filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
     w = Window.partitionBy(*by, "_q").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = inside.join(below, [*by, "_q"]).withColumn("_cum", F.col("_below") + F.sum("_w").over(w))
+    ranked = _join_on(inside, below, [*by, "_q"]).withColumn("_cum", F.col("_below") + F.sum("_w").over(w))
     picked = ranked.groupBy(*by, "_q", "_p", "_pos", "_lo", "_hi", "_below").agg(
         F.min(F.when(F.col("_cum") > F.col("_lo"), F.col("_v"))).alias("_vlo"),
         F.min(F.when(F.col("_cum") > F.col("_hi"), F.col("_v"))).alias("_vhi"),
@@ -79,7 +92,8 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], value: str, probs: Seq
     good = result.filter(F.col("quantile").isNotNull()).select(*by, "_q", "quantile")
     # A bracket the sketch missed (not expected within its error bound) is answered exactly
     # from that group's counted values.
-    missed = result.filter(F.col("quantile").isNull()).select(*by, "_q").join(counted, by)
+    missed = result.filter(F.col("quantile").isNull()).select(*by, "_q")
+    missed = _join_on(missed, counted, by)
     out = good
     for i, p in enumerate(probs):
         redo = missed.filter(F.col("_q") == i).groupBy(*by, "_q").agg(F.percentile(F.col("_v"), float(p), F.col("_w")).alias("quantile"))
@@ -144,11 +158,11 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], by: str | Sequence[str]
         F.max(v).alias("max"),
     )
     # Deviation from the centred second moment, computed in a second pass for accuracy.
-    centred = counted.join(stats.select(*keys, "mean"), keys).groupBy(*keys).agg(
+    centred = _join_on(counted, stats.select(*keys, "mean"), keys).groupBy(*keys).agg(
         F.sum(F.pow(v - F.col("mean"), 2) * w).alias("_m2")
     )
     quartiles = _pivot_quantiles(exact_quantiles(longv, keys, "value", [0.25, 0.5, 0.75]), keys, ["q25", "q50", "q75"])
-    out = stats.join(centred, keys).join(quartiles, keys)
+    out = _join_on(_join_on(stats, centred, keys), quartiles, keys)
     return out.select(
         *keys,
         "count",
@@ -251,7 +265,7 @@ def central_tendency(df: DataFrame, col: str, by: str | Sequence[str] | None = N
         F.min_by(v, F.struct(-w, v)).alias("mode"),
     )
     median = _pivot_quantiles(exact_quantiles(df, by, col, [0.5]), by, ["median"])
-    return stats.join(median, by).select(*by, "mean", "median", "mode").drop(*extra)
+    return _join_on(stats, median, by).select(*by, "mean", "median", "mode").drop(*extra)
 
 
 def correlations(df: DataFrame, cols: Sequence[str], target: str | None = None) -> DataFrame:
@@ -277,10 +291,10 @@ def histogram(df: DataFrame, col: str, bins: int = 10, by: str | Sequence[str] |
     width = (F.col("_hi") - F.col("_lo")) / bins
     edges = [F.when(F.col("_x") >= F.col("_lo") + b * width, 1).otherwise(0) for b in range(1, bins)]
     bin_expr = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.lit(1) + sum(edges[1:], edges[0]))
-    binned = counted.join(ranges, by)
+    binned = _join_on(counted, ranges, by)
     per_bin = binned.groupBy(*by, bin_expr.alias("bin")).agg(F.sum("_w").cast("long").alias("n"))
     spine = ranges.select(*by, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    out = spine.join(per_bin, [*by, "bin"], "left")
+    out = _join_on(spine, per_bin, [*by, "bin"], "left")
     const = F.col("_hi") == F.col("_lo")
     lower = F.when(const, F.col("_lo")).otherwise(F.col("_lo") + (F.col("bin") - 1) * width)
     upper = F.when(const, F.col("_lo")).otherwise(F.col("_lo") + F.col("bin") * width)
@@ -297,18 +311,18 @@ def box_stats(df: DataFrame, col: str, by: str | Sequence[str] | None = None) ->
     )
     sizes = counted.groupBy(*by).agg(F.sum("_w").cast("long").alias("n"))
     quartiles = _pivot_quantiles(exact_quantiles(df, by, col, [0.25, 0.5, 0.75]), by, ["q1", "median", "q3"])
-    q = sizes.join(quartiles, by)
+    q = _join_on(sizes, quartiles, by)
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    joined = counted.join(q, by)
+    joined = _join_on(counted, q, by)
     inside = (F.col("_x") >= lo_fence) & (F.col("_x") <= hi_fence)
     whiskers = joined.groupBy(*by).agg(
         F.min(F.when(F.col("_x") >= lo_fence, F.col("_x"))).alias("lower_whisker"),
         F.max(F.when(F.col("_x") <= hi_fence, F.col("_x"))).alias("upper_whisker"),
         F.coalesce(F.sum(F.when(~inside, F.col("_w"))), F.lit(0)).cast("long").alias("outliers"),
     )
-    out = q.join(whiskers, by)
+    out = _join_on(q, whiskers, by)
     return out.select(*by, "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers").drop(*extra)
 
 
@@ -330,9 +344,9 @@ def kernel_density(df: DataFrame, col: str, by: str | Sequence[str] | None = Non
         F.max(x).alias("_hi"),
         (F.sum(x * w) / F.sum(w)).alias("_mean"),
     )
-    dev = counted.join(stats, by)
+    dev = _join_on(counted, stats, by)
     sd = dev.groupBy(*by).agg(F.sum(F.pow(x - F.col("_mean"), 2) * w).alias("_m2"))
-    stats = stats.join(sd, by).withColumn("_s", F.sqrt(F.col("_m2") / (F.col("_n") - 1)))
+    stats = _join_on(stats, sd, by).withColumn("_s", F.sqrt(F.col("_m2") / (F.col("_n") - 1)))
     stats = stats.filter((F.col("_n") >= 2) & (F.col("_s") > 0))
     stats = (
         stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n"), F.lit(-0.2)))
@@ -340,7 +354,7 @@ def kernel_density(df: DataFrame, col: str, by: str | Sequence[str] | None = Non
         .withColumn("_step", 2 * (F.col("_hi") - F.col("_lo")) / (points - 1))
     )
     reach = 39.0
-    joined = counted.join(stats.select(*by, "_h", "_start", "_step", "_n"), by)
+    joined = _join_on(counted, stats.select(*by, "_h", "_start", "_step", "_n"), by)
     first = F.greatest(F.lit(0), F.ceil((x - reach * F.col("_h") - F.col("_start")) / F.col("_step")).cast("int"))
     last = F.least(F.lit(points - 1), F.floor((x + reach * F.col("_h") - F.col("_start")) / F.col("_step")).cast("int"))
     near = joined.filter(first <= last).select(*by, "_x", "_w", "_h", "_start", "_step", "_n", F.explode(F.sequence(first, last)).alias("point"))
@@ -348,7 +362,7 @@ def kernel_density(df: DataFrame, col: str, by: str | Sequence[str] | None = Non
     contrib = F.col("_w") * F.exp(-F.pow((g - F.col("_x")) / F.col("_h"), 2) / 2)
     dens = near.groupBy(*by, "point").agg(F.sum(contrib).alias("_sum"))
     spine = stats.select(*by, "_h", "_start", "_step", "_n", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    out = spine.join(dens, [*by, "point"], "left")
+    out = _join_on(spine, dens, [*by, "point"], "left")
     norm = F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi)
     return out.select(
         *by,

@@ -209,3 +209,15 @@ def test_random_member_assignment_is_stable_and_uniform_enough(spark):
     assert set(counts) == {f"N{i}" for i in range(5)} and min(counts.values()) > 300
     again = assign_random_member(events, "event_id", members, "name", 7, "member")
     assert out.orderBy("event_id").collect() == again.orderBy("event_id").collect()
+
+
+def test_null_group_keys_form_their_own_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("BUY", 2.0), ("BUY", 4.0), ("BUY", 9.0)], "t string, x double")
+    desc = {r.t: (r["count"], r.q50) for r in A.describe_numeric(df, ["x"], "t").collect()}
+    assert desc == {None: (2, 2.0), "BUY": (3, 4.0)}
+    box = {r.t: r.median for r in A.box_stats(df, "x", "t").collect()}
+    assert box == {None: 2.0, "BUY": 4.0}
+    hist = A.histogram(df, "x", 10, "t").filter(F.col("t").isNull()).collect()
+    assert len(hist) == 10 and sum(r.n for r in hist) == 2
+    ct = {r.t: r.median for r in A.central_tendency(df, "x", "t").collect()}
+    assert ct == {None: 2.0, "BUY": 4.0}
