@@ -23,6 +23,7 @@ from quarry.operators.incremental import FactTable, MergeSpec, merge_batches
 from quarry.operators.quality import Check, check_accepted_values, check_not_null, check_relationship, check_unique, quality_report
 from quarry.operators.relational import enrich_left, find_orphans
 from quarry.session import scratch_path
+from quarry.sources.files import materialize
 from quarry.tables import read_table
 
 EVENT_TYPES = ("SEND", "DELIVERED", "OPEN", "CLICK", "BOUNCE", "UNSUBSCRIBE")
@@ -489,9 +490,12 @@ MODEL_LAYERS = [
 ]
 
 
-def daily_mart_build(spark: SparkSession, data_dir: str, warehouse: str, as_of: dt.date = AS_OF) -> DataFrame:
+def daily_mart_build(spark: SparkSession, data_dir: str, warehouse: str, as_of: dt.date = AS_OF, database_prefix: str = "email_mart_") -> DataFrame:
     """Build every model into ``warehouse/<layer>/<model>`` and return the row count of each.
 
+    Each layer is a database (``<prefix>staging``, ``<prefix>marts``, ``<prefix>audit``)
+    holding the models as external Parquet tables.
+
     Each model is written once and read back, so downstream models start from stored
     tables instead of recomputing their inputs. The event fact is merged into a versioned
     fact store: a rerun after a failure applies only the landing days not yet committed.
@@ -502,9 +506,9 @@ def daily_mart_build(spark: SparkSession, data_dir: str, warehouse: str, as_of:
     written: dict[str, DataFrame] = {}
 
     def store(name: str, layer: str, df: DataFrame) -> DataFrame:
-        path = f"{warehouse}/{layer}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
+        written[name] = materialize(
+            df, name, "table", f"{warehouse}/{layer}/{name}", database=f"{database_prefix}{layer}", database_location=f"{warehouse}/{layer}"
+        )
         mart._cache[name] = written[name]
         return written[name]
 
@@ -515,6 +519,10 @@ def daily_mart_build(spark: SparkSession, data_dir: str, warehouse: str, as_of:
 
     fact_store = FactTable(spark, f"{warehouse}/marts/email_events_merge", EVENT_SPEC)
     fact_store.merge(event_batches(written["stage_email_events"]), FACT_COLUMNS)
+    fact_path = fact_store.last_commit()["path"]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database_prefix}marts` LOCATION '{warehouse}/marts'")
+    spark.sql(f"DROP TABLE IF EXISTS `{database_prefix}marts`.`email_events_merge`")
+    spark.catalog.createTable(f"{database_prefix}marts.email_events_merge", path=fact_path, source="parquet")
     written["email_events_merge"] = fact_store.read()
     mart._cache["email_events_merge"] = written["email_events_merge"]
 

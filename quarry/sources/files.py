@@ -136,16 +136,37 @@ def insert_ignore_into(spark: SparkSession, path: str, rows: DataFrame, keys: Se
     insert_ignore(existing, rows, keys, order).write.mode("append").parquet(path)
 
 
-def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None, comments: dict[str, str] | None = None) -> DataFrame:
-    """Publish a model as a temporary view or a Parquet table, with column descriptions."""
+def materialize(
+    df: DataFrame,
+    name: str,
+    kind: str = "view",
+    path: str | None = None,
+    comments: dict[str, str] | None = None,
+    database: str | None = None,
+    database_location: str | None = None,
+) -> DataFrame:
+    """Publish a model as a temporary view, or as a Parquet table registered in a database.
+
+    A table is written to ``path`` and registered as an external table ``database.name``
+    (the database is created if missing and its name is used as given), so dropping the
+    registration never touches the data. Column descriptions become column comments.
+    """
     if comments:
         df = df.select(*[F.col(c).alias(c, metadata={"comment": comments[c]}) if c in comments else F.col(c) for c in df.columns])
+    spark = df.sparkSession
     if kind == "view":
         df.createOrReplaceTempView(name)
         return df
     if path is None:
         raise ValueError("a table needs a path")
     df.write.mode("overwrite").parquet(path)
-    stored = df.sparkSession.read.parquet(path)
-    stored.createOrReplaceTempView(name)
-    return stored
+    if database is None:
+        stored = spark.read.parquet(path)
+        stored.createOrReplaceTempView(name)
+        return stored
+    location = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
+    qualified = f"`{database}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+    return spark.table(qualified)
