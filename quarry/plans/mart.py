@@ -522,8 +522,8 @@ def daily_mart_build(spark: SparkSession, data_dir: str, warehouse: str, as_of:
     fact_path = fact_store.last_commit()["path"]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database_prefix}marts` LOCATION '{warehouse}/marts'")
     spark.sql(f"DROP TABLE IF EXISTS `{database_prefix}marts`.`email_events_merge`")
-    spark.catalog.createTable(f"{database_prefix}marts.email_events_merge", path=fact_path, source="parquet")
     written["email_events_merge"] = fact_store.read()
+    spark.catalog.createTable(f"{database_prefix}marts.email_events_merge", path=fact_path, source="parquet", schema=written["email_events_merge"].schema)
     mart._cache["email_events_merge"] = written["email_events_merge"]
 
     for name, layer in MODEL_LAYERS:

@@ -168,5 +168,6 @@ def materialize(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
     qualified = f"`{database}`.`{name}`"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+    # The schema is known, so registering reads no files.
+    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", schema=df.schema)
     return spark.table(qualified)
