@@ -48,6 +48,7 @@ class _TableParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tables: list[list[list[str]]] = []
+        self.headers: dict[int, set[int]] = {}
         self._open: list[dict] = []
 
     def handle_starttag(self, tag, attrs):
@@ -59,10 +60,13 @@ class _TableParser(HTMLParser):
             return
         elif tag == "tr":
             self._open[-1]["rows"].append([])
+            self.headers.setdefault(id(self._open[-1]["rows"]), set())
         elif tag in ("td", "th"):
             top = self._open[-1]
             if not top["rows"]:
                 top["rows"].append([])
+            if tag == "th":
+                self.headers.setdefault(id(top["rows"]), set()).add(len(top["rows"]) - 1)
             top["cell"] = []
 
     def handle_endtag(self, tag):
@@ -92,9 +96,25 @@ def extract_nested_tables(pages: DataFrame, id_col: str, html_col: str, index: i
                 parser = _TableParser()
                 parser.feed(html or "")
                 if index < len(parser.tables):
-                    for i, cells in enumerate(parser.tables[index]):
-                        out.append((pid, i, cells))
-            yield pd.DataFrame(out, columns=[id_col, "row_number", "cells"])
+                    rows = parser.tables[index]
+                    header_rows = parser.headers.get(id(rows), set())
+                    for i, cells in enumerate(rows):
+                        out.append((pid, i, i in header_rows, cells))
+            yield pd.DataFrame(out, columns=[id_col, "row_number", "is_header", "cells"])
 
     id_type = pages.schema[id_col].dataType.simpleString()
-    return pages.select(id_col, html_col).mapInPandas(parse, f"{id_col} {id_type}, row_number int, cells array<string>")
+    return pages.select(id_col, html_col).mapInPandas(parse, f"{id_col} {id_type}, row_number int, is_header boolean, cells array<string>")
+
+
+def has_nested_table(html: Column) -> Column:
+    """True when some table opens inside another: two openings with no closing between them."""
+    segments = F.split(F.lower(html), "</table")
+    return F.exists(segments, lambda seg: F.size(F.split(seg, "<table")) > 2)
+
+
+def extract_tables(pages: DataFrame, id_col: str, html_col: str, index: int = 0) -> DataFrame:
+    """Rows of the ``index``-th table of every page: flat pages in the JVM, nested ones in Python."""
+    nested = F.coalesce(has_nested_table(F.col(html_col)), F.lit(False))
+    flat = extract_html_table(pages.filter(~nested), id_col, html_col, index)
+    deep = extract_nested_tables(pages.filter(nested), id_col, html_col, index)
+    return flat.unionByName(deep)

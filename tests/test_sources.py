@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from quarry.sources.files import append_rows, insert_ignore_into, read_csv, read_delimited, split_ragged_rows
-from quarry.sources.html import extract_html_table, extract_nested_tables
+from quarry.sources.html import extract_html_table, extract_nested_tables, extract_tables
 
 
 def test_tab_separated_keeps_quotes_and_empty_text(spark, tmp_path):
@@ -79,3 +79,10 @@ def test_append_aligns_columns_and_insert_ignore_keeps_first(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(prices).select("sym", "close").collect())
     assert got == [("x", 10.0), ("y", 5.0), ("z", 1.0)]
     assert spark.read.parquet(prices).filter(F.col("sym") == "z").count() == 1
+
+
+def test_mixed_pages_route_nested_ones_to_the_parser(spark):
+    nested = "<table><tr><th>A</th><th>B</th></tr><tr><td>x<table><tr><td>in</td></tr></table></td><td>y</td></tr></table>"
+    pages = spark.createDataFrame([(1, PAGE), (2, nested)], "page_id long, html string")
+    first = sorted((r.page_id, r.row_number, r.is_header, r.cells) for r in extract_tables(pages, "page_id", "html", 0).collect())
+    assert first == [(1, 0, False, ["menu"]), (2, 0, True, ["A", "B"]), (2, 1, False, ["x", "y"])]
