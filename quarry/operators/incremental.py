@@ -266,6 +266,9 @@ class FactTable:
         last = self.last_commit()
         if last is None:
             return None
+        if last.get("schema"):
+            # The commit records the schema, so opening a version reads no file footers.
+            return self.spark.read.schema(StructType.fromJson(json.loads(last["schema"]))).parquet(last["path"])
         return self.spark.read.parquet(last["path"])
 
     def merge(self, batches: DataFrame, columns: list[str] | None = None, schema_follows_source: bool = False) -> dict:
@@ -296,6 +299,7 @@ class FactTable:
             "path": path,
             "last_batch": _to_text(max(pending)),
             "max_ts": max_ts.isoformat() if max_ts is not None else None,
+            "schema": merged.schema.json(),
         }
         self._write_text(f"{self._log_dir}/{version:08d}.json", json.dumps(record))
         return record
