@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions import quarter_label, split_tag_text, unpadded_us_timestamp, weekday_monday0
 from quarry.operators.aggregates import central_tendency, dense_period_counts, kernel_density, top_n_share
 from quarry.operators.cleaning import classify_prefix, fill_constant
+from quarry.operators.textstats import tag_cooccurrence, tag_usage, topic_trend
 from quarry.tables import read_table
 
 # Title prefixes of the post classes, checked in this order, case-insensitive.
@@ -79,50 +80,18 @@ def split_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("post_id", "tag_list", F.size("tag_list").cast("int").alias("n_tags"))
 
 
-def tag_totals(df: DataFrame) -> DataFrame:
-    """Per tag: posts listing it (repeats count) and their summed views."""
-    exploded = with_tags(df).select(F.explode("tag_list").alias("tag"), "view_count")
-    return exploded.groupBy("tag").agg(F.count(F.lit(1)).alias("uses"), F.sum("view_count").cast("long").alias("views"))
-
-
-def _ranked_top(totals: DataFrame, by: str, k: int, rank: str) -> DataFrame:
-    top = totals.orderBy(F.desc(by), F.asc("tag")).limit(k)
-    # At most k rows remain.
-    return top.select("tag", F.row_number().over(Window.orderBy(F.desc(by), F.asc("tag"))).cast("int").alias(rank))
-
-
 def tag_usage_job(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    totals = tag_totals(posts(spark, data_dir))
-    by_use = _ranked_top(totals, "uses", k, "use_rank")
-    by_view = _ranked_top(totals, "views", k, "view_rank")
-    ranks = by_use.join(by_view, "tag", "full")
-    return ranks.join(totals, "tag").select("tag", "uses", "views", "use_rank", "view_rank")
+    return tag_usage(with_tags(posts(spark, data_dir)), "tag_list", "view_count", k)
 
 
 def tag_cooccurrence_job(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Posts holding both tags of every ordered pair of the top tags; the diagonal is NULL."""
-    df = posts(spark, data_dir)
-    top = tag_totals(df).orderBy(F.desc("uses"), F.asc("tag")).limit(k).select("tag")
-    # At most k tags reach the driver.
-    top_list = [r["tag"] for r in top.collect()]
-    wanted = F.array(*[F.lit(t) for t in top_list]) if top_list else F.array().cast("array<string>")
-    tagged = with_tags(df).select("post_id", F.array_distinct(F.array_intersect("tag_list", wanted)).alias("_t"))
-    tagged = tagged.filter(F.size("_t") >= 2)
-    pairs = tagged.select(F.explode("_t").alias("tag_a"), "_t").select("tag_a", F.explode("_t").alias("tag_b"))
-    counts = pairs.filter(F.col("tag_a") != F.col("tag_b")).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("_n"))
-    spine = df.sparkSession.range(1).select(F.explode(wanted).alias("tag_a")).select("tag_a", F.explode(wanted).alias("tag_b"))
-    out = spine.join(counts, ["tag_a", "tag_b"], "left")
-    n = F.when(F.col("tag_a") == F.col("tag_b"), F.lit(None).cast("long")).otherwise(F.coalesce("_n", F.lit(0)).cast("long"))
-    return out.select("tag_a", "tag_b", n.alias("n"))
+    return tag_cooccurrence(with_tags(posts(spark, data_dir)), "tag_list", k)
 
 
 def deep_learning_trend_job(spark: SparkSession, data_dir: str, before: str = "2020-01-01") -> DataFrame:
-    df = with_tags(with_times(posts(spark, data_dir))).filter(F.col("created_ts") < F.lit(before).cast("timestamp_ntz"))
-    dl = F.arrays_overlap("tag_list", F.array(*[F.lit(t) for t in DEEP_LEARNING_TAGS]))
-    grouped = df.groupBy(quarter_label("created_ts").alias("quarter")).agg(
-        F.count_if(F.coalesce(dl, F.lit(False))).alias("dl_posts"), F.count(F.lit(1)).alias("total_posts")
-    )
-    return grouped.withColumn("dl_ratio", F.col("dl_posts") / F.col("total_posts"))
+    df = with_tags(with_times(posts(spark, data_dir)))
+    return topic_trend(df, "created_ts", "tag_list", DEEP_LEARNING_TAGS, before)
 
 
 def comment_central_tendency_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import count_non_ascii, normalize_text, tokenize
 from quarry.operators.ordering import sample_n, train_test_split
+from quarry.operators.textstats import term_counts
 from quarry.session import scratch_path
 from quarry.tables import read_table
 
@@ -30,12 +31,7 @@ def tokenize_messages(df: DataFrame) -> DataFrame:
 
 def message_term_counts(df: DataFrame) -> DataFrame:
     """``(message_id, term, n)`` for every term present in a message."""
-    return (
-        tokenize_messages(df)
-        .select("message_id", F.explode("tokens").alias("term"))
-        .groupBy("message_id", "term")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return term_counts(tokenize_messages(df), "message_id", "tokens")
 
 
 def split_messages(df: DataFrame, seed: int = 1, test_percent: int = 20) -> DataFrame:
