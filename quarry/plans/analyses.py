@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import calendar_fields, clean_numeric_text, compose_key, range_label_to_number, slice_field, count_non_ascii, first_year, split_comma_list
@@ -137,9 +137,9 @@ def app_market_profile(apps: DataFrame, large_installs: float = 100_000_000) ->
 # ---------------------------------------------------------------- advertising survey
 
 
-def ad_market_ranking(survey: DataFrame, wanted_roles: str = "Web Developer|Mobile Developer", max_spend: float = 10000, non_bootcamp_cap: float = 1000, top: int = 4) -> DataFrame:
-    """Respondents interested in the wanted roles: share per country and mean monthly
-    learning spend after removing spend outliers, for the most represented countries."""
+def ad_market_ranking(survey: DataFrame, wanted_roles: str = "Web Developer|Mobile Developer", max_spend: float = 10000, non_bootcamp_cap: float = 1000) -> DataFrame:
+    """Respondents interested in the wanted roles: every country ranked by respondents, with
+    its share and mean monthly learning spend after removing spend outliers."""
     df = survey.withColumn("_roles", split_comma_list("job_role_interest"))
     df = df.filter(F.col("job_role_interest").rlike(wanted_roles))
     months = F.when(F.col("months_programming") == 0, F.lit(1)).otherwise(F.col("months_programming"))
@@ -149,8 +149,14 @@ def ad_market_ranking(survey: DataFrame, wanted_roles: str = "Web Developer|Mobi
     df = drop_where(df, (F.col("attended_bootcamp") == 0) & (F.col("money_per_month") > non_bootcamp_cap))
     per_country = df.groupBy("country").agg(F.count(F.lit(1)).alias("n"), F.avg("money_per_month").alias("mean_spend"))
     total = per_country.select(F.sum("n")).scalar()
-    ranked = per_country.orderBy(F.desc("n"), "country").limit(top)
-    return _report(ranked, "country", F.col("country"), {"respondent_share": F.col("n") / total, "mean_monthly_spend": F.col("mean_spend")})
+    # One row per country: ranking them all is a small window.
+    ranked = per_country.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("country"))))
+    return _report(
+        ranked,
+        "country",
+        F.col("country"),
+        {"rank": F.col("rank"), "respondent_share": F.col("n") / total, "mean_monthly_spend": F.col("mean_spend")},
+    )
 
 
 # ---------------------------------------------------------------- schools
