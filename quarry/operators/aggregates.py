@@ -190,18 +190,34 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return stats.select("column_name", "count", "unique", F.col("_top.value").alias("top"), F.col("_top.n").alias("freq"))
 
 
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """Counts per value including NULL; share over non-NULL rows and share over all rows."""
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    # Both totals come from one scalar subquery over the (small) grouped counts.
-    totals = counts.select(F.struct(F.sum("n").alias("all"), F.sum(F.when(F.col(col).isNotNull(), F.col("n"))).alias("present"))).scalar()
-    present = totals.getField("present")
-    everything = totals.getField("all")
-    return counts.select(
+def value_counts(df: DataFrame, col: str, by: str | Sequence[str] | None = None) -> DataFrame:
+    """Counts per value including NULL; share over non-NULL rows and share over all rows.
+
+    With ``by`` the shares are within each group (NULL group keys form a group).
+    """
+    keys = _as_list(by)
+    counts = df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("n"))
+    if not keys:
+        # Both totals come from one scalar subquery over the (small) grouped counts.
+        totals = counts.select(F.struct(F.sum("n").alias("all"), F.sum(F.when(F.col(col).isNotNull(), F.col("n"))).alias("present"))).scalar()
+        present = totals.getField("present")
+        everything = totals.getField("all")
+        return counts.select(
+            col,
+            "n",
+            F.when(F.col(col).isNotNull(), safe_ratio(F.col("n"), present)).alias("share"),
+            safe_ratio(F.col("n"), everything).alias("share_with_null"),
+        )
+    group_totals_ = counts.groupBy(*keys).agg(
+        F.sum("n").alias("_all"), F.sum(F.when(F.col(col).isNotNull(), F.col("n"))).alias("_present")
+    )
+    joined = _join_on(counts, group_totals_, keys)
+    return joined.select(
+        *keys,
         col,
         "n",
-        F.when(F.col(col).isNotNull(), safe_ratio(F.col("n"), present)).alias("share"),
-        safe_ratio(F.col("n"), everything).alias("share_with_null"),
+        F.when(F.col(col).isNotNull(), safe_ratio(F.col("n"), F.col("_present"))).alias("share"),
+        safe_ratio(F.col("n"), F.col("_all")).alias("share_with_null"),
     )
 
 

@@ -80,7 +80,14 @@ def rebase_to_100(df: DataFrame, keys: str | Sequence[str], order: str, col: str
     return df.withColumn(out, F.try_divide(F.col(col), base) * 100)
 
 
-def assign_surrogate_keys(df: DataFrame, order: Sequence[str], out: str = "seq", start: int = 1, rows_per_partition: int = 2_000_000) -> DataFrame:
+def assign_surrogate_keys(
+    df: DataFrame,
+    order: Sequence[str],
+    out: str = "seq",
+    start: int = 1,
+    rows_per_partition: int = 2_000_000,
+    defaults: dict[str, Column] | None = None,
+) -> DataFrame:
     """Consecutive numbers in ``order`` (which must end in a unique column), like a serial key.
 
     Rows are range-partitioned on the order into partitions of about ``rows_per_partition``
@@ -88,7 +95,10 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str], out: str = "seq",
     the row counts of the partitions before it. The partition count grows with the data, so
     no task sorts more than one range, and only one count per partition reaches the driver.
     The numbering is deterministic, so a recomputed partition gets the same numbers.
+    ``defaults`` fills missing or NULL columns, as column defaults do on insert.
     """
+    for name, value in (defaults or {}).items():
+        df = df.withColumn(name, F.coalesce(F.col(name), value) if name in df.columns else value)
     total = df.count()
     parts = max(1, -(-total // rows_per_partition))
     keys = [F.col(c).asc_nulls_first() for c in order]

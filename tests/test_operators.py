@@ -221,3 +221,34 @@ def test_null_group_keys_form_their_own_group(spark):
     assert len(hist) == 10 and sum(r.n for r in hist) == 2
     ct = {r.t: r.median for r in A.central_tendency(df, "x", "t").collect()}
     assert ct == {None: 2.0, "BUY": 4.0}
+
+
+def test_value_counts_within_groups(spark):
+    df = spark.createDataFrame([("x", "a"), ("x", "a"), ("x", None), ("y", "b"), (None, "a")], "g string, v string")
+    got = {(r.g, r.v): (r.n, r.share, r.share_with_null) for r in A.value_counts(df, "v", "g").collect()}
+    assert got == {("x", "a"): (2, 1.0, 2 / 3), ("x", None): (1, None, 1 / 3), ("y", "b"): (1, 1.0, 1.0), (None, "a"): (1, 1.0, 1.0)}
+
+
+def test_surrogate_keys_fill_defaults(spark):
+    df = spark.createDataFrame([(2, None), (1, "kept")], "id long, note string")
+    got = {r.id: (r.seq, r.note, r.source) for r in W.assign_surrogate_keys(df, ["id"], defaults={"note": F.lit("none"), "source": F.lit("load")}).collect()}
+    assert got == {1: (1, "kept", "load"), 2: (2, "none", "load")}
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_results_do_not_depend_on_shuffle_partitions(spark, partitions):
+    from conftest import data_dir, rows_of
+
+    from quarry.plans import mart, trading
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        d = data_dir("odd")
+        merged = sorted(rows_of(mart.email_events_merge_job(spark, d)), key=lambda r: r[0])
+        numbered = sorted(rows_of(trading.number_trades_job(spark, d)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    expected_merged = sorted(rows_of(mart.email_events_merge_job(spark, d)), key=lambda r: r[0])
+    expected_numbered = sorted(rows_of(trading.number_trades_job(spark, d)))
+    assert merged == expected_merged and numbered == expected_numbered
