@@ -274,6 +274,34 @@ def email_events_daily(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def changed_event_dates(fact_before: DataFrame | None, staged_batch: DataFrame) -> list:
+    """Event dates whose daily rows a merge of ``staged_batch`` can change.
+
+    The dates of the batch's rows and of the stored versions of the events the batch
+    carries (a correction can move an event to another day). A superset is safe: a date
+    recomputed without changes gives the same rows. One row per date reaches the driver.
+    """
+    dates = staged_batch.select(F.to_date("event_ts").alias("d"))
+    if fact_before is not None:
+        keys = staged_batch.select("event_id").distinct()
+        moved = fact_before.join(keys, "event_id", "left_semi").select(F.to_date("event_ts").alias("d"))
+        dates = dates.unionByName(moved)
+    return [r["d"] for r in dates.distinct().collect()]
+
+
+def refresh_email_events_daily(old_daily: DataFrame, fact: DataFrame, dim: DataFrame, dates: list) -> DataFrame:
+    """The daily metrics with only ``dates`` recomputed from the fact; other dates are kept."""
+    days = [d for d in dates if d is not None]
+
+    def touched(c):
+        hit = c.isin(*days) if days else F.lit(False)
+        return F.coalesce(hit, F.lit(False)) | (c.isNull() if None in dates else F.lit(False))
+
+    kept = old_daily.filter(~touched(F.col("event_date")))
+    fresh = email_events_daily(fact.filter(touched(F.to_date("event_ts"))), dim)
+    return kept.unionByName(fresh)
+
+
 def campaign_membership_metrics(stg_members: DataFrame) -> DataFrame:
     """Per campaign, member type and status: rows, responders, response rate, both-id rows."""
     return (

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.operators.incremental import FactTable
-from quarry.plans.mart import EVENT_SPEC, FACT_COLUMNS, email_events_daily, event_batches, stage_email_events
+from quarry.plans.mart import (
+    EVENT_SPEC,
+    FACT_COLUMNS,
+    changed_event_dates,
+    email_events_daily,
+    event_batches,
+    refresh_email_events_daily,
+    stage_email_events,
+)
 from quarry.session import list_dir, path_exists
 
 
@@ -24,16 +32,32 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return f"{root}/{max(done)}" if done else None
 
 
-def refresh_batch(spark: SparkSession, batch: DataFrame, fact: FactTable, dim_campaign: DataFrame, daily_root: str) -> dict | None:
-    """Merge one micro-batch of raw events and rewrite the daily metrics for the new fact version."""
+def refresh_batch(
+    spark: SparkSession, batch: DataFrame, fact: FactTable, dim_campaign: DataFrame, daily_root: str, daily_refresh: str = "whole"
+) -> dict | None:
+    """Merge one micro-batch of raw events and write the daily metrics for the new fact version.
+
+    ``daily_refresh="whole"`` rebuilds the daily table from the whole fact; ``"changed"``
+    recomputes only the event dates the batch can touch and carries the other dates over
+    from the previous daily version, so the work follows the batch, not the history.
+    """
     staged = event_batches(stage_email_events(batch))
     before = fact.last_commit()
+    previous = f"{daily_root}/v{before['version']:08d}" if before is not None else None
+    incremental = daily_refresh == "changed" and previous is not None and path_exists(spark, f"{previous}/_SUCCESS")
+    dates = changed_event_dates(fact.read(), staged) if incremental else None
     record = fact.merge(staged, FACT_COLUMNS)
-    if record is None or record == before:
-        return record
+    if record is None:
+        return None
     target = f"{daily_root}/v{record['version']:08d}"
+    # Also after a replayed batch: a daily table missing for the current fact version (a
+    # failure between the merge and this write) is written now.
     if not path_exists(spark, f"{target}/_SUCCESS"):
-        email_events_daily(fact.read(), dim_campaign).write.mode("overwrite").parquet(target)
+        if incremental and record != before:
+            daily = refresh_email_events_daily(spark.read.parquet(previous), fact.read(), dim_campaign, dates)
+        else:
+            daily = email_events_daily(fact.read(), dim_campaign)
+        daily.write.mode("overwrite").parquet(target)
     return record
 
 
@@ -47,6 +71,7 @@ def stream_upsert(
     dim_campaign: DataFrame,
     files_per_trigger: int = 1,
     available_now: bool = True,
+    daily_refresh: str = "whole",
 ):
     """Run the refresh over the landing folder; returns the finished streaming query.
 
@@ -58,7 +83,7 @@ def stream_upsert(
     dim = dim_campaign.cache()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(spark, batch, fact, dim, daily_root)
+        refresh_batch(spark, batch, fact, dim, daily_root, daily_refresh)
 
     stream = (
         spark.readStream.schema(source_schema)
@@ -80,7 +105,3 @@ def read_fact(spark: SparkSession, fact_root: str) -> DataFrame | None:
 def read_daily(spark: SparkSession, daily_root: str) -> DataFrame | None:
     path = latest_version(spark, daily_root)
     return spark.read.parquet(path) if path else None
-
-
-def landing_day(col: str = "loaded_at"):
-    return F.to_date(col)

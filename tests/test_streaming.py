@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from conftest import assert_same_rows, rows_of
 
@@ -23,8 +24,9 @@ def _event(eid, etype, ts, campaign, loaded, unique="true", division="North"):
     return row
 
 
-# Made-up email events over three landing days: a resend, a late correction inside the
-# three-day lookback, an event too old to be merged and one with an unparsable time.
+# Made-up email events over three landing days: a resend, late corrections inside the
+# three-day lookback (one moves its event to another day), an event too old to be merged
+# and one with an unparsable time.
 DAYS = {
     dt.date(2024, 5, 1): [
         _event("e1", "SEND", "2024-05-01 08:00:00", "C1", dt.datetime(2024, 5, 1, 9)),
@@ -34,6 +36,8 @@ DAYS = {
     dt.date(2024, 5, 2): [
         _event("e2", "OPEN", "2024-05-01 08:30:00", "C1", dt.datetime(2024, 5, 2, 9), unique="false"),
         _event("e4", "DELIVERED", "2024-05-02 07:00:00", "ORPHAN_1", dt.datetime(2024, 5, 2, 9)),
+        # A correction that moves an event to the day before.
+        _event("e1", "SEND", "2024-04-30 23:00:00", "C1", dt.datetime(2024, 5, 2, 10)),
     ],
     dt.date(2024, 5, 3): [
         _event("e5", "BOUNCE", "2024-04-20 07:00:00", "C1", dt.datetime(2024, 5, 3, 9)),
@@ -49,7 +53,8 @@ def _write_day(folder, day, rows, stamp):
     os.utime(path, (stamp, stamp))
 
 
-def test_stream_matches_batch_merge_and_resumes(spark, tmp_path):
+@pytest.mark.parametrize("daily_refresh", ["whole", "changed"])
+def test_stream_matches_batch_merge_and_resumes(spark, tmp_path, daily_refresh):
     feed = tmp_path / "landing"
     feed.mkdir()
     campaigns = spark.createDataFrame(
@@ -62,9 +67,9 @@ def test_stream_matches_batch_merge_and_resumes(spark, tmp_path):
     days = sorted(DAYS)
     _write_day(str(feed), days[0], DAYS[days[0]], 1_700_000_000)
     _write_day(str(feed), days[1], DAYS[days[1]], 1_700_000_100)
-    stream_upsert(spark, str(feed), *args, files_per_trigger=1)
+    stream_upsert(spark, str(feed), *args, files_per_trigger=1, daily_refresh=daily_refresh)
     _write_day(str(feed), days[2], DAYS[days[2]], 1_700_000_200)
-    stream_upsert(spark, str(feed), *args, files_per_trigger=1)
+    stream_upsert(spark, str(feed), *args, files_per_trigger=1, daily_refresh=daily_refresh)
 
     raw = spark.createDataFrame([r for d in days for r in DAYS[d]], RAW_EMAIL_EVENTS)
     expected = mart.email_events_merge(spark, mart.stage_email_events(raw))
@@ -74,4 +79,5 @@ def test_stream_matches_batch_merge_and_resumes(spark, tmp_path):
     assert_same_rows(got, rows_of(expected))
     ids = {r[0]: r for r in got}
     assert "e5" not in ids and ids["e2"][7] is False and ids["e3"][2] is None
+    assert ids["e1"][2] == dt.datetime(2024, 4, 30, 23)
     assert_same_rows(rows_of(read_daily(spark, f"{root}/daily")), rows_of(mart.email_events_daily(expected, dim)))
