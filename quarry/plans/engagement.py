@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import rate_pct, safe_ratio
-from quarry.plans.mart import AS_OF, Mart
+from quarry.operators.incremental import batch_cutoffs
+from quarry.plans.mart import AS_OF, EVENT_SPEC, Mart, event_batches
 
 FUNNEL_STEPS = [("sent", "SEND"), ("delivered", "DELIVERED"), ("opened", "OPEN"), ("clicked", "CLICK")]
 
@@ -68,6 +69,30 @@ def subscriber_last_activity_job(spark: SparkSession, data_dir: str) -> DataFram
     return subscriber_last_activity(Mart(spark, data_dir).email_events_merge(), AS_OF)
 
 
+def late_event_report(spark: SparkSession, stg_events: DataFrame) -> DataFrame:
+    """Per landing day: rows landed, and rows the merge leaves out because their event time
+    is older than the lookback allows or missing."""
+    batches = event_batches(stg_events)
+    cutoffs = batch_cutoffs(spark, None, batches, EVENT_SPEC)
+    if cutoffs is None:
+        raise ValueError("too many events change their time to summarize the cutoffs")
+    schema = "landing_date date, _max_before timestamp_ntz"
+    # One row per landing day.
+    cut = spark.createDataFrame(cutoffs, schema)
+    lookback = F.make_dt_interval(F.lit(EVENT_SPEC.lookback.days), F.lit(0), F.lit(0), F.lit(EVENT_SPEC.lookback.seconds))
+    joined = batches.join(F.broadcast(cut), "landing_date")
+    active = F.col("_max_before").isNotNull()
+    return joined.groupBy("landing_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(active & F.col("event_ts").isNotNull() & (F.col("event_ts") < F.col("_max_before") - lookback)).alias("skipped_late"),
+        F.count_if(active & F.col("event_ts").isNull()).alias("skipped_without_time"),
+    )
+
+
+def late_event_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_event_report(spark, Mart(spark, data_dir).stage_email_events())
+
+
 def campaign_engagement_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_engagement_funnel(Mart(spark, data_dir).email_events_merge())
 
@@ -117,7 +142,24 @@ FROM l
 
 SUBSCRIBER_LAST_ACTIVITY_SQL = _last_activity_sql()
 
+def _late_sql() -> str:
+    from quarry.plans.mart import STAGED_EVENTS_SQL
+
+    return f"""
+WITH b AS (SELECT *, CAST(loaded_at AS DATE) AS landing_date FROM ({STAGED_EVENTS_SQL})),
+m AS (SELECT landing_date, max(event_ts) AS mx FROM b GROUP BY 1),
+c AS (SELECT landing_date, max(mx) OVER (ORDER BY landing_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM m)
+SELECT landing_date, count(*) AS rows,
+  count(*) FILTER (WHERE before IS NOT NULL AND event_ts IS NOT NULL AND event_ts < before - INTERVAL 3 DAY) AS skipped_late,
+  count(*) FILTER (WHERE before IS NOT NULL AND event_ts IS NULL) AS skipped_without_time
+FROM b JOIN c USING (landing_date) GROUP BY 1
+"""
+
+
+LATE_EVENT_REPORT_SQL = _late_sql()
+
 ENGAGEMENT_SQL = {
+    "late_event_report": LATE_EVENT_REPORT_SQL,
     "subscriber_last_activity": SUBSCRIBER_LAST_ACTIVITY_SQL,
     "campaign_engagement_funnel": CAMPAIGN_ENGAGEMENT_FUNNEL_SQL,
     "bounce_reason_summary": BOUNCE_REASON_SUMMARY_SQL,
