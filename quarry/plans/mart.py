@@ -837,7 +837,46 @@ SELECT m.campaign_member_id, m.campaign_id FROM campaign_members m
 WHERE m.campaign_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM campaigns c WHERE c.campaign_id = m.campaign_id)
 """
 
+def _quality_report_sql() -> str:
+    models = {
+        "stage_email_events": STAGED_EVENTS_SQL,
+        "stage_campaigns": STAGED_CAMPAIGNS_SQL,
+        "stage_campaign_members": STAGED_MEMBERS_SQL,
+        "stage_contacts": STAGED_CONTACTS_SQL,
+        "stage_leads": STAGED_LEADS_SQL,
+        "dim_campaign": DIM_CAMPAIGN_SQL,
+        "dim_person": DIM_PERSON_SQL,
+        "email_events_merge": EVENT_FACT_SQL,
+        "email_events_daily": EMAIL_EVENTS_DAILY_SQL,
+        "campaign_membership_metrics": CAMPAIGN_MEMBERSHIP_METRICS_SQL,
+    }
+    parts = []
+    for ch in MART_CHECKS:
+        m, c = f"({models[ch.model]})", ch.column
+        if ch.test == "not_null":
+            failures = f"(SELECT count(*) FROM {m} WHERE {c} IS NULL)"
+        elif ch.test == "unique":
+            failures = f"(SELECT count(*) FROM (SELECT {c} FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1))"
+        elif ch.test == "accepted":
+            values = ", ".join(f"'{v}'" for v in ch.values)
+            failures = f"(SELECT count(DISTINCT {c}) FROM {m} WHERE {c} IS NOT NULL AND {c} NOT IN ({values}))"
+        else:
+            parent = f"({models[ch.parent]})"
+            failures = (
+                f"(SELECT count(*) FROM {m} ch WHERE ch.{c} IS NOT NULL AND NOT EXISTS "
+                f"(SELECT 1 FROM {parent} pa WHERE pa.{ch.parent_column} = ch.{c}))"
+            )
+        parts.append(
+            f"SELECT '{ch.model}' AS model, '{c}' AS column_name, '{ch.test}' AS test, CAST({failures} AS BIGINT) AS failures"
+        )
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (\n{body}\n)"
+
+
+MART_QUALITY_REPORT_SQL = _quality_report_sql()
+
 MART_SQL = {
+    "mart_quality_report": MART_QUALITY_REPORT_SQL,
     "stage_email_events": STAGED_EVENTS_SQL,
     "stage_campaigns": STAGED_CAMPAIGNS_SQL,
     "stage_campaign_members": STAGED_MEMBERS_SQL,
