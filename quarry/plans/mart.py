@@ -875,7 +875,35 @@ def _quality_report_sql() -> str:
 
 MART_QUALITY_REPORT_SQL = _quality_report_sql()
 
+
+def _daily_build_sql() -> str:
+    models = {
+        "stage_email_events": STAGED_EVENTS_SQL,
+        "stage_campaigns": STAGED_CAMPAIGNS_SQL,
+        "stage_campaign_members": STAGED_MEMBERS_SQL,
+        "stage_contacts": STAGED_CONTACTS_SQL,
+        "stage_leads": STAGED_LEADS_SQL,
+        "dim_campaign": DIM_CAMPAIGN_SQL,
+        "dim_person": DIM_PERSON_SQL,
+        "email_events_merge": EVENT_FACT_SQL,
+        "email_events_daily": EMAIL_EVENTS_DAILY_SQL,
+        "campaign_membership_metrics": CAMPAIGN_MEMBERSHIP_METRICS_SQL,
+        "campaign_id_coverage": CAMPAIGN_ID_COVERAGE_SQL,
+        "orphan_campaign_ids": ORPHAN_CAMPAIGN_IDS_SQL,
+        "audit_event_id_duplicates": AUDIT_EVENT_ID_DUPLICATES_SQL,
+        "audit_daily_grain_violations": AUDIT_DAILY_GRAIN_VIOLATIONS_SQL,
+        "audit_orphan_campaigns_14d": AUDIT_ORPHAN_CAMPAIGNS_14D_SQL,
+        "mart_quality_report": MART_QUALITY_REPORT_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS model, CAST((SELECT count(*) FROM ({sql})) AS BIGINT) AS rows" for name, sql in models.items()
+    )
+
+
+DAILY_MART_BUILD_SQL = _daily_build_sql()
+
 MART_SQL = {
+    "daily_mart_build": DAILY_MART_BUILD_SQL,
     "mart_quality_report": MART_QUALITY_REPORT_SQL,
     "stage_email_events": STAGED_EVENTS_SQL,
     "stage_campaigns": STAGED_CAMPAIGNS_SQL,

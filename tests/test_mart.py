@@ -20,7 +20,7 @@ def test_model_matches_sql(spark, name, folder):
     compare_with_sql(df, d, mart.MART_SQL[name])
 
 
-@pytest.mark.parametrize("name", [n for n in SQL_CHECKED if n not in ("email_events_merge", "email_events_daily", "audit_event_id_duplicates", "audit_daily_grain_violations", "audit_orphan_campaigns_14d", "mart_quality_report")])
+@pytest.mark.parametrize("name", [n for n in SQL_CHECKED if n not in ("email_events_merge", "email_events_daily", "audit_event_id_duplicates", "audit_daily_grain_violations", "audit_orphan_campaigns_14d", "mart_quality_report", "daily_mart_build")])
 def test_model_matches_sql_on_odd_rows(spark, name):
     d = data_dir("odd")
     df = getattr(mart, f"{name}_job")(spark, d)
