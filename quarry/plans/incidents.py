@@ -12,8 +12,9 @@ from quarry.operators.aggregates import dense_period_counts
 
 def incident_frequency(rows: DataFrame, date_cell: int = 0, country_cell: int = 2) -> DataFrame:
     """``(kind, key, incidents)`` rows: kind ``year`` (first to last year, zeros kept) and ``country``."""
+    # An empty cell means the value is unknown.
     data = rows.filter(~F.col("is_header")).select(
-        first_year(F.get("cells", date_cell)).alias("year"), F.get("cells", country_cell).alias("country")
+        first_year(F.get("cells", date_cell)).alias("year"), F.nullif(F.get("cells", country_cell), F.lit("")).alias("country")
     )
     years = dense_period_counts(data, F.col("year"), "year", "incidents").select(
         F.lit("year").alias("kind"), F.col("year").cast("string").alias("key"), "incidents"
