@@ -7,11 +7,15 @@ read from the session; a default is only set for local sessions where it is miss
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "quarry") -> SparkSession:
     """A session with the settings the library relies on: UTC, ANSI, adaptive execution."""
@@ -52,6 +56,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/quarry/{name}/{uuid.uuid4().hex}"
 
 
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application.
+
+    Python functions that run in tasks import it by name, and only the driver is sure to have
+    it on its path. Spark hands the archive out from the driver.
+    """
+    sc = spark.sparkContext
+    if any(name.startswith("quarry-package-") for name in sc._python_includes):
+        return
+    with tempfile.NamedTemporaryFile(prefix="quarry-package-", suffix=".zip", delete=False) as file:
+        with zipfile.ZipFile(file, "w") as archive:
+            for folder, _, names in os.walk(PACKAGE_DIR):
+                for name in sorted(names):
+                    if name.endswith(".py"):
+                        path = os.path.join(folder, name)
+                        archive.write(path, os.path.relpath(path, os.path.dirname(PACKAGE_DIR)))
+    sc.addPyFile(file.name)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
