@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.llm.graph import connected_components
 from quarry.llm.words import mix, shingle_hashes, shingle_sets, text_slices
@@ -62,6 +63,16 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for batch in text_slices(whole, max_bytes=1 << 20):
+            sets = shingle_sets(batch.column("text"), WORDS_PER_SHINGLE)
+            sizes = np.array([len(s) for s in sets], dtype=np.int64)
+            offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+            tokens = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("component"), pa.array(sizes), tokens], ["doc_id", "component", "size", "tokens"])
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in text_slices(whole, "text_a", 1 << 20):
@@ -99,35 +110,34 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
       doc_id are returned with a null component and link nothing.
 
     Documents with equal shingle sets are joined by hash first and stand for one another.
-    The rest meet by their candidate keys. Within a key, each document is first compared
-    with the key's smallest id only; pairs of a key that are still in different components
-    afterwards are compared in a second pass, so no link that would join two components is
-    left out, and a group of thousands costs a row per document, not per pair.
+    The rest meet by their candidate keys, and each is first compared with the most central
+    document among those it meets: one pair per document, which settles most copies of one
+    original. Documents of a key that are still in different components afterwards go through
+    ``_missing_pairs``, so that no link between two components is left out.
     """
     spark = documents.sparkSession
     share_package(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     path = scratch_path(spark, "near_duplicates")
-    texts.mapInArrow(_signatures, _SIGNATURE).write.parquet(f"{path}/signatures")
-    signatures = spark.read.parquet(f"{path}/signatures")
 
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    signatures = stored(texts.mapInArrow(_signatures, _SIGNATURE), "signatures")
     same_set = ["set_hash_1", "set_hash_2", "n_shingles"]
     leaders = signatures.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("leader"))
     keyed = signatures.join(leaders.select(F.col("leader").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     rows = keyed.select("doc_id", F.explode("keys").alias("key"))
-    pivots = rows.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    rows.join(pivots, "key").select("key", "doc_id", "pivot").write.parquet(f"{path}/keys")
-    shared = spark.read.parquet(f"{path}/keys")
+    shared = stored(rows.join(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"), "keys")
 
     texts = texts.where("doc_id is not null")
-    first = shared.where("doc_id <> pivot").groupBy(F.col("doc_id").alias("a")).agg(F.min("pivot").alias("b"))
-    _linked(first, texts).write.parquet(f"{path}/links")
-    links = spark.read.parquet(f"{path}/links")
+    links = stored(_linked(_central_pairs(shared), texts), "links")
     components = connected_components(links)
-
-    left = _unresolved(shared, components).join(first, ["a", "b"], "left_anti")
-    _linked(left, texts).write.parquet(f"{path}/more_links")
-    more = spark.read.parquet(f"{path}/more_links")
+    placed = shared.join(components, shared.doc_id == components.node, "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_documents = stored(placed.join(open_keys, "key", "left_semi").select("doc_id", "component").distinct(), "open_documents")
+    more = stored(_linked(_missing_pairs(open_documents, texts, stored), texts), "more_links")
     if not more.isEmpty():
         components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
@@ -139,18 +149,46 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     )
 
 
-def _unresolved(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs (a, b), a > b, that share a key but not yet a component.
+def _central_pairs(shared: DataFrame) -> DataFrame:
+    """Each document with the most central one that it shares a key with.
 
-    Members of a key's largest component are only paired with the key's other members.
+    A document is central when its keys are popular: the original of many edited copies is
+    closer to them than they are to one another.
     """
-    placed = shared.join(components, shared.doc_id == components.node, "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
-    mixed = placed.join(main, "key")
-    outside = mixed.where("component <> main").select("key", F.col("doc_id").alias("x"), F.col("component").alias("x_component"))
-    pairs = outside.join(mixed, "key").where("component <> x_component")
-    return pairs.select(F.greatest("x", "doc_id").alias("a"), F.least("x", "doc_id").alias("b")).distinct()
+    weights = shared.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    weighted = shared.join(weights, "doc_id").select("key", "doc_id", F.struct("weight", (-F.col("doc_id")).alias("id")).alias("rank"))
+    centres = weighted.groupBy("key").agg(F.max("rank").alias("centre"))
+    best = weighted.join(centres, "key").groupBy("doc_id").agg(F.max("centre").alias("centre"))
+    return best.select(F.col("doc_id").alias("a"), (-F.col("centre.id")).alias("b")).where("a <> b")
+
+
+def _missing_pairs(open_documents: DataFrame, texts: DataFrame, stored) -> DataFrame:
+    """Candidate pairs (a, b) of documents in different components, by an exact prefix filter.
+
+    Shingles are ranked from rare to common. If two sets are similar enough, their first
+    common shingle comes so early that enough shingles follow it in both. An edited copy
+    starts with the shingles of its own edits, so copies that are too different from the rest
+    of their group meet nobody, and the group's common shingles bring no pairs about.
+    """
+    tokens = stored(texts.join(open_documents, "doc_id").select("doc_id", "component", "text").mapInArrow(_token_sets, "doc_id long, component long, size long, tokens array<long>"), "open_tokens")
+    single = tokens.select("doc_id", "component", "size", F.explode("tokens").alias("token"))
+    common = single.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
+    by_document = Window.partitionBy("doc_id")
+    placed = (
+        single.join(common, "token")
+        .withColumn("rank", F.row_number().over(by_document.orderBy("n", "token")))
+        .withColumn("after", F.count("*").over(by_document) - F.col("rank"))
+        .where(f"100 * (after + 1) >= {MIN_PERCENT} * size")
+        .select("token", "doc_id", "component", "size", "after")
+    )
+    placed = stored(placed, "open_prefixes")
+    sizes = placed.groupBy("token", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("token").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("n")).where("n > 1").select("token", "main.component")
+    mixed = placed.join(main.withColumnRenamed("component", "main"), "token")
+    outside = mixed.where("component <> main").select("token", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "component", "size", "after")])
+    enough = f"{100 + MIN_PERCENT} * (1 + least(after, x_after)) >= {MIN_PERCENT} * (size + x_size)"
+    pairs = outside.join(mixed, "token").where("component <> x_component").where(enough)
+    return pairs.select(F.greatest("x_doc_id", "doc_id").alias("a"), F.least("x_doc_id", "doc_id").alias("b")).distinct()
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
