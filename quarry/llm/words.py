@@ -34,7 +34,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
+def power_tables(n: int) -> list[np.ndarray]:
     """Powers of the odd base and of its inverse modulo 2**64, at least ``n`` of each."""
     if not _powers or len(_powers[0]) < n:
         n = max(n, MAX_BATCH_BYTES + 1)
@@ -82,7 +82,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     edges = offsets[1:][offsets[1:] > 0] - 1
     last[edges] = inside[edges]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    power, inverse = _power_tables(size + 1)
+    power, inverse = power_tables(size + 1)
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[raw] * power[:size], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
