@@ -138,16 +138,18 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, sample: int =
     return ToxicityModel([r.text for r in rows], [r.toxic for r in rows])
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: bool = False) -> DataFrame:
     """A toxicity score for each whole text, and the offending spans.
 
     Returns ``doc_id``, ``score`` (0 to 1, toxic from 0.5) and ``spans``: ``start`` and ``end`` in
     characters of each run of words that are more likely toxic than not. Null and empty texts
-    have the score of a text without any evidence and no spans. Repeated rows stay; other
-    columns are ignored.
+    have the score of a text without any evidence and no spans. Repeated rows stay. With ``keep``
+    the result has the columns of ``documents`` too, but for any named score or spans.
     """
     share_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    rows = documents.drop("score", "spans") if keep else documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    kept = [c for c in rows.columns if keep or c != "text"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -163,12 +165,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                 ends = np.cumsum(lengths)
                 spans = [_spans(text, toxic[end - n : end]) for text, n, end in zip(texts, lengths, ends)]
                 kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array(spans, type=kind)], ["doc_id", "score", "spans"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(scores), pa.array(spans, type=kind)], [*kept, "score", "spans"])
                 if len(known) > MAX_CACHED_WORDS:
                     known = WordRows(model.level)
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(score, "doc_id long, score double, spans array<struct<start: int, end: int>>")
+    schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in kept)
+    return rows.mapInArrow(score, f"{schema}, score double, spans array<struct<start: int, end: int>>")
 
 
 def _spans(text: str | None, toxic: np.ndarray) -> list[dict[str, int]]:
