@@ -54,7 +54,7 @@ def _fingerprints(hashes: np.ndarray, counts: np.ndarray, ends: np.ndarray) -> t
     step, left = 1, np.arange(len(windows))
     while len(left):
         gram = windows[left] + step
-        inside = gram_ends[np.minimum(gram, n - 1)] <= window_ends[windows[left]]
+        inside = (gram < n) & (gram_ends[np.minimum(gram, n - 1)] <= window_ends[windows[left]])
         left, gram = left[inside], gram[inside]
         lower = (grams[gram] < lowest[left]) & (counts[gram] > 0)
         lowest[left[lower]], at[left[lower]] = grams[gram[lower]], gram[lower]

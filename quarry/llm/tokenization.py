@@ -25,6 +25,19 @@ _SEPARATORS = re.compile("[\\x1c-\\x1f]")
 _RUNS = ("  ", " \n", "\n ", "\n\n")
 
 
+class _Numbers(dict):
+    """Numbers pieces in the order in which they are first asked for."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        self.new.append(piece)
+        return number
+
+
 class TextEncoder:
     """Encodes texts with one tokenizer file; ``words_only`` is for those that drop white space."""
 
@@ -36,7 +49,7 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = _Numbers()
         self.ids = array("I")
         self.ends = array("q", [0])
 
@@ -60,7 +73,6 @@ class TextEncoder:
             before = len(self.ids)
             self.ids.frombytes(ids[~breaks].tobytes())
             self.ends.frombytes((before + np.flatnonzero(breaks) - np.arange(int(breaks.sum()))).tobytes())
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by ``end_id``, and how many ids each text has."""
@@ -74,10 +86,9 @@ class TextEncoder:
                 found = []
             pieces += found
             counts.append(len(found))
-        new = set(pieces).difference(self.known)
-        if new:
-            self._learn(sorted(new))
         at = np.fromiter(map(self.known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
+        self._learn(self.known.new)
+        self.known.new.clear()
         ends = np.array(self.ends, dtype=np.int64)
         sizes = ends[at + 1] - ends[at]
         before = np.cumsum(sizes) - sizes
