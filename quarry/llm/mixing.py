@@ -44,11 +44,11 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return levels.select("source", "source_size", "documents", F.least("most", level * F.col("weight")).alias("target"))
 
 
-def mix_sources(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def mix_sources(documents: DataFrame, keep: bool = False) -> DataFrame:
     """How many words of each document the mix takes, repeats counted.
 
     Returns ``doc_id``, ``source``, ``size`` (words of the text), ``source_size``, ``target`` and
-    ``taken``, and the columns named in ``keep``. A source whose target passes its size is
+    ``taken``; with ``keep`` also the whole row as ``document``. A source whose target passes its size is
     repeated whole first. The rest of the target is taken in hash-random order up to the exact
     word, so at most one document of a source is taken in part, and the words taken of a source
     equal its target, rounded.
@@ -61,9 +61,8 @@ def mix_sources(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     spark = documents.sparkSession
     path = scratch_path(spark, "mixing")
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    extra = [c for c in keep if c not in ("doc_id", "source")]
-    renamed = [F.col(c).alias(f"kept_{c}") for c in extra]
-    documents.select(F.col("doc_id").cast("long").alias("doc_id"), "source", words.alias("size"), F.xxhash64(F.lit("mix"), "doc_id").alias("key"), *renamed).write.parquet(path)
+    document = [F.struct(*(documents[c] for c in documents.columns)).alias("document")] if keep else []
+    documents.select(F.col("doc_id").cast("long").alias("doc_id"), "source", words.alias("size"), F.xxhash64(F.lit("mix"), "doc_id").alias("key"), *document).write.parquet(path)
     sized = spark.read.parquet(path)
 
     targets = source_targets(sized).withColumn("bits", F.ceil(F.log2(F.col("documents").cast("double")) / 2).cast("int"))
@@ -80,7 +79,7 @@ def mix_sources(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     repeats = F.when(F.col("source_size") > 0, F.floor(F.round("target") / F.col("source_size"))).otherwise(0)
     rest = F.round("target").cast("long") - repeats * F.col("source_size")
     taken = repeats * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - before))
-    return joined.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), *[F.col(f"kept_{c}").alias(c) for c in extra])
+    return joined.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), *["document"] * keep)
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
@@ -88,18 +87,16 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
 
     The document at which a source's budget ends comes with its first words only.
     """
-    mixed = mix_sources(documents, keep=tuple(documents.columns))
+    mixed = mix_sources(documents, keep=True)
     times = F.ceil(F.col("taken") / F.col("size")).cast("int")
     rows = mixed.where("taken > 0").withColumn("time", F.explode(F.sequence(F.lit(1), times)))
     words = F.col("taken") - (F.col("time") - 1) * F.col("size")
     # cut after each word, so that the white space between words stays
-    pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    pieces = F.split("document.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     cut = words < F.col("size")
-    text = F.when(cut, F.array_join(F.slice(pieces, F.lit(1), words.cast("int")), "")).otherwise(F.col("text"))
-    rows = rows.withColumn("text", text)
-    if "n_chars" in documents.columns:
-        rows = rows.withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return rows.select(*documents.columns)
+    text = F.when(cut, F.array_join(F.slice(pieces, F.lit(1), words.cast("int")), "")).otherwise(F.col("document.text"))
+    changed = {"text": text, "n_chars": F.when(cut, F.length(text).cast("long")).otherwise(F.col("document.n_chars"))} if "n_chars" in documents.columns else {"text": text}
+    return rows.select(*(changed.get(c, F.col("document")[c]).alias(c) for c in documents.columns))
 
 
 def mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,7 @@ offending spans and, summed over a text, the document's score.
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,13 +27,15 @@ MIN_TOXIC_DOCUMENTS = 5
 MIN_LOG_ODDS = 1.5
 LEVELS = np.array([MIN_LOG_ODDS, 3.0, 4.0, 5.0, 6.0])
 SEGMENT_WORDS = 50
+MAX_SEGMENTS = 8000
+_BEGINNINGS = range(3, 9)
 _WORD = re.compile(r"\w+")
 
 
 def _spellings(word: str) -> list[str]:
     """The whole word, and its beginnings of three letters and more, each marked as such."""
     word = word.lower()
-    return [word, *(word[:n] + "*" for n in range(3, min(len(word), 9)))]
+    return [word, *(word[:n] + "*" for n in _BEGINNINGS if n < len(word))]
 
 
 class ToxicityModel:
@@ -43,10 +43,11 @@ class ToxicityModel:
 
     def __init__(self, texts: list[str | None], toxic: list[int]):
         labels = np.array(toxic, dtype=float)
-        words = [_WORD.findall(text or "") for text in texts]
-        self.evidence = self._find_evidence(words, toxic)
-        rows = WordRows(self.level)
-        levels = [np.array([rows.rows[rows[w]] for w in text], dtype=np.int64) for text in words]
+        numbers: dict[str, int] = {}
+        words = [np.fromiter((numbers.setdefault(w, len(numbers)) for w in _WORD.findall(text or "")), dtype=np.int32) for text in texts]
+        self.evidence = self._find_evidence(list(numbers), words, labels > 0)
+        level = np.array([self.level(w) for w in numbers], dtype=np.int64)
+        levels = [level[text] for text in words]
         self.emissions, self.moves, self.initial = np.zeros((len(LEVELS) + 1, 2)), np.zeros((2, 2)), np.zeros(2)
         self._fit_field(levels, toxic)
         lengths = np.array([len(x) for x in levels], dtype=np.int64)
@@ -60,46 +61,54 @@ class ToxicityModel:
             self.weights = self.weights + np.linalg.solve(curve, slope)
 
     @staticmethod
-    def _find_evidence(words: list[list[str]], toxic: list[int]) -> dict[str, float]:
-        found = Counter()
-        for text, label in zip(words, toxic):
-            if label:
-                found.update({s for w in set(text) for s in _spellings(w)})
-        found = {s: n for s, n in found.items() if n >= MIN_TOXIC_DOCUMENTS}
-        clean = Counter()
-        for text, label in zip(words, toxic):
-            if not label:
-                clean.update({s for w in set(text) for s in _spellings(w) if s in found})
-        n_toxic, n_clean = sum(map(bool, toxic)), len(toxic) - sum(map(bool, toxic))
-        odds = {s: math.log((n + 0.5) / (n_toxic + 1)) - math.log((clean[s] + 0.5) / (n_clean + 1)) for s, n in found.items()}
-        return {s: x for s, x in odds.items() if x >= MIN_LOG_ODDS}
+    def _find_evidence(names: list[str], words: list[np.ndarray], toxic: np.ndarray) -> dict[str, float]:
+        """Log odds of the spellings in toxic documents, one kind of spelling at a time."""
+        texts = [np.unique(text) for text in words]
+        n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
+        evidence = {}
+        names = [name.lower() for name in names]
+        for letters in (0, *_BEGINNINGS):
+            numbers: dict[str, int] = {}
+            of_word = np.full(len(names), -1, dtype=np.int64)
+            for i, name in enumerate(names):
+                if not letters or letters < len(name):
+                    of_word[i] = numbers.setdefault(name[:letters] + "*" if letters else name, len(numbers))
+            counts = np.zeros((2, len(numbers) + 1), dtype=np.int64)
+            for text, label in zip(texts, toxic):
+                counts[int(label), np.unique(of_word[text])] += 1  # words without this kind count in the last place
+            odds = np.log((counts[1] + 0.5) / (n_toxic + 1)) - np.log((counts[0] + 0.5) / (n_clean + 1))
+            strong = (counts[1] >= MIN_TOXIC_DOCUMENTS) & (odds >= MIN_LOG_ODDS)
+            evidence.update({name: float(odds[i]) for name, i in numbers.items() if strong[i]})
+        return evidence
 
     def level(self, word: str) -> int:
         """How strong a word's best evidence is, from 0 for none."""
         return int(np.searchsorted(LEVELS, max((self.evidence.get(s, 0.0) for s in _spellings(word)), default=0.0), side="right"))
 
     def _fit_field(self, levels: list[np.ndarray], toxic: list[int]) -> None:
-        """Maximum likelihood on segments of labelled words, by gradient ascent.
+        """Maximum likelihood on at most ``MAX_SEGMENTS`` segments of labelled words, by gradient ascent.
 
         A word is labelled toxic if it has strong evidence and stands in a toxic document.
         """
         segments, labels = [], []
         for text, label in zip(levels, toxic):
-            for start in range(0, len(text) - SEGMENT_WORDS + 1, SEGMENT_WORDS):
+            for start in range(0, len(text), SEGMENT_WORDS):
                 part = text[start : start + SEGMENT_WORDS]
+                part = np.pad(part, (0, SEGMENT_WORDS - len(part)))  # as if plain words followed
                 if part.any() or start == 0:
                     segments.append(part)
                     labels.append((part >= 3) & bool(label))
         if not segments:
             return
-        x, y = np.array(segments), np.array(labels).astype(int)
+        every = -(-len(segments) // MAX_SEGMENTS)
+        x, y = np.array(segments[::every]), np.array(labels[::every]).astype(int)
         n, size = x.shape
         seen = np.zeros_like(self.emissions)
         np.add.at(seen, (x, y), 1)
         seen_moves = np.zeros((2, 2))
         np.add.at(seen_moves, (y[:, :-1], y[:, 1:]), 1)
         steps = [np.zeros_like(self.emissions), np.zeros((2, 2))]
-        for _ in range(200):
+        for _ in range(100):
             weights, move = np.exp(self.emissions)[x], np.exp(self.moves)
             forward, backward = np.empty((n, size, 2)), np.ones((n, size, 2))
             for t in range(size):
