@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd, optionally followed by a space or T, HH:mm:ss and a fraction of up to 9 digits.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?$"
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-US_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?\z"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+US_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}\z"
 # M/d/yyyy H:mm with unpadded month, day and hour and two-digit minutes.
-UNPADDED_US_TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
+UNPADDED_US_TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}\z"
 
 
 def _col(c) -> Column:

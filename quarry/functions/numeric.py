@@ -23,8 +23,7 @@ def rate_pct(numerator, denominator) -> Column:
     sign = F.when((a < 0) != (b < 0), F.lit(-1)).otherwise(F.lit(1))
     x = F.abs(a) * 20000 + F.abs(b)
     y = F.abs(b) * 2
-    q = ((x - F.pmod(x, y)) / y).cast("long")
-    return F.when(b != 0, sign * q / F.lit(100.0))
+    return F.when(b != 0, sign * F.call_function("div", x, F.when(y != 0, y)) / F.lit(100.0))
 
 
 def safe_ratio(numerator, denominator) -> Column:

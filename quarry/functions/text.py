@@ -33,7 +33,7 @@ def phone_digits(c) -> Column:
 
 def tokenize(c) -> Column:
     """Lower-cased word tokens in text order, repeats kept; the empty array for no tokens."""
-    return F.regexp_extract_all(F.lower(_col(c)), F.lit(WORD_TOKEN_PATTERN), 0)
+    return F.transform(F.regexp_extract_all(_col(c), F.lit(WORD_TOKEN_PATTERN), 0), F.lower)
 
 
 def normalize_text(c) -> Column:

@@ -237,7 +237,10 @@ class FactTable:
 
     Each merge writes a complete new version folder and then a small commit record, so
     readers always see a finished version while a merge runs. The record names the last
-    batch applied, which makes replaying a batch a no-op.
+    batch applied, the version before it, and the rows merged since. More rows of that batch,
+    as when a day lands in several files, are merged together with its earlier rows into the
+    version before, so a split batch gives the same fact as a whole one. Rows seen before
+    change nothing, and batches older than the last one are closed.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: MergeSpec):
@@ -264,31 +267,47 @@ class FactTable:
 
     def read(self) -> DataFrame | None:
         last = self.last_commit()
-        if last is None:
-            return None
-        if last.get("schema"):
+        return self._open(last) if last is not None else None
+
+    def _open(self, version: dict) -> DataFrame:
+        if version.get("schema"):
             # The commit records the schema, so opening a version reads no file footers.
-            return self.spark.read.schema(StructType.fromJson(json.loads(last["schema"]))).parquet(last["path"])
-        return self.spark.read.parquet(last["path"])
+            return self.spark.read.schema(StructType.fromJson(json.loads(version["schema"]))).parquet(version["path"])
+        return self.spark.read.parquet(version["path"])
+
+    def _is_new(self, rows: DataFrame, merged: DataFrame) -> bool:
+        """Whether any row was not merged before."""
+        if set(rows.columns) != set(merged.columns):
+            return True
+        return not rows.select(*merged.columns).subtract(merged).isEmpty()
 
     def merge(self, batches: DataFrame, columns: list[str] | None = None, schema_follows_source: bool = False) -> dict:
         """Merge the batches not yet applied; returns the commit record now current."""
-        last = self.last_commit()
+        last = base = self.last_commit()
         if last is not None and last.get("last_batch") is not None:
-            batches = batches.filter(F.col(self.spec.batch) > F.lit(_from_text(last["last_batch"])))
+            day, latest = F.col(self.spec.batch), F.lit(_from_text(last["last_batch"]))
+            again = batches.filter(day == latest)
+            merged_rows = self.spark.read.parquet(last["rows"]) if last.get("rows") else None
+            if merged_rows is not None and not again.isEmpty() and self._is_new(again, merged_rows):
+                base = last["base"]
+                batches = merged_rows.unionByName(batches.filter(day >= latest), allowMissingColumns=True)
+            else:
+                batches = batches.filter(day > latest)
         pending = [r[0] for r in batches.select(self.spec.batch).distinct().collect()]
         if not pending:
             return last
-        target = self.read() if last is not None else None
+        target = self._open(base) if base is not None else None
         if target is not None and schema_follows_source:
             source_cols = columns or [c for c in batches.columns if c not in (self.spec.batch,)]
             target = sync_columns(target, batches.select(*source_cols).schema)
-        known_max = _from_ts_text(last["max_ts"]) if last is not None and "max_ts" in last else _UNKNOWN
+        known_max = _from_ts_text(base["max_ts"]) if base is not None and "max_ts" in base else _UNKNOWN
         merged = merge_batches(self.spark, target, batches, self.spec, columns, pending, known_max)
         version = (last["version"] + 1) if last else 1
         # A fresh folder per attempt: a write that died half-way leaves an uncommitted
         # folder that no reader sees, and the retry does not collide with it.
         path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        rows_path = f"{path}-rows"
+        batches.write.parquet(rows_path)
         # The new version's maximum time is observed while it is written, so the next
         # merge knows its cutoff without scanning the fact again.
         stats = Observation(f"fact_stats_{uuid.uuid4().hex[:8]}")
@@ -300,6 +319,8 @@ class FactTable:
             "last_batch": _to_text(max(pending)),
             "max_ts": max_ts.isoformat() if max_ts is not None else None,
             "schema": merged.schema.json(),
+            "rows": rows_path,
+            "base": {k: base.get(k) for k in ("version", "path", "max_ts", "schema")} if base is not None else None,
         }
         self._write_text(f"{self._log_dir}/{version:08d}.json", json.dumps(record))
         return record

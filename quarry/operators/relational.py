@@ -111,7 +111,7 @@ def cascade_delete(
     for table, fk, pk in children:
         keys = level_gone.select(F.col(pk).alias(fk)).distinct()
         dead = table.join(keys, fk, "left_semi")
-        alive = table.join(keys, fk, "left_anti").unionByName(table.filter(F.col(fk).isNull()))
+        alive = table.join(keys, fk, "left_anti")
         deleted.append(dead)
         remaining.append(alive)
         level_gone = dead

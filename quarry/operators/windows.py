@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
+from quarry.session import scratch_path
+
+
 def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -40,7 +43,8 @@ def keep_best_per_key(df: DataFrame, keys: str | Sequence[str], order: Sequence[
     share of rows is reduced map-side instead of being sorted in one task.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    sort_parts = [F.col(c) if asc else _descending(df, c) for c, asc in order]
+    # in descending order a missing value comes last, as a struct would put it first
+    sort_parts = [part for c, asc in order for part in ([F.col(c)] if asc else [F.col(c).isNull(), _descending(df, c)])]
     cols = [c for c in df.columns if c not in keys]
     best = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*sort_parts)).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.`{c}`").alias(c) for c in cols])
@@ -94,7 +98,8 @@ def assign_surrogate_keys(
     rows and sorted within each; a row's number is its position inside its partition plus
     the row counts of the partitions before it. The partition count grows with the data, so
     no task sorts more than one range, and only one count per partition reaches the driver.
-    The numbering is deterministic, so a recomputed partition gets the same numbers.
+    Spark samples the limits of the ranges anew on each run, so the placed rows are written
+    to the scratch folder once, and both counts and numbers come from that copy.
     ``defaults`` fills missing or NULL columns, as column defaults do on insert.
     """
     for name, value in (defaults or {}).items():
@@ -106,6 +111,9 @@ def assign_surrogate_keys(
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
     # The id is the partition index in the upper bits and the row's position below them.
     tagged = tagged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    path = scratch_path(df.sparkSession, "surrogate_keys")
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.parquet(path)
     counts = sorted((r["_pid"], r["n"]) for r in tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, run = [], start
     for pid, n in counts:

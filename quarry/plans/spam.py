@@ -150,7 +150,7 @@ def sample_terms_job(spark: SparkSession, data_dir: str, n: int = 10, seed: int
 
 # ---------------------------------------------------------------- DuckDB statements of the results, for tests
 
-_TOKENS_SQL = r"SELECT message_id, label, regexp_extract_all(lower(text), '[\p{L}\p{N}_]+') AS tokens FROM sms_messages"
+_TOKENS_SQL = r"SELECT message_id, label, list_transform(regexp_extract_all(text, '[\p{L}\p{N}_]+'), lambda t: lower(t)) AS tokens FROM sms_messages"
 _SPLIT_SQL = f"""
 SELECT *, CASE WHEN ('0x' || substr(md5('1:' || message_id), 1, 8))::BIGINT % 100 < 20 THEN 'test' ELSE 'train' END AS side
 FROM ({_TOKENS_SQL})

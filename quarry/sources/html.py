@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import share_package
+
 _TABLE = r"(?is)<table\b[^>]*>(.*?)</table>"
 _ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
 _CELL = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
@@ -102,6 +104,7 @@ def extract_nested_tables(pages: DataFrame, id_col: str, html_col: str, index: i
                         out.append((pid, i, i in header_rows, cells))
             yield pd.DataFrame(out, columns=[id_col, "row_number", "is_header", "cells"])
 
+    share_package(pages.sparkSession)
     id_type = pages.schema[id_col].dataType.simpleString()
     return pages.select(id_col, html_col).mapInPandas(parse, f"{id_col} {id_type}, row_number int, is_header boolean, cells array<string>")
 
