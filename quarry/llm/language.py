@@ -46,7 +46,7 @@ def _grams(word: str) -> list[str]:
 
 
 class LanguageModel:
-    """Letter n-gram scores per language; ``scores(word)`` has a log-likelihood for each language."""
+    """Letter n-gram scores per language; ``scores(words)`` has a log-likelihood for each language."""
 
     def __init__(self, texts: list[str | None], languages: list[str]):
         self.languages = sorted(set(languages))
@@ -63,19 +63,23 @@ class LanguageModel:
                     if gram not in counts:
                         counts[gram] = np.zeros(len(words), dtype=np.float32)
                     counts[gram][i] += n
-        total = np.sum(list(counts.values()), axis=0) if counts else np.ones(len(words))
-        self.unseen = -np.log(total + len(counts) + 1)
-        self.grams = {g: (np.log(n + 0.5) + self.unseen).astype(np.float32) for g, n in counts.items() if n.sum() > 2}
-        self.unseen = self.unseen + np.log(0.5)
+        table = np.array([*counts.values()], dtype=float).reshape(-1, len(words))
+        unseen = -np.log(table.sum(axis=0) + len(counts) + 1)
+        often = table.sum(axis=1) > 2
+        self.grams = {gram: i for i, gram in enumerate(g for g, kept in zip(counts, often) if kept)}
+        # the last row is for all grams that are not listed
+        self.table = np.vstack((np.log(table[often] + 0.5) + unseen, np.log(0.5) + unseen)).astype(np.float32)
         # a script is open to the languages that use it in more than a stray word
         self.scripts = {s: np.where(n >= 0.001 * n.sum(), 0.0, OUTSIDE_SCRIPT) for s, n in scripts.items()}
 
-    def scores(self, word: str) -> np.ndarray:
-        found = [self.grams.get(g) for g in _grams(word)]
-        known = [g for g in found if g is not None]
-        total = np.sum(known, axis=0) if known else np.zeros(len(self.languages))
-        total = total + (len(found) - len(known)) * self.unseen
-        return (total - total.max()) / 2 + self.scripts.get(script(word[0]), 0.0)
+    def scores(self, words: list[str]) -> np.ndarray:
+        """A row per word with its score in each language."""
+        grams = [_grams(word) for word in words]
+        sizes = np.array([len(g) for g in grams], dtype=np.int64)
+        rows = np.array([self.grams.get(g, -1) for row in grams for g in row], dtype=np.int64)
+        sums = np.add.reduceat(self.table[rows], np.cumsum(sizes) - sizes, axis=0)
+        open_to = {letter: self.scripts.get(script(letter), np.zeros(len(self.languages))) for letter in {w[0] for w in words}}
+        return (sums - sums.max(axis=1, keepdims=True)) / 2 + np.array([open_to[w[0]] for w in words])
 
 
 class WordRows(dict):
@@ -115,14 +119,16 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         n = len(model.languages)
         moves = np.full((n, n), -SWITCH_PENALTY)
         np.fill_diagonal(moves, 0.0)
-        known = WordRows(model.scores)
+        known, scores = WordRows(lambda word: word), np.zeros((0, n))
         for whole in batches:
             for batch in text_slices(whole):
                 words = [_WORD.findall((text or "").lower()) if n else [] for text in batch.column("text").to_pylist()]
                 lengths = np.array([len(w) for w in words], dtype=np.int64)
                 flat = [w for row in words for w in row]
                 at = np.fromiter(map(known.__getitem__, flat), dtype=np.int64, count=len(flat))
-                states = viterbi(np.array(known.rows)[at] if len(at) else np.zeros((0, n)), lengths, moves, np.zeros(n))
+                if len(known) > len(scores):
+                    scores = np.vstack((scores, model.scores(known.rows[len(scores) :])))
+                states = viterbi(scores[at], lengths, moves, np.zeros(n))
                 letters = np.fromiter(map(len, flat), dtype=np.int64, count=len(flat))
                 rows = np.repeat(np.arange(len(words)), lengths)
                 votes = np.bincount(rows * n + states, weights=letters, minlength=len(words) * n).reshape(len(words), n) if n else np.zeros((len(words), 1))
@@ -140,7 +146,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     ["doc_id", "lang_pred", "score", "spans"],
                 )
                 if len(known) > MAX_CACHED_WORDS:
-                    known = WordRows(model.scores)
+                    known, scores = WordRows(lambda word: word), np.zeros((0, n))
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return rows.mapInArrow(label, "doc_id long, lang_pred string, score double, spans array<struct<lang: string, first_word: int, n_words: int>>")

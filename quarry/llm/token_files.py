@@ -67,14 +67,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents of ``write_token_files``: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids``.
 
-    Only the small ``n_tokens`` column is read to place the files; there is one row per file.
+    Only the small ``n_tokens`` column is read to place the files; the table of their totals has one row per file.
     """
     rows = spark.read.orc(path).withColumn("file", F.col("_metadata.file_name"))
     part = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
     before = Window.orderBy("part", "file").rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy("file").agg(F.sum("n_tokens").alias("total")).withColumn("part", part)
     starts = totals.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("file_start"))
-    return rows.join(starts, "file").select("doc_id", (F.col("file_start") + F.col("start_in_file")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(starts), "file").select("doc_id", (F.col("file_start") + F.col("start_in_file")).alias("start"), "n_tokens", "ids")
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
