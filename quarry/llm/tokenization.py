@@ -15,7 +15,7 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_CACHED_PIECES = 1_000_000
+MAX_CACHED_PIECES = 700_000
 PIECES_PER_TEXT = 50
 _BREAK = "<|endoftext|>"
 _NO_SPACE = "\x01"
@@ -46,6 +46,10 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.break_id = self.tokenizer.token_to_id(_BREAK)
         self.words_only = words_only
+        # in a byte-level vocabulary, Ġ stands for the blank in front of a word
+        self.opens_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        if not words_only:
+            self.opens_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -61,32 +65,35 @@ class TextEncoder:
         return (_NO_SPACE + text).replace("\n", " \n " + _NO_SPACE).split(" ") if text else []
 
     def _learn(self, pieces: list[str]) -> None:
+        # A call for each piece would cost most of the time. Many go together: a blank in front keeps
+        # a piece apart from the one before it, and a special token does where there is none.
         if self.words_only:
-            texts = pieces
+            texts = [_BREAK + p for p in pieces]
         else:
-            texts = [p[1:] if p[:1] == _NO_SPACE else p if p == "\n" else " " + p for p in pieces]
-        # a special token between two pieces keeps them apart, and costs less than a call for each
-        joined = [_BREAK.join(texts[i : i + PIECES_PER_TEXT]) + _BREAK for i in range(0, len(texts), PIECES_PER_TEXT)]
+            texts = [_BREAK + p[1:] if p[:1] == _NO_SPACE else _BREAK + p if p == "\n" else " " + p for p in pieces]
+        joined = ["".join(texts[i : i + PIECES_PER_TEXT]) for i in range(0, len(texts), PIECES_PER_TEXT)]
         for encoding in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
             ids = np.array(encoding.ids, dtype=np.uint32)
             breaks = ids == self.break_id
+            kept = np.cumsum(~breaks) - ~breaks
+            starts = kept[breaks | self.opens_word[ids]]
             before = len(self.ids)
             self.ids.frombytes(ids[~breaks].tobytes())
-            self.ends.frombytes((before + np.flatnonzero(breaks) - np.arange(int(breaks.sum()))).tobytes())
+            self.ends.frombytes((before + np.append(starts[1:], len(ids) - int(breaks.sum()))).tobytes())
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by ``end_id``, and how many ids each text has."""
         if len(self.known) > MAX_CACHED_PIECES:
             self._forget()
-        pieces, counts, whole = [], [], {}
+        numbers, whole = [], {}
         for i, text in enumerate(texts):
             found = self._pieces(text or "")
             if found is None:
                 whole[i] = self.tokenizer.encode(text, add_special_tokens=False).ids
                 found = []
-            pieces += found
-            counts.append(len(found))
-        at = np.fromiter(map(self.known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
+            numbers.append(np.fromiter(map(self.known.__getitem__, found), dtype=np.int64, count=len(found)))
+        counts = [len(n) for n in numbers]
+        at = np.concatenate([*numbers, np.zeros(0, dtype=np.int64)])
         self._learn(self.known.new)
         self.known.new.clear()
         ends = np.array(self.ends, dtype=np.int64)
