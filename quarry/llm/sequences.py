@@ -47,7 +47,7 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray, initial:
 
 def marginals(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray, initial: np.ndarray) -> np.ndarray:
     """The probability of each state at every position (forward-backward, scaled per step)."""
-    weights = np.exp(scores - scores.max(axis=1, keepdims=True)) if len(scores) else scores
+    weights = np.exp(scores - scores.max(axis=1, keepdims=True))
     move, start = np.exp(moves), np.exp(initial)
     forward = np.empty_like(weights)
     backward = np.ones_like(weights)
@@ -59,5 +59,6 @@ def marginals(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray, initia
         nxt = steps[t + 1]
         now = (weights[nxt] * backward[nxt]) @ move.T
         backward[nxt - 1] = now / now.sum(axis=1, keepdims=True)
-    both = forward * backward
-    return both / both.sum(axis=1, keepdims=True) if len(both) else both
+    forward *= backward
+    forward /= forward.sum(axis=1, keepdims=True)
+    return forward

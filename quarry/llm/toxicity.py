@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.language import MAX_CACHED_WORDS, WordRows, held_out
+from quarry.llm.language import held_out
 from quarry.llm.sequences import marginals
 from quarry.llm.words import text_slices
 from quarry.session import share_package
@@ -28,6 +28,7 @@ MIN_LOG_ODDS = 1.5
 LEVELS = np.array([MIN_LOG_ODDS, 3.0, 4.0, 5.0, 6.0])
 SEGMENT_WORDS = 50
 MAX_SEGMENTS = 8000
+MAX_CACHED_WORDS = 250_000
 _BEGINNINGS = range(3, 9)
 _WORD = re.compile(r"\w+")
 
@@ -38,6 +39,18 @@ def _spellings(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in _BEGINNINGS if n < len(word))]
 
 
+class _Levels(dict):
+    """The level of every word asked for so far."""
+
+    def __init__(self, model: ToxicityModel):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, word: str) -> int:
+        self[word] = level = self.model.level(word)
+        return level
+
+
 class ToxicityModel:
     """Evidence per spelling, the field's weights, and the weights of the document score."""
 
@@ -162,21 +175,21 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: bool = Fals
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        known = WordRows(model.level)
+        known = _Levels(model)
         for whole in batches:
             for batch in text_slices(whole):
                 texts = batch.column("text").to_pylist()
-                words = [_WORD.findall(text or "") for text in texts]
-                lengths = np.array([len(w) for w in words], dtype=np.int64)
-                at = np.fromiter((known[w] for row in words for w in row), dtype=np.int64, count=int(lengths.sum()))
-                toxic = model.word_probabilities(np.array(known.rows, dtype=np.int64)[at], lengths)
+                # one text at a time, so that the words of only one are held
+                levels = [np.fromiter(map(known.__getitem__, _WORD.findall(text or "")), dtype=np.int8) for text in texts]
+                lengths = np.array([len(x) for x in levels], dtype=np.int64)
+                toxic = model.word_probabilities(np.concatenate(levels), lengths)
                 scores = 1 / (1 + np.exp(-model.inputs(toxic, lengths) @ model.weights))
                 ends = np.cumsum(lengths)
                 spans = [_spans(text, toxic[end - n : end]) for text, n, end in zip(texts, lengths, ends)]
                 kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(scores), pa.array(spans, type=kind)], [*kept, "score", "spans"])
                 if len(known) > MAX_CACHED_WORDS:
-                    known = WordRows(model.level)
+                    known = _Levels(model)
 
     schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in kept)
     return rows.mapInArrow(score, f"{schema}, score double, spans array<struct<start: int, end: int>>")
