@@ -44,10 +44,6 @@ def _grouped(df: DataFrame, by) -> tuple[DataFrame, list[str], list[str]]:
     return df.withColumn("_all", F.lit(0)), ["_all"], ["_all"]
 
 
-# Groups up to this many values are answered from their counted values in one buffer.
-SMALL_GROUP = 2_000_000
-
-
 def exact_quantiles(values: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], accuracy: int | None = None) -> DataFrame:
     """Exact interpolated quantiles (position ``p * (n - 1)``) per group with bounded memory.
 
@@ -62,10 +58,6 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], value: str, probs: Seq
     sizes = counted.groupBy(*by).agg(F.sum("_w").alias("_n"))
     if accuracy is None:
         largest = sizes.agg(F.max("_n")).first()[0] or 0
-        if largest <= SMALL_GROUP:
-            # Every group is small: its counted values fit one aggregation buffer.
-            exact = counted.groupBy(*by).agg(F.percentile(F.col("_v"), [float(p) for p in probs], F.col("_w")).alias("_qs"))
-            return exact.select(*by, F.posexplode("_qs").alias("_q", "quantile"))
         accuracy = int(min(10_000_000, max(10_000, largest // 100_000)))
     delta = 2.0 / accuracy
     edges = []

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from quarry.session import list_dir, path_exists
+from quarry.session import list_dir, path_exists, scratch_path
 
 # Rows whose key changes its time across versions are simulated on the driver up to this many.
 MAX_DRIFTING_ROWS = 200_000
@@ -368,16 +368,14 @@ def _from_text(s: str):
         return s
 
 
-def merge_with_schema_changes(spark: SparkSession, epochs: list[DataFrame], spec: MergeSpec) -> DataFrame:
-    """Merge consecutive runs of batches whose columns differ from run to run.
+def merge_with_schema_changes(spark: SparkSession, epochs: list[DataFrame], spec: MergeSpec, root: str | None = None) -> DataFrame:
+    """Merge consecutive runs of batches whose columns differ from run to run into a stored fact.
 
-    Before each run is merged, the stored fact is projected onto that run's columns
-    (``sync_columns``): new columns appear as NULL in stored rows, dropped ones go.
+    Before each run is merged, the stored fact takes that run's columns (``sync_columns``):
+    new columns appear as NULL in stored rows, dropped ones go. The fact lies in ``root``, by
+    default a new folder.
     """
-    target = None
+    store = FactTable(spark, root or scratch_path(spark, "synced_fact"), spec)
     for batches in epochs:
-        columns = [c for c in batches.columns if c not in (spec.batch, spec.order)]
-        if target is not None:
-            target = sync_columns(target, batches.select(*columns).schema)
-        target = merge_batches(spark, target, batches, spec, columns)
-    return target
+        store.merge(batches, [c for c in batches.columns if c not in (spec.batch, spec.order)], schema_follows_source=True)
+    return store.read()

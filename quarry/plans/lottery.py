@@ -1,8 +1,8 @@
 """Back-testing lottery tickets against a draw history (six numbers from 49).
 
 Tickets and draws are tables with a ``numbers`` column holding a sorted, distinct array.
-Tickets are first counted per distinct number set, so the comparison with the draw
-history runs once per distinct set instead of once per ticket.
+Tickets and draws meet through the combinations of numbers that they contain, never pair by
+pair, so both may be large.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from quarry.operators.relational import match_sets
 
 POOL = 49
 PICKS = 6
-# Largest draw history compared as an in-memory array on each executor.
-MAX_DRAW_SETS = 100_000
 
 
 def expected_share(k: int, pool: int = POOL, picks: int = PICKS) -> float:
@@ -28,23 +26,28 @@ def jackpot_odds(pool: int = POOL, picks: int = PICKS) -> int:
     return comb(pool, picks)
 
 
+def _combinations(sets: DataFrame, count: str) -> DataFrame:
+    """How many of the sets contain each combination of numbers, the empty one included."""
+    distinct = sets.where("numbers is not null").groupBy("numbers").agg(F.count(F.lit(1)).alias(count))
+    every = F.expr("transform(sequence(0, shiftleft(1, size(numbers)) - 1), mask -> filter(numbers, (x, i) -> getbit(mask, i) = 1))")
+    return distinct.select(F.explode(every).alias("shared"), count).groupBy("shared").agg(F.sum(count).alias(count))
+
+
 def match_distribution(tickets: DataFrame, draws: DataFrame, picks: int = PICKS) -> DataFrame:
-    """Per k = 0..picks: ticket-draw pairs with exactly k common numbers, observed and expected shares."""
-    spark = tickets.sparkSession
-    draw_sets = draws.groupBy("numbers").agg(F.count(F.lit(1)).alias("w"))
-    n_sets = draw_sets.count()
-    if n_sets > MAX_DRAW_SETS:
-        raise ValueError(f"draw history of {n_sets} distinct sets exceeds {MAX_DRAW_SETS}")
-    # The history is one array of at most MAX_DRAW_SETS sets, a scalar shared by every ticket set.
-    history = draw_sets.select(F.collect_list(F.struct("numbers", "w"))).scalar()
-    ticket_sets = tickets.groupBy("numbers").agg(F.count(F.lit(1)).alias("t"))
-    per_k = ticket_sets.withColumn("_h", history).select(
-        "t", F.explode(F.transform("_h", lambda d: F.struct(F.size(F.array_intersect("numbers", d["numbers"])).alias("k"), d["w"].alias("w")))).alias("m")
-    ).groupBy(F.col("m.k").alias("k")).agg(F.sum(F.col("t") * F.col("m.w")).alias("pairs"))
-    total_pairs = tickets.select(F.count(F.lit(1))).scalar() * draws.select(F.count(F.lit(1))).scalar()
-    spine = spark.createDataFrame([(k, expected_share(k, POOL, picks)) for k in range(picks + 1)], "k int, expected_share double")
-    out = spine.join(per_k, "k", "left").withColumn("pairs", F.coalesce(F.col("pairs"), F.lit(0)).cast("long"))
-    return out.select("k", "pairs", F.try_divide(F.col("pairs").cast("double"), total_pairs.cast("double")).alias("observed_share"), "expected_share")
+    """Per k = 0..picks: ticket-draw pairs with exactly k common numbers, observed and expected shares.
+
+    A pair with m common numbers shares comb(m, j) combinations of j numbers. The pairs with
+    exactly k follow from the counts of shared combinations by inclusion and exclusion.
+    """
+    shared = _combinations(tickets, "t").join(_combinations(draws, "d"), "shared").select(F.size("shared").alias("j"), (F.col("t") * F.col("d")).alias("n"))
+
+    def exactly(k: int):
+        return sum(F.coalesce(F.sum(F.when(F.col("j") == j, F.col("n"))), F.lit(0)) * ((-1) ** (j - k) * comb(j, k)) for j in range(k, picks + 1))
+
+    rows = [F.struct(F.lit(k).alias("k"), exactly(k).cast("long").alias("pairs"), F.lit(expected_share(k, POOL, picks)).alias("expected_share")) for k in range(picks + 1)]
+    counted = shared.agg(F.array(*rows).alias("rows"), F.sum(F.when(F.col("j") == 0, F.col("n"))).alias("total"))
+    share = F.try_divide(F.col("pairs").cast("double"), F.col("total").cast("double")).alias("observed_share")
+    return counted.select("total", F.inline("rows")).select("k", "pairs", share, "expected_share")
 
 
 def player_odds(tickets: DataFrame, player: str) -> DataFrame:

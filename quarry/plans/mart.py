@@ -568,44 +568,56 @@ def daily_mart_build(spark: SparkSession, data_dir: str, warehouse: str, as_of:
 # ---------------------------------------------------------------- jobs over a data folder
 
 
+def store_model(mart: Mart, name: str) -> DataFrame:
+    """Write one model as a table of its layer's database and return the stored rows."""
+    layer = dict(MODEL_LAYERS)[name]
+    folder = scratch_path(mart.spark, f"mart_{layer}")
+    return materialize(getattr(mart, name)(), name, "table", f"{folder}/{name}", database=f"email_mart_{layer}", database_location=folder)
+
+
 def stage_email_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mart(spark, data_dir).stage_email_events()
+    return store_model(Mart(spark, data_dir), "stage_email_events")
 
 
 def stage_campaigns_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mart(spark, data_dir).stage_campaigns()
+    return store_model(Mart(spark, data_dir), "stage_campaigns")
 
 
 def stage_campaign_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mart(spark, data_dir).stage_campaign_members()
+    return store_model(Mart(spark, data_dir), "stage_campaign_members")
 
 
 def stage_contacts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mart(spark, data_dir).stage_contacts()
+    return store_model(Mart(spark, data_dir), "stage_contacts")
 
 
 def stage_leads_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mart(spark, data_dir).stage_leads()
+    return store_model(Mart(spark, data_dir), "stage_leads")
 
 
 def dim_campaign_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mart(spark, data_dir).dim_campaign()
+    return store_model(Mart(spark, data_dir), "dim_campaign")
 
 
 def dim_person_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mart(spark, data_dir).dim_person()
+    return store_model(Mart(spark, data_dir), "dim_person")
 
 
 def email_events_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mart(spark, data_dir).email_events_merge()
+    """Merge all landing days into a stored event fact and read it back."""
+    mart = Mart(spark, data_dir)
+    fact = FactTable(spark, scratch_path(spark, "email_events_merge"), EVENT_SPEC)
+    fact.merge(event_batches(mart.stage_email_events()), FACT_COLUMNS)
+    stored = fact.read()
+    return mart.email_events_merge() if stored is None else stored
 
 
 def email_events_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mart(spark, data_dir).email_events_daily()
+    return store_model(Mart(spark, data_dir), "email_events_daily")
 
 
 def campaign_membership_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mart(spark, data_dir).campaign_membership_metrics()
+    return store_model(Mart(spark, data_dir), "campaign_membership_metrics")
 
 
 def campaign_id_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,6 @@ def test_plan_has_no_pair_joins_or_python(spark, name):
 def test_merge_plan_prunes_columns_and_shuffles_by_event_id(spark):
     from quarry.plans import mart
 
-    plan = mart.email_events_merge_job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    plan = mart.Mart(spark, data_dir("sf0.001")).email_events_merge()._jdf.queryExecution().executedPlan().toString()
     assert "bounce_reason" not in plan and "url" not in plan
     assert "hashpartitioning(event_id" in plan
