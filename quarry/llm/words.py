@@ -61,15 +61,16 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = MA
         start = end
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts in order, and how many words each text has."""
+def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, the first and the end byte of each word in them, and the words of each text."""
     texts = texts.cast(pa.large_string()).fill_null("")
     texts = pa.concat_arrays([texts])
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     size = int(offsets[-1] - offsets[0])
     if size == 0:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(texts), dtype=np.int64)
+        nothing = np.zeros(0, dtype=np.int64)
+        return np.zeros(0, dtype=np.uint8), nothing, nothing, np.zeros(len(texts), dtype=np.int64)
     raw = np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
     inside = ~_SPACES[raw]
@@ -82,12 +83,17 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     edges = offsets[1:][offsets[1:] > 0] - 1
     last[edges] = inside[edges]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return raw, starts, ends, np.diff(np.searchsorted(starts, offsets))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts in order, and how many words each text has."""
+    raw, starts, ends, counts = word_places(texts)
+    size = len(raw)
     power, inverse = power_tables(size + 1)
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[raw] * power[:size], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-    bounds = np.searchsorted(starts, offsets)
-    return hashes, np.diff(bounds)
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)), counts
 
 
 def shingle_hashes(texts: pa.Array, words_per_shingle: int = 5) -> tuple[np.ndarray, np.ndarray]:

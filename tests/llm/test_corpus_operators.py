@@ -71,6 +71,36 @@ def test_repeated_passages_go_once(spark, documents):
     assert remove_repeated_lines(documents.limit(0)).count() == 0
 
 
+def words_left(texts, n=35):
+    """The words of each text outside all runs of ``n`` words that came before."""
+    seen, left = set(), {}
+    for i, text in texts:
+        words = WORD.findall(text.translate(LOWER))
+        gone = set()
+        for at in range(len(words) - n + 1):
+            run = tuple(words[at : at + n])
+            if run in seen:
+                gone.update(range(at, at + n))
+            seen.add(run)
+        left[i] = [w for at, w in enumerate(words) if at not in gone]
+    return left
+
+
+def test_repeated_passages_match_brute_force(spark):
+    rng = np.random.default_rng(9)
+    pool = [f"p{i}{'.' if i % 9 == 0 else ''}" for i in rng.integers(0, 5000, 600)]  # made-up words, some of which end a sentence
+    texts = []
+    for i in range(80):  # passages cut from the pool at any word, between words of the text's own
+        words = []
+        for part in range(4):
+            at, n = int(rng.integers(0, 540)), int(rng.integers(20, 60))
+            words += [f"own{i}_{part}_{k}" for k in range(rng.integers(0, 9))] + pool[at : at + n]
+        texts.append((i, " ".join(words)))
+    texts.append((80, "over and " * 90))
+    got = remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: WORD.findall(r.text) for r in got} == words_left(texts)
+
+
 def test_token_files_round_trip(spark, documents, tmp_path):
     file = tokenizer_path(None, "byte_bpe_50k.json")
     write_token_files(documents, str(tmp_path / "ids"), file, end_id=2)
