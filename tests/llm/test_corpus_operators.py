@@ -101,6 +101,13 @@ def test_repeated_passages_match_brute_force(spark):
     assert {r.doc_id: WORD.findall(r.text) for r in got} == words_left(texts)
 
 
+def test_passage_of_the_second_copy_goes_too(spark):
+    common, more = (" ".join(f"{c}{i}" for i in range(n)) + ". " for c, n in (("g", 30), ("x", 22)))
+    texts = [(1, common + "one"), (2, common + more + "two"), (3, common + more + "three")]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got == {1: texts[0][1], 2: texts[1][1], 3: "three"}
+
+
 def test_token_files_round_trip(spark, documents, tmp_path):
     file = tokenizer_path(None, "byte_bpe_50k.json")
     write_token_files(documents, str(tmp_path / "ids"), file, end_id=2)
