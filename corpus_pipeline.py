@@ -34,9 +34,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    others = near_duplicate_components(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates.
+
+    Different texts that share an id are documents of their own; of rows with the same id and
+    text one stays. Rows with a null id all stay.
+    """
+    row_key = F.xxhash64("doc_id", "text")
+    known = docs.where("doc_id is not null").withColumn("row_key", row_key)
+    groups = near_duplicate_components(known.select(F.col("row_key").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(known.select("row_key", "doc_id").distinct(), "row_key")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key")
+    chosen = known.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return chosen.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from quarry.llm.fingerprints import compare_with_edits, fingerprint_documents, idf_band
 from quarry.llm.language import identify_languages, train_language_model
 from quarry.llm.line_dedup import remove_repeated_lines
@@ -71,6 +72,13 @@ def test_repeated_passages_go_once(spark, documents):
     assert remove_repeated_lines(documents.limit(0)).count() == 0
 
 
+def test_near_duplicates_that_share_an_id(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    rows = [(1, one), (2, one), (2, two), (3, two), (3, two), (4, "c d e f g h"), (4, "c d e f g h"), (None, one)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, one), (1, one), (2, two), (4, "c d e f g h")]
+
+
 def words_left(texts, n=35):
     """The words of each text outside all runs of ``n`` words that came before."""
     seen, left = set(), {}
