@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import compare_with_sql, data_dir, rows_of
+from table_results import compare_with_sql, data_dir, rows_of
 
 from quarry.plans import mart
 

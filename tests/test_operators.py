@@ -237,7 +237,7 @@ def test_surrogate_keys_fill_defaults(spark):
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_results_do_not_depend_on_shuffle_partitions(spark, partitions):
-    from conftest import data_dir, rows_of
+    from table_results import data_dir, rows_of
 
     from quarry.plans import mart, trading
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from table_results import data_dir
 
 from quarry.__main__ import jobs
 

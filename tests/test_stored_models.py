@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_dir, rows_of
+from table_results import assert_same_rows, data_dir, rows_of
 
 from quarry.plans import mart
 

@@ -8,7 +8,7 @@ import os
 import pyarrow as pa
 import pytest
 import pyarrow.parquet as pq
-from conftest import assert_same_rows, rows_of
+from table_results import assert_same_rows, rows_of
 
 from quarry.operators.incremental import FactTable
 from quarry.plans import mart
