@@ -8,6 +8,7 @@ offending spans and, summed over a text, the document's score.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 
@@ -154,10 +155,21 @@ class ToxicityModel:
 
 
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """Learn from the texts of at most ``sample`` labelled documents, chosen by a hash of their id."""
+    """Learn from the texts of at most ``sample`` labelled documents, chosen by a hash of their id.
+
+    One task reads the sample and trains; only the finished model comes to the driver.
+    """
+    share_package(documents.sparkSession)
     chosen = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").collect()
-    return ToxicityModel([r.text for r in rows], [r.toxic for r in rows])
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = [(row["text"], row["toxic"]) for batch in batches for row in batch.to_pylist()]
+        model = ToxicityModel([text for text, _ in examples], [toxic for _, toxic in examples])
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], type=pa.binary())})
+
+    trained = rows.repartition(1).sortWithinPartitions(F.xxhash64("text"), "text", "toxic").mapInArrow(train, "model binary").first()
+    return pickle.loads(trained.model) if trained else ToxicityModel([], [])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: bool = False) -> DataFrame:
