@@ -1,4 +1,4 @@
-"""Incremental loads with a late-data lookback, schema following, and a versioned fact store.
+"""Incremental loads with a late-data lookback, schema following, and a fact table kept by date.
 
 The merge rule (one row per key; later batches replace earlier rows whole; a batch keeps
 only rows whose time is at or after the target's maximum time minus a lookback; a target
@@ -6,11 +6,10 @@ without any time keeps everything) is applied batch by batch in batch order.
 
 Applying many pending batches one job at a time rewrites the whole fact once per batch.
 ``merge_batches`` instead folds any number of ordered batches in one plan: the only
-sequential quantity is the target's maximum time before each batch, which depends on the
-data through one number per batch. That number is derived on the driver from a per-batch
-summary (one row per batch) plus the few rows whose key changes its time between versions,
-the only rows that can lower the target's maximum. Everything else is one shuffle by key.
-When those rows are too many to summarize, the batches are applied one by one instead.
+sequential quantity is the target's maximum time before each batch. It follows from one
+summary row per batch and from the few keys that change their time between versions after
+one of these was later than everything that is sure to stay. Everything else is one shuffle
+by key.
 """
 
 from __future__ import annotations
@@ -18,20 +17,16 @@ from __future__ import annotations
 import datetime as _dt
 import heapq
 import json
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.window import Window
 
-from quarry.session import list_dir, path_exists, scratch_path
+from quarry.session import list_dir, scratch_path
 
-# Rows whose key changes its time across versions are simulated on the driver up to this many.
-MAX_DRIFTING_ROWS = 200_000
 _NULL_TS = "<null>"
-# Marks a target maximum that has to be computed from the target itself.
-_UNKNOWN = object()
 
 
 @dataclass(frozen=True)
@@ -46,16 +41,26 @@ class MergeSpec:
 
 
 def _max_ignore_none(*values):
-    present = [v for v in values if v is not None]
-    return max(present) if present else None
+    return max((v for v in values if v is not None), default=None)
 
 
-def batch_cutoffs(spark: SparkSession, target: DataFrame | None, batches: DataFrame, spec: MergeSpec):
-    """Per batch, the target's maximum time just before it is merged, or None for "keep all".
+def _sure_to_stay(all_batches, batch_max: dict, any_max: dict, stored_max, stored_any, lookback) -> dict:
+    """Per batch, a time that the target's maximum cannot be below once the batch is merged.
 
-    Returns a list of ``(batch, max_before)`` in batch order, or None when too many rows
-    change their time across versions to summarize on the driver.
+    ``batch_max`` has the latest time among keys that never change theirs, ``any_max`` among all.
     """
+    low, high, out = stored_max, stored_any, {None: stored_max}
+    for batch in all_batches:
+        latest = batch_max.get(batch)
+        if latest is not None and (high is None or latest >= high - lookback):
+            low = _max_ignore_none(low, latest)
+        high = _max_ignore_none(high, any_max.get(batch))
+        out[batch] = low
+    return out
+
+
+def batch_cutoffs(spark: SparkSession, target: DataFrame | None, batches: DataFrame, spec: MergeSpec) -> list[tuple]:
+    """Per batch in order, the target's maximum time just before it is merged, None for "keep all"."""
     k, ts, order, b = spec.key, spec.ts, spec.order, spec.batch
     rows = batches.select(k, ts, order, b).withColumn("_stored", F.lit(False))
     if target is not None:
@@ -63,34 +68,28 @@ def batch_cutoffs(spark: SparkSession, target: DataFrame | None, batches: DataFr
         stored = stored.withColumn(b, F.lit(None).cast(batches.schema[b].dataType)).withColumn("_stored", F.lit(True))
         rows = rows.unionByName(stored)
     ts_text = F.coalesce(F.col(ts).cast("string"), F.lit(_NULL_TS))
-    per_key = rows.groupBy(k).agg(F.count_distinct(ts_text).alias("_versions"))
-    flagged = rows.join(per_key, k, "left").withColumn("_drifts", F.col("_versions") > 1)
-
-    summary = (
-        flagged.groupBy(b, "_stored", "_drifts")
-        .agg(F.max(ts).alias("_max_ts"), F.count(F.lit(1)).alias("_n"))
-        .collect()
-    )
-    n_drifting = sum(r["_n"] for r in summary if r["_drifts"])
-    if n_drifting > MAX_DRIFTING_ROWS:
-        return None
+    per_key = rows.groupBy(k).agg((F.min(ts_text) != F.max(ts_text)).alias("_drifts"))
+    flagged = rows.join(per_key, k)
+    summary = flagged.groupBy(b, "_stored", "_drifts").agg(F.max(ts).alias("_max_ts")).collect()
 
-    nc_max = None
-    batch_max: dict = {}
-    all_batches = set()
+    all_batches = sorted({r[b] for r in summary if not r["_stored"]})
+    batch_max = {r[b]: r["_max_ts"] for r in summary if not r["_stored"] and not r["_drifts"]}
+    any_max: dict = {}
     for r in summary:
-        if r["_stored"]:
-            if not r["_drifts"]:
-                nc_max = _max_ignore_none(nc_max, r["_max_ts"])
-            continue
-        all_batches.add(r[b])
-        if not r["_drifts"]:
-            batch_max[r[b]] = _max_ignore_none(batch_max.get(r[b]), r["_max_ts"])
+        at = None if r["_stored"] else r[b]
+        any_max[at] = _max_ignore_none(any_max.get(at), r["_max_ts"])
+    nc_max = _max_ignore_none(*[r["_max_ts"] for r in summary if r["_stored"] and not r["_drifts"]])
 
     current: dict = {}
     by_batch: dict = {}
-    if n_drifting:
-        for r in flagged.filter("_drifts").select(k, ts, order, b, "_stored").collect():
+    if any(r["_drifts"] for r in summary):
+        # A key can only ever hold the maximum if one of its times is above what is sure to stay.
+        floors = _sure_to_stay(all_batches, batch_max, any_max, nc_max, any_max.get(None), spec.lookback)
+        schema = StructType([StructField("_batch", batches.schema[b].dataType), StructField("_floor", batches.schema[ts].dataType)])
+        drifting = flagged.where("_drifts")
+        above = drifting.join(F.broadcast(spark.createDataFrame(list(floors.items()), schema)), F.col(b).eqNullSafe(F.col("_batch")))
+        above = above.where(F.col("_floor").isNull() | (F.col(ts) > F.col("_floor"))).select(k).distinct()
+        for r in drifting.join(above, k, "left_semi").select(k, ts, order, b, "_stored").collect():
             if r["_stored"]:
                 current[r[k]] = r[ts]
             else:
@@ -99,7 +98,7 @@ def batch_cutoffs(spark: SparkSession, target: DataFrame | None, batches: DataFr
     heap = [(-_micros(v), key, v) for key, v in current.items() if v is not None]
     heapq.heapify(heap)
     out = []
-    for batch in sorted(all_batches):
+    for batch in all_batches:
         while heap and current.get(heap[0][1]) != heap[0][2]:
             heapq.heappop(heap)
         drift_max = heap[0][2] if heap else None
@@ -158,36 +157,13 @@ def upsert(target: DataFrame | None, winners: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(winners, allowMissingColumns=True).select(*winners.columns)
 
 
-def merge_batches(
-    spark: SparkSession,
-    target: DataFrame | None,
-    batches: DataFrame,
-    spec: MergeSpec,
-    columns: list[str] | None = None,
-    batch_ids: list | None = None,
-    target_max=_UNKNOWN,
-) -> DataFrame:
+def merge_batches(spark: SparkSession, target: DataFrame | None, batches: DataFrame, spec: MergeSpec, columns: list[str] | None = None) -> DataFrame:
     """The target after merging every batch of ``batches`` in batch order.
 
     ``batches`` holds staged rows with the batch column; ``columns`` are the fact's columns
-    (default: all but the batch and order columns are kept as they come). When the caller
-    already knows there is a single batch, its cutoff is simply the target's maximum time.
+    (default: all are kept as they come).
     """
-    if batch_ids is not None and len(batch_ids) == 1:
-        if target is None:
-            m = None
-        elif target_max is not None and target_max is not _UNKNOWN:
-            m = target_max
-        elif target_max is None:
-            m = None
-        else:
-            m = target.agg(F.max(spec.ts)).first()[0]
-        cutoffs = [(batch_ids[0], m)]
-    else:
-        cutoffs = batch_cutoffs(spark, target, batches, spec)
-    if cutoffs is None:
-        return _merge_one_by_one(spark, target, batches, spec, columns)
-    kept = _apply_cutoffs(spark, batches, cutoffs, spec)
+    kept = _apply_cutoffs(spark, batches, batch_cutoffs(spark, target, batches, spec), spec)
     if columns is not None:
         # Only the fact's columns travel through the shuffle by key.
         kept = kept.select(*dict.fromkeys([*columns, spec.batch, spec.order]))
@@ -197,22 +173,6 @@ def merge_batches(
     return upsert(target, winners, spec.key)
 
 
-def _merge_one_by_one(spark, target, batches, spec, columns):
-    """Exact batch-at-a-time merge; lineage is cut after each batch with a reliable checkpoint."""
-    ids = [r[0] for r in batches.select(spec.batch).distinct().orderBy(spec.batch).collect()]
-    for bid in ids:
-        one = batches.filter(F.col(spec.batch) == F.lit(bid))
-        m = target.agg(F.max(spec.ts)).first()[0] if target is not None else None
-        kept = _apply_cutoffs(spark, one, [(bid, m)], spec)
-        if columns is not None:
-            kept = kept.select(*dict.fromkeys([*columns, spec.order]))
-        winners = latest_per_key(kept, spec.key, spec.order)
-        if columns is not None:
-            winners = winners.select(*columns)
-        target = upsert(target, winners, spec.key).checkpoint()
-    return target
-
-
 def sync_columns(target: DataFrame, source_schema: StructType) -> DataFrame:
     """Project a stored table onto a new source schema.
 
@@ -232,150 +192,158 @@ def sync_columns(target: DataFrame, source_schema: StructType) -> DataFrame:
     return target.select(*exprs)
 
 
-class FactTable:
-    """A fact table stored as immutable Parquet versions plus a commit log.
+TOUCHED = "touched_on"
+
+
+def replace_dates(rows: DataFrame, touched: DataFrame, path: str, date: str = "event_date") -> None:
+    """Write the rows of the touched dates in place of what a table has for them; other dates stay.
 
-    Each merge writes a complete new version folder and then a small commit record, so
-    readers always see a finished version while a merge runs. The record names the last
-    batch applied, the version before it, and the rows merged since. More rows of that batch,
-    as when a day lands in several files, are merged together with its earlier rows into the
-    version before, so a split batch gives the same fact as a whole one. Rows seen before
-    change nothing, and batches older than the last one are closed.
+    ``touched`` has one row per date with the batch that touched it last. It is written beside the
+    date's rows, so a date that has lost all its rows is replaced too.
     """
+    marked = rows.withColumn(TOUCHED, F.lit(None).cast(touched.schema[TOUCHED].dataType)).unionByName(touched, allowMissingColumns=True)
+    # few files for a date, and several only where it is large
+    marked.hint("rebalance", F.col(date)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date).parquet(path)
 
-    def __init__(self, spark: SparkSession, root: str, spec: MergeSpec):
-        self.spark = spark
+
+class DatedFact:
+    """A fact table as ordinary Parquet files, in one folder per date of the event time.
+
+    A merge rewrites only the dates whose rows it changes. Beside them, ``loads`` has a row for
+    each batch with the fact's latest time before it, written before the batch itself. Further
+    files of a batch, and repeats after a failure, are therefore judged by the same cutoff, and a
+    file that comes after those of later days is merged like any other. A row never gives way to
+    one that was loaded earlier, so repeated batches change nothing. One merge runs at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, spec: MergeSpec, date: str = "event_date"):
+        self.spark, self.spec, self.date = spark, spec, date
         self.root = root.rstrip("/")
-        self.spec = spec
-
-    @property
-    def _log_dir(self) -> str:
-        return f"{self.root}/_log"
-
-    def commits(self) -> list[dict]:
-        out = []
-        for name in list_dir(self.spark, self._log_dir):
-            if name.endswith(".json"):
-                out.append(json.loads(self._read_text(f"{self._log_dir}/{name}")))
-        return sorted(out, key=lambda c: c["version"])
-
-    def last_commit(self) -> dict | None:
-        names = [n for n in list_dir(self.spark, self._log_dir) if n.endswith(".json")]
-        if not names:
+        self.path = f"{self.root}/rows"
+
+    def loads(self) -> DataFrame | None:
+        """One row per merged batch: ``batch``, ``max_before``, the fact's ``columns`` and the load's number."""
+        path = f"{self.root}/loads"
+        return self.spark.read.parquet(path) if list_dir(self.spark, path) else None
+
+    def _columns(self) -> StructType | None:
+        """The fact's columns as the last load left them, or None before the first one."""
+        loads = self.loads()
+        if loads is None or not list_dir(self.spark, self.path):
             return None
-        return json.loads(self._read_text(f"{self._log_dir}/{max(names)}"))
+        return StructType.fromJson(json.loads(loads.orderBy(F.desc("number")).first()["columns"]))
+
+    def files(self, columns: StructType | None = None) -> DataFrame:
+        """Everything in the table's files: rows with their date, and a row with ``touched_on`` for each date.
+
+        That row names the last batch that inserted, changed or removed a row of the date.
+        """
+        columns = columns or self._columns()
+        mark = StructField(TOUCHED, self.loads().schema["batch"].dataType)
+        return self.spark.read.schema(StructType([*columns.fields, mark, StructField(self.date, DateType())])).parquet(self.path)
 
     def read(self) -> DataFrame | None:
-        last = self.last_commit()
-        return self._open(last) if last is not None else None
-
-    def _open(self, version: dict) -> DataFrame:
-        if version.get("schema"):
-            # The commit records the schema, so opening a version reads no file footers.
-            return self.spark.read.schema(StructType.fromJson(json.loads(version["schema"]))).parquet(version["path"])
-        return self.spark.read.parquet(version["path"])
-
-    def _is_new(self, rows: DataFrame, merged: DataFrame) -> bool:
-        """Whether any row was not merged before."""
-        if set(rows.columns) != set(merged.columns):
-            return True
-        return not rows.select(*merged.columns).subtract(merged).isEmpty()
-
-    def merge(self, batches: DataFrame, columns: list[str] | None = None, schema_follows_source: bool = False) -> dict:
-        """Merge the batches not yet applied; returns the commit record now current."""
-        last = base = self.last_commit()
-        if last is not None and last.get("last_batch") is not None:
-            day, latest = F.col(self.spec.batch), F.lit(_from_text(last["last_batch"]))
-            again = batches.filter(day == latest)
-            merged_rows = self.spark.read.parquet(last["rows"]) if last.get("rows") else None
-            if merged_rows is not None and not again.isEmpty() and self._is_new(again, merged_rows):
-                base = last["base"]
-                batches = merged_rows.unionByName(batches.filter(day >= latest), allowMissingColumns=True)
-            else:
-                batches = batches.filter(day > latest)
-        pending = [r[0] for r in batches.select(self.spec.batch).distinct().collect()]
-        if not pending:
-            return last
-        target = self._open(base) if base is not None else None
-        if target is not None and schema_follows_source:
-            source_cols = columns or [c for c in batches.columns if c not in (self.spec.batch,)]
-            target = sync_columns(target, batches.select(*source_cols).schema)
-        known_max = _from_ts_text(base["max_ts"]) if base is not None and "max_ts" in base else _UNKNOWN
-        merged = merge_batches(self.spark, target, batches, self.spec, columns, pending, known_max)
-        version = (last["version"] + 1) if last else 1
-        # A fresh folder per attempt: a write that died half-way leaves an uncommitted
-        # folder that no reader sees, and the retry does not collide with it.
-        path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
-        rows_path = f"{path}-rows"
-        batches.write.parquet(rows_path)
-        # The new version's maximum time is observed while it is written, so the next
-        # merge knows its cutoff without scanning the fact again.
-        stats = Observation(f"fact_stats_{uuid.uuid4().hex[:8]}")
-        merged.observe(stats, F.max(self.spec.ts).alias("max_ts")).write.mode("errorifexists").parquet(path)
-        max_ts = stats.get.get("max_ts")
-        record = {
-            "version": version,
-            "path": path,
-            "last_batch": _to_text(max(pending)),
-            "max_ts": max_ts.isoformat() if max_ts is not None else None,
-            "schema": merged.schema.json(),
-            "rows": rows_path,
-            "base": {k: base.get(k) for k in ("version", "path", "max_ts", "schema")} if base is not None else None,
-        }
-        self._write_text(f"{self._log_dir}/{version:08d}.json", json.dumps(record))
-        return record
-
-    def _fs(self, path):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _write_text(self, path: str, text: str) -> None:
-        hpath, fs = self._fs(path)
-        out = fs.create(hpath, False)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-
-    def _read_text(self, path: str) -> str:
-        hpath, fs = self._fs(path)
-        stream = fs.open(hpath)
-        jvm = self.spark.sparkContext._jvm
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return "\n".join(lines)
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, self._log_dir)
-
-
-def _from_ts_text(s: str | None):
-    return _dt.datetime.fromisoformat(s) if s is not None else None
-
-
-def _to_text(v) -> str:
-    return v.isoformat() if hasattr(v, "isoformat") else str(v)
-
-
-def _from_text(s: str):
-    try:
-        return _dt.date.fromisoformat(s)
-    except ValueError:
-        return s
+        """All rows of the fact, or None before the first merge."""
+        columns = self._columns()
+        return None if columns is None else self.files(columns).where(F.col(TOUCHED).isNull()).drop(TOUCHED, self.date, self.spec.order)
+
+    def _latest_time(self, rows: DataFrame):
+        """The latest time in the fact, from the newest folder that has one."""
+        for name in reversed(list_dir(self.spark, self.path)):
+            day = name.partition("=")[2]
+            if day[:1].isdigit():
+                found = rows.where(F.col(self.date) == F.lit(day).cast("date")).agg(F.max(self.spec.ts)).first()[0]
+                if found is not None:
+                    return found
+        return None
+
+    def merge(self, batches: DataFrame, columns: list[str]) -> None:
+        """Merge batches of staged rows in batch order; the fact takes over ``columns``."""
+        spark, spec = self.spark, self.spec
+        key, batch, order = spec.key, spec.batch, spec.order
+        ids = [r[0] for r in batches.select(batch).distinct().collect()]
+        if not ids:
+            return
+        schema = batches.select(*columns, *([] if order in columns else [order])).schema
+        before, loads = self._columns(), self.loads()
+        batch_type = batches.schema[batch].dataType
+        done = {r["batch"]: r["max_before"] for r in loads.groupBy("batch").agg(F.min_by("max_before", "number").alias("max_before")).collect()} if loads is not None else {}
+        stored = None
+        if before is not None:
+            # the listing of all folders is made once; columns that are gone are only read while they are needed
+            types = {f.name: f.dataType for f in before.fields}
+            retyped = any(types.get(f.name, f.dataType) != f.dataType for f in schema.fields)
+            files = self.files(before if retyped else StructType([*schema.fields, *(f for f in before.fields if f.name not in schema.names)]))
+            stored = files.where(F.col(TOUCHED).isNull())
+        fresh = [x for x in ids if x not in done]
+        if len(fresh) == 1:
+            done[fresh[0]] = self._latest_time(stored) if stored is not None else None
+        elif fresh:
+            done |= dict(batch_cutoffs(spark, stored, batches.where(is_one_of(F.col(batch), fresh)), spec))
+        if fresh or before != schema:
+            number = 1 + (loads.agg(F.max("number")).first()[0] if loads is not None else 0)
+            log = StructType([StructField("batch", batch_type), StructField("max_before", batches.schema[spec.ts].dataType), *StructType.fromDDL("columns string, number long").fields])
+            spark.createDataFrame([(x, done[x], schema.json(), number) for x in fresh or ids], log).coalesce(1).write.mode("append").parquet(f"{self.root}/loads")
+
+        kept = _apply_cutoffs(spark, batches, [(x, done[x]) for x in ids], spec)
+        date = F.to_date(spec.ts).alias(self.date)
+        row = F.struct(*schema.fieldNames())
+        versions = kept.groupBy(key, batch).agg(F.max_by(row, order).alias("row")).withColumn("old", F.lit(False))
+        if stored is not None:
+            if retyped:
+                # a column has changed its type: all dates are written anew
+                old = sync_columns(stored.drop(TOUCHED), StructType([*schema.fields, StructField(self.date, DateType())]))
+                old.write.parquet(path := scratch_path(spark, "retyped_fact"))
+                replace_dates(spark.read.parquet(path), files.where(F.col(TOUCHED).isNotNull()).select(self.date, TOUCHED), self.path, self.date)
+                files = self.files(schema)
+            stored = files.where(F.col(TOUCHED).isNull()).select(*schema.names, self.date)
+            known = stored.join(versions.select(key).distinct(), key, "left_semi")
+            versions = versions.unionByName(known.select(key, F.lit(None).cast(batch_type).alias(batch), row.alias("row"), F.lit(True).alias("old")))
+        # each version beside the one that it replaces; those loaded before the stored one are void
+        of_key = Window.partitionBy(key)
+        in_turn = of_key.orderBy(F.col(f"row.{order}"), F.desc("old"))
+        versions = versions.withColumn("from", F.max(F.when(F.col("old"), F.col(f"row.{order}"))).over(of_key))
+        versions = versions.where(F.col("from").isNull() | (F.col(f"row.{order}") >= F.col("from")))
+        versions = versions.withColumn("previous", F.lag("row").over(in_turn))
+
+        def values(name: str):
+            return F.struct(*[F.col(f"{name}.{c}") for c in columns])
+
+        changed = versions.where(~F.col("old") & (F.col("previous").isNull() | ~values("row").eqNullSafe(values("previous"))))
+        path = scratch_path(spark, "merged_versions")
+        changed.select(key, batch, "row", "previous").write.parquet(path)
+        changed = spark.read.parquet(path)
+        dates = F.array(F.to_date(f"row.{spec.ts}"), F.when(F.col("previous").isNotNull(), F.to_date(f"previous.{spec.ts}")).otherwise(F.to_date(f"row.{spec.ts}")))
+        touched = changed.select(F.explode(dates).alias(self.date), batch).groupBy(self.date).agg(F.max(batch).alias(TOUCHED))
+        days = touched.collect()  # one row per date
+        if not days:
+            return
+        # the last change of a key may be followed by repeats of it, so its latest change is taken
+        winners = changed.groupBy(key).agg(F.max_by("row", F.struct(f"row.{order}")).alias("row")).select("row.*").withColumn(self.date, date)
+        touched = spark.createDataFrame(days, touched.schema)
+        if stored is not None:
+            at = is_one_of(F.col(self.date), [r[0] for r in days])
+            staying = stored.where(at).join(winners.select(key), key, "left_anti")
+            winners = staying.unionByName(winners)
+            seen = files.where(at & F.col(TOUCHED).isNotNull()).select(self.date, TOUCHED)
+            touched = touched.unionByName(seen).groupBy(self.date).agg(F.max(TOUCHED).alias(TOUCHED))
+        replace_dates(winners, touched, self.path, self.date)
+
+
+def is_one_of(column, values: list):
+    """Whether a column has one of the values, null included if it is among them."""
+    known = [v for v in values if v is not None]
+    found = F.coalesce(column.isin(known), F.lit(False)) if known else F.lit(False)
+    return found | column.isNull() if None in values else found
 
 
 def merge_with_schema_changes(spark: SparkSession, epochs: list[DataFrame], spec: MergeSpec, root: str | None = None) -> DataFrame:
     """Merge consecutive runs of batches whose columns differ from run to run into a stored fact.
 
-    Before each run is merged, the stored fact takes that run's columns (``sync_columns``):
-    new columns appear as NULL in stored rows, dropped ones go. The fact lies in ``root``, by
-    default a new folder.
+    With each run the fact takes that run's columns: new ones are NULL in stored rows, dropped
+    ones go. The fact lies in ``root``, by default a new folder.
     """
-    store = FactTable(spark, root or scratch_path(spark, "synced_fact"), spec)
+    fact = DatedFact(spark, root or scratch_path(spark, "synced_fact"), spec)
     for batches in epochs:
-        store.merge(batches, [c for c in batches.columns if c not in (spec.batch, spec.order)], schema_follows_source=True)
-    return store.read()
+        fact.merge(batches, [c for c in batches.columns if c not in (spec.batch, spec.order)])
+    return fact.read()

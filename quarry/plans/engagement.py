@@ -74,8 +74,6 @@ def late_event_report(spark: SparkSession, stg_events: DataFrame) -> DataFrame:
     is older than the lookback allows or missing."""
     batches = event_batches(stg_events)
     cutoffs = batch_cutoffs(spark, None, batches, EVENT_SPEC)
-    if cutoffs is None:
-        raise ValueError("too many events change their time to summarize the cutoffs")
     schema = "landing_date date, _max_before timestamp_ntz"
     # One row per landing day.
     cut = spark.createDataFrame(cutoffs, schema)

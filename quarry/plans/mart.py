@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions import lenient_bool, lenient_date, lenient_timestamp, lower_email, phone_digits, rate_pct
 from quarry.functions.text import empty_to_null
-from quarry.operators.incremental import FactTable, MergeSpec, merge_batches
+from quarry.operators.incremental import TOUCHED, DatedFact, MergeSpec, is_one_of, merge_batches, replace_dates
 from quarry.operators.quality import Check, check_accepted_values, check_not_null, check_relationship, check_unique, quality_report
 from quarry.operators.relational import enrich_left, find_orphans
-from quarry.session import scratch_path
+from quarry.session import list_dir, scratch_path
 from quarry.sources.files import materialize
 from quarry.tables import read_table
 
@@ -274,32 +274,49 @@ def email_events_daily(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def changed_event_dates(fact_before: DataFrame | None, staged_batch: DataFrame) -> list:
-    """Event dates whose daily rows a merge of ``staged_batch`` can change.
+def refresh_email_events_daily(fact: DatedFact, dim: DataFrame, path: str) -> DataFrame:
+    """Bring a stored daily table up to date with the event fact, and return it.
 
-    The dates of the batch's rows and of the stored versions of the events the batch
-    carries (a correction can move an event to another day). A superset is safe: a date
-    recomputed without changes gives the same rows. One row per date reaches the driver.
+    Only dates that the fact has changed since their last refresh are computed anew; the files of
+    all others stay as they are. ``refreshed_on`` is the last landing day that touched a date.
     """
-    dates = staged_batch.select(F.to_date("event_ts").alias("d"))
-    if fact_before is not None:
-        keys = staged_batch.select("event_id").distinct()
-        moved = fact_before.join(keys, "event_id", "left_semi").select(F.to_date("event_ts").alias("d"))
-        dates = dates.unionByName(moved)
-    return [r["d"] for r in dates.distinct().collect()]
-
-
-def refresh_email_events_daily(old_daily: DataFrame, fact: DataFrame, dim: DataFrame, dates: list) -> DataFrame:
-    """The daily metrics with only ``dates`` recomputed from the fact; other dates are kept."""
-    days = [d for d in dates if d is not None]
-
-    def touched(c):
-        hit = c.isin(*days) if days else F.lit(False)
-        return F.coalesce(hit, F.lit(False)) | (c.isNull() if None in dates else F.lit(False))
-
-    kept = old_daily.filter(~touched(F.col("event_date")))
-    fresh = email_events_daily(fact.filter(touched(F.to_date("event_ts"))), dim)
-    return kept.unionByName(fresh)
+    spark = dim.sparkSession
+    files = fact.files()
+    touched = files.where(F.col(TOUCHED).isNotNull()).select("event_date", TOUCHED)
+    if list_dir(spark, path):
+        done = spark.read.parquet(path).where(F.col(TOUCHED).isNotNull()).select(F.col("event_date").alias("day"), F.col(TOUCHED).alias("done"))
+        touched = touched.join(done, F.col("event_date").eqNullSafe(F.col("day")) & (F.col(TOUCHED) == F.col("done")), "left_anti")
+    dates = touched.collect()  # one row per date
+    if dates:
+        marks = spark.createDataFrame(dates, touched.schema)
+        day = marks.select(F.col("event_date").alias("day"), F.col(TOUCHED).alias("refreshed_on"))
+        of_dates = files.where(F.col(TOUCHED).isNull() & is_one_of(F.col("event_date"), [r["event_date"] for r in dates]))
+        fresh = email_events_daily(of_dates, dim)
+        fresh = fresh.join(F.broadcast(day), F.col("event_date").eqNullSafe(F.col("day"))).drop("day")
+        replace_dates(fresh, marks, path)
+    return read_email_events_daily(spark, path)
+
+
+def read_email_events_daily(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a stored daily table, with the event date in front."""
+    rows = spark.read.parquet(path).where(F.col(TOUCHED).isNull())
+    return rows.select("event_date", *[c for c in rows.columns if c not in ("event_date", TOUCHED)])
+
+
+def email_events_daily_incremental(spark: SparkSession, stg_events: DataFrame, dim: DataFrame, root: str, single_days: int = 2) -> DataFrame:
+    """Merge all landing days into a stored fact and keep its daily table current on the way.
+
+    History is merged at once and the last ``single_days`` landing days one by one, as a
+    scheduled load would; the result does not depend on how the days are grouped.
+    """
+    batches = event_batches(stg_events)
+    days = sorted(r[0] for r in batches.select("landing_date").distinct().collect())
+    fact = DatedFact(spark, f"{root}/fact", EVENT_SPEC)
+    history = max(len(days) - single_days, 1)
+    for group in [days[:history], *([day] for day in days[history:])]:
+        fact.merge(batches.where(F.col("landing_date").between(group[0], group[-1])), FACT_COLUMNS)
+        daily = refresh_email_events_daily(fact, dim, f"{root}/daily")
+    return daily
 
 
 def campaign_membership_metrics(stg_members: DataFrame) -> DataFrame:
@@ -545,13 +562,12 @@ def daily_mart_build(spark: SparkSession, data_dir: str, warehouse: str, as_of:
     for name in ("dim_campaign", "dim_person"):
         store(name, "marts", getattr(mart, name)())
 
-    fact_store = FactTable(spark, f"{warehouse}/marts/email_events_merge", EVENT_SPEC)
-    fact_store.merge(event_batches(written["stage_email_events"]), FACT_COLUMNS)
-    fact_path = fact_store.last_commit()["path"]
+    fact = DatedFact(spark, f"{warehouse}/marts/email_events_merge", EVENT_SPEC)
+    fact.merge(event_batches(written["stage_email_events"]), FACT_COLUMNS)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database_prefix}marts` LOCATION '{warehouse}/marts'")
-    spark.sql(f"DROP TABLE IF EXISTS `{database_prefix}marts`.`email_events_merge`")
-    written["email_events_merge"] = fact_store.read()
-    spark.catalog.createTable(f"{database_prefix}marts.email_events_merge", path=fact_path, source="parquet", schema=written["email_events_merge"].schema)
+    written["email_events_merge"] = fact.read()
+    columns = ", ".join(FACT_COLUMNS)
+    spark.sql(f"CREATE OR REPLACE VIEW `{database_prefix}marts`.`email_events_merge` AS SELECT {columns} FROM parquet.`{fact.path}` WHERE {TOUCHED} IS NULL")
     mart._cache["email_events_merge"] = written["email_events_merge"]
 
     for name, layer in MODEL_LAYERS:
@@ -606,12 +622,17 @@ def dim_person_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def email_events_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all landing days into a stored event fact and read it back."""
     mart = Mart(spark, data_dir)
-    fact = FactTable(spark, scratch_path(spark, "email_events_merge"), EVENT_SPEC)
+    fact = DatedFact(spark, scratch_path(spark, "email_events_merge"), EVENT_SPEC)
     fact.merge(event_batches(mart.stage_email_events()), FACT_COLUMNS)
     stored = fact.read()
     return mart.email_events_merge() if stored is None else stored
 
 
+def email_events_daily_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    mart = Mart(spark, data_dir)
+    return email_events_daily_incremental(spark, mart.stage_email_events(), mart.dim_campaign(), scratch_path(spark, "daily_incremental"))
+
+
 def email_events_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_model(Mart(spark, data_dir), "email_events_daily")
 

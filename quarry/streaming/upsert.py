@@ -1,64 +1,21 @@
 """The daily email-mart refresh as a restartable Structured Streaming query.
 
 Raw event files arrive in a landing folder, one or more files per landing day. Each
-micro-batch is staged, merged into the versioned event fact (three-day lookback, latest
-load wins, whole-row replacement) and the daily metrics table is rebuilt from the new
-fact version. Progress lives in the stream checkpoint; the fact's own commit log records
-the last landing day applied, so a micro-batch replayed after a failure changes nothing.
+micro-batch is staged and merged into the stored event fact (three-day lookback, latest load
+wins, whole-row replacement), and the daily metrics of the dates that it changed are computed
+anew. Progress lies in the stream checkpoint. A micro-batch that is repeated after a failure
+finds its rows in the fact and changes nothing, and dates whose metrics are still missing are
+caught up.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quarry.operators.incremental import FactTable
-from quarry.plans.mart import (
-    EVENT_SPEC,
-    FACT_COLUMNS,
-    changed_event_dates,
-    email_events_daily,
-    event_batches,
-    refresh_email_events_daily,
-    stage_email_events,
-)
-from quarry.session import list_dir, path_exists
-
-
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest finished version folder (``v<n>`` with a success marker) under ``root``."""
-    done = [n for n in list_dir(spark, root) if n.startswith("v") and path_exists(spark, f"{root}/{n}/_SUCCESS")]
-    return f"{root}/{max(done)}" if done else None
-
-
-def refresh_batch(
-    spark: SparkSession, batch: DataFrame, fact: FactTable, dim_campaign: DataFrame, daily_root: str, daily_refresh: str = "whole"
-) -> dict | None:
-    """Merge one micro-batch of raw events and write the daily metrics for the new fact version.
-
-    ``daily_refresh="whole"`` rebuilds the daily table from the whole fact; ``"changed"``
-    recomputes only the event dates the batch can touch and carries the other dates over
-    from the previous daily version, so the work follows the batch, not the history.
-    """
-    staged = event_batches(stage_email_events(batch))
-    before = fact.last_commit()
-    previous = f"{daily_root}/v{before['version']:08d}" if before is not None else None
-    incremental = daily_refresh == "changed" and previous is not None and path_exists(spark, f"{previous}/_SUCCESS")
-    dates = changed_event_dates(fact.read(), staged) if incremental else None
-    record = fact.merge(staged, FACT_COLUMNS)
-    if record is None:
-        return None
-    target = f"{daily_root}/v{record['version']:08d}"
-    # Also after a replayed batch: a daily table missing for the current fact version (a
-    # failure between the merge and this write) is written now.
-    if not path_exists(spark, f"{target}/_SUCCESS"):
-        if incremental and record != before:
-            daily = refresh_email_events_daily(spark.read.parquet(previous), fact.read(), dim_campaign, dates)
-        else:
-            daily = email_events_daily(fact.read(), dim_campaign)
-        daily.write.mode("overwrite").parquet(target)
-    return record
+from quarry.operators.incremental import DatedFact
+from quarry.plans.mart import EVENT_SPEC, FACT_COLUMNS, event_batches, refresh_email_events_daily, stage_email_events
 
 
 def stream_upsert(
@@ -66,42 +23,29 @@ def stream_upsert(
     source_dir: str,
     source_schema: StructType,
     fact_root: str,
-    daily_root: str,
+    daily_path: str,
     checkpoint_dir: str,
     dim_campaign: DataFrame,
     files_per_trigger: int = 1,
     available_now: bool = True,
-    daily_refresh: str = "whole",
-):
+) -> StreamingQuery:
     """Run the refresh over the landing folder; returns the finished streaming query.
 
     With ``available_now`` the query processes every file present and stops, like a
     scheduled daily job; rerunning it later picks up only files that arrived since.
     """
-    fact = FactTable(spark, fact_root, EVENT_SPEC)
+    fact = DatedFact(spark, fact_root, EVENT_SPEC)
     # The campaign dimension is small and fixed for the run: keep it resident.
     dim = dim_campaign.cache()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(spark, batch, fact, dim, daily_root, daily_refresh)
+        fact.merge(event_batches(stage_email_events(batch)), FACT_COLUMNS)
+        refresh_email_events_daily(fact, dim, daily_path)
 
-    stream = (
-        spark.readStream.schema(source_schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+    stream = spark.readStream.schema(source_schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
-
-
-def read_fact(spark: SparkSession, fact_root: str) -> DataFrame | None:
-    return FactTable(spark, fact_root, EVENT_SPEC).read()
-
-
-def read_daily(spark: SparkSession, daily_root: str) -> DataFrame | None:
-    path = latest_version(spark, daily_root)
-    return spark.read.parquet(path) if path else None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import lenient_date, lenient_timestamp, unpadded_us_timestamp
 from quarry.functions.numeric import rate_pct
 from quarry.functions.text import tokenize
-from quarry.operators.incremental import FactTable
+from quarry.operators.incremental import DatedFact
 from quarry.operators.relational import cascade_delete
 from quarry.operators.windows import assign_surrogate_keys, keep_best_per_key
 from quarry.plans import mart
@@ -66,8 +66,29 @@ def test_a_day_in_two_files_gives_the_same_fact(spark, tmp_path, swap):
 
     for file in (first, *((late, early) if swap else (early, late)), late):
         # a new object each time, as after a restart; the last file comes a second time
-        record = FactTable(spark, str(tmp_path / "fact"), mart.EVENT_SPEC).merge(staged(file), mart.FACT_COLUMNS)
-    assert record["version"] == 3
-    FactTable(spark, str(tmp_path / "whole"), mart.EVENT_SPEC).merge(staged(first + early + late), mart.FACT_COLUMNS)
-    split, whole = (FactTable(spark, str(tmp_path / name), mart.EVENT_SPEC).read() for name in ("fact", "whole"))
+        fact = DatedFact(spark, str(tmp_path / "fact"), mart.EVENT_SPEC)
+        fact.merge(staged(file), mart.FACT_COLUMNS)
+    assert fact.loads().count() == 2
+    DatedFact(spark, str(tmp_path / "whole"), mart.EVENT_SPEC).merge(staged(first + early + late), mart.FACT_COLUMNS)
+    split, whole = (DatedFact(spark, str(tmp_path / name), mart.EVENT_SPEC).read() for name in ("fact", "whole"))
     assert sorted(map(str, split.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_a_batch_rewrites_only_its_dates_and_a_file_of_an_older_day_counts(spark, tmp_path):
+    def staged(*events):  # made-up email events: id, event time, landing day
+        rows = [dict.fromkeys(RAW_EMAIL_EVENTS.fieldNames()) | {"event_id": e, "event_type": "OPEN", "event_ts": ts, "loaded_at": dt.datetime(2024, 5, day, 12)} for e, ts, day in events]
+        return mart.event_batches(mart.stage_email_events(spark.createDataFrame(rows, RAW_EMAIL_EVENTS)))
+
+    def files(date):
+        return {p.name for p in (tmp_path / "rows" / f"event_date={date}").glob("part-*")}
+
+    fact = DatedFact(spark, str(tmp_path), mart.EVENT_SPEC)
+    fact.merge(staged(("a", "2024-04-30 08:00:00", 1), ("b", "2024-05-01 08:00:00", 1)), mart.FACT_COLUMNS)
+    first = files("2024-04-30")
+    fact.merge(staged(("b", "2024-05-02 08:00:00", 3), ("c", "2024-05-03 08:00:00", 3)), mart.FACT_COLUMNS)
+    assert files("2024-04-30") == first
+    # b has left 1 May; a file of 2 May comes late, with an old version of b
+    fact.merge(staged(("d", "2024-05-01 09:00:00", 2), ("b", "2024-05-01 08:30:00", 2)), mart.FACT_COLUMNS)
+    assert files("2024-04-30") == first
+    got = {r.event_id: str(r.event_ts) for r in fact.read().collect()}
+    assert got == {"a": "2024-04-30 08:00:00", "b": "2024-05-02 08:00:00", "c": "2024-05-03 08:00:00", "d": "2024-05-01 09:00:00"}

@@ -10,10 +10,10 @@ import pytest
 import pyarrow.parquet as pq
 from table_results import assert_same_rows, rows_of
 
-from quarry.operators.incremental import FactTable
+from quarry.operators.incremental import DatedFact
 from quarry.plans import mart
 from quarry.sources.schemas import RAW_CAMPAIGNS, RAW_EMAIL_EVENTS
-from quarry.streaming.upsert import read_daily, stream_upsert
+from quarry.streaming.upsert import stream_upsert
 
 FIELDS = RAW_EMAIL_EVENTS.fieldNames()
 
@@ -53,8 +53,7 @@ def _write_day(folder, day, rows, stamp):
     os.utime(path, (stamp, stamp))
 
 
-@pytest.mark.parametrize("daily_refresh", ["whole", "changed"])
-def test_stream_matches_batch_merge_and_resumes(spark, tmp_path, daily_refresh):
+def test_stream_matches_batch_merge_and_resumes(spark, tmp_path):
     feed = tmp_path / "landing"
     feed.mkdir()
     campaigns = spark.createDataFrame(
@@ -67,17 +66,17 @@ def test_stream_matches_batch_merge_and_resumes(spark, tmp_path, daily_refresh):
     days = sorted(DAYS)
     _write_day(str(feed), days[0], DAYS[days[0]], 1_700_000_000)
     _write_day(str(feed), days[1], DAYS[days[1]], 1_700_000_100)
-    stream_upsert(spark, str(feed), *args, files_per_trigger=1, daily_refresh=daily_refresh)
+    stream_upsert(spark, str(feed), *args, files_per_trigger=1)
     _write_day(str(feed), days[2], DAYS[days[2]], 1_700_000_200)
-    stream_upsert(spark, str(feed), *args, files_per_trigger=1, daily_refresh=daily_refresh)
+    stream_upsert(spark, str(feed), *args, files_per_trigger=1)
 
     raw = spark.createDataFrame([r for d in days for r in DAYS[d]], RAW_EMAIL_EVENTS)
     expected = mart.email_events_merge(spark, mart.stage_email_events(raw))
-    fact = FactTable(spark, f"{root}/fact", mart.EVENT_SPEC)
-    assert fact.last_commit()["version"] == 3
+    fact = DatedFact(spark, f"{root}/fact", mart.EVENT_SPEC)
+    assert fact.loads().count() == 3
     got = rows_of(fact.read().select(*mart.FACT_COLUMNS))
     assert_same_rows(got, rows_of(expected))
     ids = {r[0]: r for r in got}
     assert "e5" not in ids and ids["e2"][7] is False and ids["e3"][2] is None
     assert ids["e1"][2] == dt.datetime(2024, 4, 30, 23)
-    assert_same_rows(rows_of(read_daily(spark, f"{root}/daily")), rows_of(mart.email_events_daily(expected, dim)))
+    assert_same_rows(rows_of(mart.read_email_events_daily(spark, f"{root}/daily").drop("refreshed_on")), rows_of(mart.email_events_daily(expected, dim)))
