@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.operators.aggregates import (
     box_stats,
@@ -143,6 +144,48 @@ def load_stock_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(store).select(*PRICE_KEYS, *PRICE_COLUMNS)
 
 
+def hold_until_next(rows: DataFrame, keys: list[str], date: str, last_date) -> DataFrame:
+    """Each row repeated for every calendar day (``day``) until the next row of its keys, or ``last_date``."""
+    order = Window.partitionBy(*keys).orderBy(date)
+    until = F.coalesce(F.date_sub(F.lead(date).over(order), 1), F.lit(last_date))
+    held = rows.withColumn("until", until).where(F.col("until") >= F.col(date))
+    return held.withColumn("day", F.explode(F.sequence(F.col(date), F.col("until"), F.expr("interval 1 day")))).drop("until")
+
+
+def portfolio_daily_value(trades: DataFrame, portfolios: DataFrame, prices: DataFrame) -> DataFrame:
+    """Value of each portfolio at every date with prices, from its first trade on.
+
+    A position is the sum of all shares bought less those sold up to the end of a day, and its
+    price the latest known close. Trades that break a rule of the trading database or name an
+    unknown portfolio don't count. Positions without any price yet are counted, not valued.
+    """
+    first_stored = stored_prices(prices)
+    last_date = first_stored.agg(F.max("date")).first()[0]
+    allowed = F.lit(True)
+    for _, rule in trade_rules():
+        allowed = allowed & F.coalesce(rule, F.lit(True))
+    counted = trades.where(allowed).join(portfolios.select("portfolio_id").distinct(), "portfolio_id", "left_semi")
+    signed = F.when(F.col("transaction_type") == "SELL", -F.col("shares").cast("long")).otherwise(F.col("shares").cast("long"))
+    moved = counted.groupBy("portfolio_id", "stock_symbol", F.to_date("transaction_date").alias("date")).agg(F.sum(signed).alias("moved"))
+    so_far = Window.partitionBy("portfolio_id", "stock_symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    positions = moved.select("portfolio_id", "stock_symbol", "date", F.sum("moved").over(so_far).alias("position"))
+    held = hold_until_next(positions, ["portfolio_id", "stock_symbol"], "date", last_date).drop("date")
+    # dates with prices: one row each
+    held = held.join(first_stored.select(F.col("date").alias("day")).distinct(), "day", "left_semi")
+    closes = first_stored.where("close_price is not null").select("stock_symbol", "date", "close_price")
+    known = hold_until_next(closes, ["stock_symbol"], "date", last_date).drop("date")
+    # joined on symbol and day, so that even a busy symbol is spread over as many keys as there are days
+    valued = held.join(known, ["stock_symbol", "day"], "left")
+    return valued.groupBy("portfolio_id", F.col("day").alias("date")).agg(
+        F.coalesce(F.sum(F.col("position") * F.col("close_price")), F.lit(0.0)).alias("market_value"),
+        F.count_if(F.col("close_price").isNull() & (F.col("position") != 0)).alias("unpriced_symbols"),
+    )
+
+
+def portfolio_daily_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return portfolio_daily_value(*(_t(spark, data_dir, name) for name in ("stock_transactions", "portfolios", "stock_prices")))
+
+
 def top_volume_symbol_prices_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     prices = stored_prices(_t(spark, data_dir, "stock_prices"))
     top = rows_of_top_groups(prices, "stock_symbol", F.sum("volume"), k)
@@ -469,7 +512,26 @@ SYMBOLS_WITH_PRICE_AND_TRADES_SQL = """
 SELECT DISTINCT stock_symbol, stock_symbol IN (SELECT stock_symbol FROM stock_prices) AS has_prices FROM stock_transactions
 """
 
+PORTFOLIO_DAILY_VALUE_SQL = """
+WITH prices AS (SELECT * FROM stock_prices QUALIFY row_number() OVER (PARTITION BY stock_symbol, date ORDER BY fetched_at) = 1),
+counted AS (
+  SELECT t.*, CASE transaction_type WHEN 'SELL' THEN -shares ELSE shares END AS moved FROM stock_transactions t
+  WHERE portfolio_id IN (SELECT portfolio_id FROM portfolios) AND stock_symbol IS NOT NULL AND length(stock_symbol) <= 10
+    AND coalesce(transaction_type IN ('BUY', 'SELL'), true) AND coalesce(shares > 0, true) AND coalesce(price_per_share > 0, true)
+),
+days AS (SELECT DISTINCT date FROM prices),
+positions AS (
+  SELECT portfolio_id, stock_symbol, d.date, sum(moved) AS position
+  FROM counted JOIN days d ON CAST(transaction_date AS DATE) <= d.date GROUP BY ALL
+)
+SELECT portfolio_id, p.date, coalesce(sum(position * close_price), 0) AS market_value,
+  count(*) FILTER (close_price IS NULL AND position <> 0) AS unpriced_symbols
+FROM positions p ASOF LEFT JOIN (SELECT * FROM prices WHERE close_price IS NOT NULL) c ON p.stock_symbol = c.stock_symbol AND p.date >= c.date
+GROUP BY ALL
+"""
+
 TRADING_SQL = {
+    "portfolio_daily_value": PORTFOLIO_DAILY_VALUE_SQL,
     "trim_trade_outliers": TRIM_TRADE_OUTLIERS_SQL,
     "drop_large_trades": DROP_LARGE_TRADES_SQL,
     "impute_close_prices": IMPUTE_CLOSE_PRICES_SQL,
