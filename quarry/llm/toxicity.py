@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import pickle
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ LEVELS = np.array([MIN_LOG_ODDS, 3.0, 4.0, 5.0, 6.0])
 SEGMENT_WORDS = 50
 MAX_SEGMENTS = 8000
 MAX_CACHED_WORDS = 250_000
+MAX_TRAINING_WORDS = 50_000
+TEXTS_PER_STEP = 200
 _BEGINNINGS = range(3, 9)
 _WORD = re.compile(r"\w+")
 
@@ -57,16 +61,20 @@ class ToxicityModel:
 
     def __init__(self, texts: list[str | None], toxic: list[int]):
         labels = np.array(toxic, dtype=float)
-        numbers: dict[str, int] = {}
-        words = [np.fromiter((numbers.setdefault(w, len(numbers)) for w in _WORD.findall(text or "")), dtype=np.int32) for text in texts]
-        self.evidence = self._find_evidence(list(numbers), words, labels > 0)
-        level = np.array([self.level(w) for w in numbers], dtype=np.int64)
-        levels = [level[text] for text in words]
+        self.evidence = self._find_evidence(texts, labels > 0)
+        known = _Levels(self)
+        levels = []
+        for text in texts:
+            levels.append(np.fromiter(map(known.__getitem__, _WORD.findall(text or "")), dtype=np.int8))
+            if len(known) > MAX_TRAINING_WORDS:
+                known.clear()
         self.emissions, self.moves, self.initial = np.zeros((len(LEVELS) + 1, 2)), np.zeros((2, 2)), np.zeros(2)
         self._fit_field(levels, toxic)
-        lengths = np.array([len(x) for x in levels], dtype=np.int64)
-        flat = np.concatenate([*levels, np.zeros(0, dtype=np.int64)])
-        inputs = self.inputs(self.word_probabilities(flat, lengths), lengths)
+        inputs = np.zeros((len(texts), 4))
+        for start in range(0, len(texts), TEXTS_PER_STEP):
+            part = levels[start : start + TEXTS_PER_STEP]
+            lengths = np.array([len(x) for x in part], dtype=np.int64)
+            inputs[start : start + len(part)] = self.inputs(self.word_probabilities(np.concatenate(part), lengths), lengths)
         self.weights = np.zeros(inputs.shape[1])
         for _ in range(25):  # Newton steps of a ridge-penalized logistic regression
             p = 1 / (1 + np.exp(-inputs @ self.weights))
@@ -75,25 +83,26 @@ class ToxicityModel:
             self.weights = self.weights + np.linalg.solve(curve, slope)
 
     @staticmethod
-    def _find_evidence(names: list[str], words: list[np.ndarray], toxic: np.ndarray) -> dict[str, float]:
-        """Log odds of the spellings in toxic documents, one kind of spelling at a time."""
-        texts = [np.unique(text) for text in words]
+    def _find_evidence(texts: list[str | None], toxic: np.ndarray) -> dict[str, float]:
+        """Log odds of the spellings in toxic documents.
+
+        Only a spelling of enough toxic documents can be evidence, so the many words of the clean
+        ones are looked up among these and never held.
+        """
         n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
-        evidence = {}
-        names = [name.lower() for name in names]
-        for letters in (0, *_BEGINNINGS):
-            numbers: dict[str, int] = {}
-            of_word = np.full(len(names), -1, dtype=np.int64)
-            for i, name in enumerate(names):
-                if not letters or letters < len(name):
-                    of_word[i] = numbers.setdefault(name[:letters] + "*" if letters else name, len(numbers))
-            counts = np.zeros((2, len(numbers) + 1), dtype=np.int64)
-            for text, label in zip(texts, toxic):
-                counts[int(label), np.unique(of_word[text])] += 1  # words without this kind count in the last place
-            odds = np.log((counts[1] + 0.5) / (n_toxic + 1)) - np.log((counts[0] + 0.5) / (n_clean + 1))
-            strong = (counts[1] >= MIN_TOXIC_DOCUMENTS) & (odds >= MIN_LOG_ODDS)
-            evidence.update({name: float(odds[i]) for name, i in numbers.items() if strong[i]})
-        return evidence
+        often: dict[str, int] = {}
+        for letters in (0, *_BEGINNINGS):  # one kind of spelling at a time
+            seen: Counter[str] = Counter()
+            for text in (text for text, label in zip(texts, toxic) if label):
+                words = {word.lower() for word in _WORD.findall(text or "")}
+                seen.update({word[:letters] + "*" for word in words if letters < len(word)} if letters else words)
+            often.update((spelling, n) for spelling, n in seen.items() if n >= MIN_TOXIC_DOCUMENTS)
+        listed = lru_cache(MAX_TRAINING_WORDS)(lambda word: [s for s in _spellings(word) if s in often])
+        clean: Counter[str] = Counter()
+        for text in (text for text, label in zip(texts, toxic) if not label):
+            clean.update({s for word in set(_WORD.findall(text or "")) for s in listed(word)})
+        odds = {s: float(np.log((n + 0.5) / (n_toxic + 1)) - np.log((clean[s] + 0.5) / (n_clean + 1))) for s, n in often.items()}
+        return {s: odd for s, odd in odds.items() if odd >= MIN_LOG_ODDS}
 
     def level(self, word: str) -> int:
         """How strong a word's best evidence is, from 0 for none."""
