@@ -21,7 +21,7 @@ _SHINGLE_MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, 8, dtype=np.
 _INVERSE = np.uint64(pow(int(_ODD), -1, 2**64))
 _powers: list[np.ndarray] = []
 
-MAX_BATCH_BYTES = 4 << 20
+MAX_BATCH_BYTES = 1 << 20
 
 
 def mix(h: np.ndarray) -> np.ndarray:
