@@ -542,8 +542,8 @@ def daily_mart_build(spark: SparkSession, data_dir: str, warehouse: str, as_of:
     holding the models as external Parquet tables.
 
     Each model is written once and read back, so downstream models start from stored
-    tables instead of recomputing their inputs. The event fact is merged into a dated
-    fact store: a rerun after a failure applies only the landing days not yet committed.
+    tables instead of recomputing their inputs. The event fact is merged into
+    files by event date: a rerun after a failure changes nothing that is already merged.
     Failing data tests are reported, not raised.
     """
     warehouse = warehouse.rstrip("/")
