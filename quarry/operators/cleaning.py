@@ -229,3 +229,11 @@ def coerce_types(df: DataFrame, types: dict[str, DataType], strict: bool = False
             expr = col.try_cast(t)
         out = out.withColumn(c, expr)
     return out
+
+
+def rejected_values(df: DataFrame, types: dict[str, DataType]) -> DataFrame:
+    """What ``coerce_types`` turns into NULL: ``column_name``, the ``value`` as text and its ``n_rows``."""
+    typed = coerce_types(df.select(*[F.col(c).alias(c) for c in types], F.struct(*types).alias("_given")), types)
+    tried = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("_given")[c].cast("string").alias("value"), F.col(c).isNull().alias("lost")) for c in types])
+    rows = typed.select(F.explode(F.filter(tried, lambda t: t["lost"] & t["value"].isNotNull())).alias("t"))
+    return rows.groupBy("t.column_name", "t.value").agg(F.count(F.lit(1)).alias("n_rows"))
