@@ -16,13 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.llm.sequences import viterbi
 from quarry.llm.words import text_slices
 from quarry.session import share_package
 from quarry.tables import read_table
 
-SAMPLE_DOCUMENTS = 3000
+SAMPLE_PER_LANGUAGE = 500
 SWITCH_PENALTY = 8.0
 MAX_CACHED_WORDS = 500_000
 UNKNOWN = "und"
@@ -40,6 +41,14 @@ def script(letter: str) -> str:
     return "LATIN" if letter < "ɐ" else unicodedata.name(letter, "OTHER").split(" ")[0]
 
 
+def _words(text: str | None) -> list[str]:
+    """The runs of letters of a text in lower case; signs such as ``½`` and ``²`` are no letters."""
+    found = _WORD.findall((text or "").lower())
+    if all(map(str.isalpha, found)):
+        return found
+    return [part for word in found for part in "".join(c if c.isalpha() else " " for c in word).split()]
+
+
 def _grams(word: str) -> list[str]:
     marked = f"<{word}>"
     return [marked] + [marked[i : i + n] for n in (2, 3) for i in range(len(marked) - n + 1)]
@@ -53,7 +62,7 @@ class LanguageModel:
         place = {language: i for i, language in enumerate(self.languages)}
         words = [Counter() for _ in self.languages]
         for text, language in zip(texts, languages):
-            words[place[language]].update(_WORD.findall((text or "").lower()))
+            words[place[language]].update(_words(text))
         counts: dict[str, np.ndarray] = {}
         scripts: dict[str, np.ndarray] = {}
         for i, counter in enumerate(words):
@@ -95,10 +104,18 @@ class WordRows(dict):
         return self[word]
 
 
-def train_language_model(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Learn from at most ``sample`` documents with a language, chosen by a hash of their text."""
-    known = documents.where("lang is not null and text is not null").select("text", "lang")
-    rows = known.orderBy(F.xxhash64("text"), "lang").limit(sample).collect()
+def train_language_model(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
+    """Learn from at most ``per_language`` different texts of each language, chosen by a hash of the text.
+
+    Hashes and ids choose the texts; only the chosen texts are then read and sent to the driver.
+    Rows without an id, a text or a language teach nothing.
+    """
+    known = documents.where("doc_id is not null and lang is not null and text is not null")
+    texts = known.select("doc_id", "lang", F.xxhash64("text").alias("hash")).groupBy("lang", "hash").agg(F.min("doc_id").alias("doc_id"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = texts.withColumn("place", place).where(F.col("place") <= per_language).select("doc_id", "lang", "hash")
+    same = known.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]).where(F.xxhash64("text") == F.col("hash"))
+    rows = same.select("text", "lang").distinct().orderBy("lang", F.xxhash64("text")).collect()
     return LanguageModel([r.text for r in rows], [r.lang for r in rows])
 
 
@@ -122,7 +139,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         known, scores = WordRows(lambda word: word), np.zeros((0, n))
         for whole in batches:
             for batch in text_slices(whole):
-                words = [_WORD.findall((text or "").lower()) if n else [] for text in batch.column("text").to_pylist()]
+                words = [_words(text) if n else [] for text in batch.column("text").to_pylist()]
                 lengths = np.array([len(w) for w in words], dtype=np.int64)
                 flat = [w for row in words for w in row]
                 at = np.fromiter(map(known.__getitem__, flat), dtype=np.int64, count=len(flat))

@@ -75,12 +75,15 @@ class RoleModel:
 
 
 def train_role_model(labelled: DataFrame, sample: int = SAMPLE_TRANSCRIPTS) -> RoleModel:
-    """Learn from at most ``sample`` transcripts with ``text``, ``line_roles`` and ``line_starts``.
+    """Learn from at most ``sample`` different transcripts with ``text``, ``line_roles`` and ``line_starts``.
 
     Both lists have an entry per line of the text: who speaks, and whether a turn starts there.
+    Hashes choose the transcripts, so only the chosen texts are sent to the driver.
     """
-    usable = labelled.where("text is not null").select("text", "line_roles", "line_starts")
-    rows = usable.orderBy(F.xxhash64("text"), "text").limit(sample).collect()
+    usable = labelled.where("text is not null").select(F.xxhash64("text").alias("hash"), "text", "line_roles", "line_starts")
+    chosen = usable.select("hash").distinct().orderBy("hash").limit(sample)
+    same = usable.join(F.broadcast(chosen), "hash").groupBy("hash").agg(F.min(F.struct("text", "line_roles", "line_starts")).alias("t"))
+    rows = same.orderBy("hash").select("t.*").collect()
     return RoleModel([r.text for r in rows], [r.line_roles for r in rows], [r.line_starts for r in rows])
 
 
