@@ -329,6 +329,47 @@ class DatedFact:
             touched = touched.unionByName(seen).groupBy(self.date).agg(F.max(TOUCHED).alias(TOUCHED))
         replace_dates(winners, touched, self.path, self.date)
 
+    def repair(self, batches: DataFrame, columns: list[str]) -> DataFrame:
+        """Bring every row of ``batches`` into a merged fact, whatever its time, and report the changes.
+
+        Merging leaves out rows that are older than its cutoff, such as those of very late files. Here
+        each key gets its version that was loaded last. Only dates with a change are rewritten, so
+        a second repair changes nothing.
+
+        Returns one row per date: the rows ``before`` and ``after``, those ``inserted``, those that
+        ``moved_in`` from or ``moved_out`` to another date, and those ``corrected`` within it.
+        """
+        spark, key, batch, order, ts = self.spark, self.spec.key, self.spec.batch, self.spec.order, self.spec.ts
+        files = self.files()
+        stored = files.where(F.col(TOUCHED).isNull()).drop(TOUCHED)
+        rows_before = stored.groupBy(self.date).agg(F.count(F.lit(1)).alias("before"))
+        rows_before = spark.createDataFrame(rows_before.collect(), rows_before.schema)  # one row per date
+
+        row = F.struct(*[c for c in stored.columns if c != self.date])
+        latest = batches.groupBy(key).agg(F.max_by(F.struct(batch, row.alias("row")), order).alias("new")).select(key, f"new.{batch}", "new.row")
+        both = latest.join(stored.select(key, row.alias("previous")), key, "left")
+        newer = F.col("previous").isNull() | (F.col(f"row.{order}") > F.col(f"previous.{order}"))
+        differs = ~F.struct(*[f"row.{c}" for c in columns]).eqNullSafe(F.struct(*[f"previous.{c}" for c in columns]))
+        path = scratch_path(spark, "repaired_versions")
+        both.where(newer & differs).write.parquet(path)
+        changed = spark.read.schema(both.schema).parquet(path)
+
+        to, since, is_new = F.to_date(f"row.{ts}"), F.to_date(f"previous.{ts}"), F.col("previous").isNull()
+        stays = ~is_new & to.eqNullSafe(since)
+        arrived = changed.select(to.alias(self.date), batch, is_new.alias("inserted"), (~is_new & ~stays).alias("moved_in"), stays.alias("corrected"), F.lit(False).alias("moved_out"))
+        gone = changed.where(~is_new & ~stays).select(since.alias(self.date), batch, F.lit(True).alias("moved_out"))
+        kinds = ["inserted", "moved_in", "moved_out", "corrected"]
+        per_date = arrived.unionByName(gone, allowMissingColumns=True).groupBy(self.date).agg(F.max(batch).alias(TOUCHED), *[F.count_if(k).alias(k) for k in kinds])
+        per_date = spark.createDataFrame(per_date.collect(), per_date.schema)  # one row per date
+        days = [r[0] for r in per_date.select(self.date).collect()]
+        if days:
+            at = is_one_of(F.col(self.date), days)
+            staying = stored.where(at).join(changed.select(key), key, "left_anti")
+            marks = files.where(at & F.col(TOUCHED).isNotNull()).select(self.date, TOUCHED).unionByName(per_date.select(self.date, TOUCHED))
+            replace_dates(staying.unionByName(changed.select("row.*", to.alias(self.date))), marks.groupBy(self.date).agg(F.max(TOUCHED).alias(TOUCHED)), self.path, self.date)
+        report = rows_before.unionByName(per_date.drop(TOUCHED), allowMissingColumns=True).groupBy(self.date).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["before", *kinds]])
+        return report.select(self.date, "before", (F.col("before") + F.col("inserted") + F.col("moved_in") - F.col("moved_out")).alias("after"), *kinds)
+
 
 def is_one_of(column, values: list):
     """Whether a column has one of the values, null included if it is among them."""

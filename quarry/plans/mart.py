@@ -222,6 +222,12 @@ def email_events_merge(spark: SparkSession, stg_events: DataFrame, target: DataF
     return merge_batches(spark, target, event_batches(stg_events), EVENT_SPEC, FACT_COLUMNS)
 
 
+def backfill_email_events(fact: DatedFact, stg_events: DataFrame) -> DataFrame:
+    """Bring events that the incremental merge missed into the stored fact; report the changes per event date."""
+    report = fact.repair(event_batches(stg_events), FACT_COLUMNS)
+    return report.withColumnsRenamed({"before": "events_before", "after": "events_after"})
+
+
 def email_events_daily(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Per event date, campaign and division: type counts, unique opens and clicks, rates,
     campaign context and an orphan flag. NULL keys form their own groups.
