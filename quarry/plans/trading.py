@@ -4,6 +4,8 @@ and market indices. Each ``*_job(spark, data_dir)`` returns one result table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -144,12 +146,14 @@ def load_stock_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(store).select(*PRICE_KEYS, *PRICE_COLUMNS)
 
 
-def hold_until_next(rows: DataFrame, keys: list[str], date: str, last_date) -> DataFrame:
-    """Each row repeated for every calendar day (``day``) until the next row of its keys, or ``last_date``."""
-    order = Window.partitionBy(*keys).orderBy(date)
-    until = F.coalesce(F.date_sub(F.lead(date).over(order), 1), F.lit(last_date))
-    held = rows.withColumn("until", until).where(F.col("until") >= F.col(date))
-    return held.withColumn("day", F.explode(F.sequence(F.col(date), F.col("until"), F.expr("interval 1 day")))).drop("until")
+def price_series(closes: DataFrame, days: DataFrame, n_days: int) -> DataFrame:
+    """Per symbol an array with the latest known close on each of the numbered ``days``, null before the first."""
+    in_turn = Window.partitionBy("stock_symbol").orderBy("turn")
+    runs = closes.join(F.broadcast(days), "date").withColumn("n", F.lead("turn", 1, n_days + 1).over(in_turn) - F.col("turn"))
+    runs = runs.select("stock_symbol", F.struct("turn", F.expr("array_repeat(close_price, n)").alias("closes")).alias("run"))
+    known = runs.groupBy("stock_symbol").agg(F.array_sort(F.collect_list("run")).alias("runs"))
+    unknown = F.expr("array_repeat(cast(null as double), runs[0].turn - 1)")
+    return known.select("stock_symbol", F.concat(unknown, F.flatten("runs.closes")).alias("closes"))
 
 
 def portfolio_daily_value(trades: DataFrame, portfolios: DataFrame, prices: DataFrame) -> DataFrame:
@@ -158,28 +162,42 @@ def portfolio_daily_value(trades: DataFrame, portfolios: DataFrame, prices: Data
     A position is the sum of all shares bought less those sold up to the end of a day, and its
     price the latest known close. Trades that break a rule of the trading database or name an
     unknown portfolio don't count. Positions without any price yet are counted, not valued.
+
+    A position takes the closes of all dates that it is held for along as one array. It is only
+    spread over these dates where all positions of its portfolio are, so no row per date is shuffled.
     """
+    spark = trades.sparkSession
     first_stored = stored_prices(prices)
-    last_date = first_stored.agg(F.max("date")).first()[0]
+    dates = sorted(r[0] for r in first_stored.where("date is not null").select("date").distinct().collect())
+    n_days = len(dates)
+    days = spark.createDataFrame([(day, turn) for turn, day in enumerate(dates, 1)], "date date, turn int")
+    series = price_series(first_stored.where("close_price is not null").select("stock_symbol", "date", "close_price"), days, n_days)
+
     allowed = F.lit(True)
     for _, rule in trade_rules():
         allowed = allowed & F.coalesce(rule, F.lit(True))
     counted = trades.where(allowed).join(portfolios.select("portfolio_id").distinct(), "portfolio_id", "left_semi")
     signed = F.when(F.col("transaction_type") == "SELL", -F.col("shares").cast("long")).otherwise(F.col("shares").cast("long"))
-    moved = counted.groupBy("portfolio_id", "stock_symbol", F.to_date("transaction_date").alias("date")).agg(F.sum(signed).alias("moved"))
-    so_far = Window.partitionBy("portfolio_id", "stock_symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    positions = moved.select("portfolio_id", "stock_symbol", "date", F.sum("moved").over(so_far).alias("position"))
-    held = hold_until_next(positions, ["portfolio_id", "stock_symbol"], "date", last_date).drop("date")
-    # dates with prices: one row each
-    held = held.join(first_stored.select(F.col("date").alias("day")).distinct(), "day", "left_semi")
-    closes = first_stored.where("close_price is not null").select("stock_symbol", "date", "close_price")
-    known = hold_until_next(closes, ["stock_symbol"], "date", last_date).drop("date")
-    # joined on symbol and day, so that even a busy symbol is spread over as many keys as there are days
-    valued = held.join(known, ["stock_symbol", "day"], "left")
-    return valued.groupBy("portfolio_id", F.col("day").alias("date")).agg(
+    moved = counted.groupBy("portfolio_id", "stock_symbol", F.to_date("transaction_date").alias("traded")).agg(F.sum(signed).alias("moved"))
+    # a trade shows on the first date with prices that is not before it
+    gaps = [(after + dt.timedelta(days=1), day, turn) for turn, (after, day) in enumerate(zip(dates, dates[1:]), 2)]
+    shows = spark.createDataFrame(gaps, "since date, until date, turn int").select(F.explode(F.sequence("since", "until")).alias("traded"), "turn")
+    turn = F.when(F.col("traded") <= F.lit(dates[0] if dates else None), 1).when(F.col("traded") > F.lit(dates[-1] if dates else None), n_days + 1)
+    moved = moved.join(F.broadcast(shows), "traded", "left").withColumn("turn", F.coalesce("turn", turn))
+
+    in_turn = Window.partitionBy("portfolio_id", "stock_symbol").orderBy("traded")
+    so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    positions = moved.select("portfolio_id", "stock_symbol", "turn", F.sum("moved").over(so_far).alias("position"), (F.lead("turn", 1, n_days + 1).over(in_turn) - F.col("turn")).alias("n"))
+    # merged by symbol, equal closes lie side by side and take little room in the shuffle that follows
+    held = positions.where("n > 0").join(series.hint("merge"), "stock_symbol", "left")
+    closes = F.coalesce(F.slice("closes", F.col("turn"), F.col("n")), F.expr("array_repeat(cast(null as double), n)"))
+    held = held.select("portfolio_id", "turn", "position", closes.alias("closes")).repartition("portfolio_id")
+    by_day = held.select("portfolio_id", "position", "turn", F.posexplode("closes").alias("later", "close_price"))
+    valued = by_day.groupBy("portfolio_id", (F.col("turn") + F.col("later")).alias("turn")).agg(
         F.coalesce(F.sum(F.col("position") * F.col("close_price")), F.lit(0.0)).alias("market_value"),
         F.count_if(F.col("close_price").isNull() & (F.col("position") != 0)).alias("unpriced_symbols"),
     )
+    return valued.join(F.broadcast(days), "turn").select("portfolio_id", "date", "market_value", "unpriced_symbols")
 
 
 def portfolio_daily_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
