@@ -94,6 +94,18 @@ def plan_packing(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(sorted(rows), dtype=np.int64).reshape(-1, 6)
 
 
+def stored_ids(column: pa.BinaryArray, lengths: np.ndarray) -> pa.ListArray:
+    """Lists of ``lengths`` ids from their bytes; all ids take equally many."""
+    begins = np.concatenate(([0], np.cumsum(lengths)))
+    if not len(column):
+        return pa.array([], type=pa.list_(pa.int32()))
+    column = column.cast(pa.binary())
+    _, ends, raw = column.buffers()
+    first, last = np.frombuffer(ends, dtype=np.int32)[[column.offset, column.offset + len(column)]].tolist()
+    ids = np.frombuffer(raw, dtype=f"<u{(last - first) // int(begins[-1])}", count=int(begins[-1]), offset=first)
+    return pa.ListArray.from_arrays(begins.astype(np.int32), ids.astype(np.int32))
+
+
 def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID, keep_ids: bool = False) -> DataFrame:
     """Encode every whole text, end it with ``end_id`` and pack the documents into sequences.
 
@@ -108,6 +120,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SE
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_file, words_only=True)
+        stored_id = np.dtype("<u2" if max(encoder.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4")
         part = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for whole in batches:
@@ -134,12 +147,14 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SE
                     "number": pa.array(number),
                 }
                 if keep_ids:
-                    columns["ids"] = pa.ListArray.from_arrays(np.concatenate((begins, [len(ids)])).astype(np.int32), ids.astype(np.int32))
+                    ends = np.concatenate((begins, [len(ids)])) * stored_id.itemsize
+                    columns["ids"] = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids.astype(stored_id))])
                 yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, number long" + ", ids array<int>" * keep_ids
+    # ids wait for their places as bytes, two for each id of a small vocabulary: they fill the disk otherwise
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, number long" + ", ids binary" * keep_ids
     path = scratch_path(spark, "packing")
-    documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, schema).write.parquet(path)
+    documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, schema).write.option("compression", "zstd").parquet(path)
     pieces = spark.read.parquet(path)
 
     by_part = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
@@ -154,7 +169,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SE
             row = plan[np.searchsorted(keys, (length << 48) + number, side="right") - 1]
             index = number - row[:, 1]
             found = {"sequence_id": pa.array(row[:, 3] + index // row[:, 5]), "offset": pa.array(row[:, 4] + index % row[:, 5] * length)}
-            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in names if c not in found} | found)
+            if keep_ids:
+                found["ids"] = stored_ids(batch.column("ids"), length)
+            yield pa.RecordBatch.from_pydict({c: found[c] if c in found else batch.column(c) for c in names})
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids, "sequence_id", "offset"]
     numbered = pieces.join(offsets, ["length", "part"]).withColumn("number", F.col("number") + F.col("before")).drop("part", "before")

@@ -142,6 +142,13 @@ def test_packing_keeps_every_id_and_leaves_no_gap(documents):
         assert sum(n for _, n in inside) <= 4096
 
 
+def test_packing_stores_two_bytes_for_each_waiting_id(spark, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr("quarry.llm.packing.scratch_path", lambda spark, name: str(tmp_path / name))
+    pack_documents(documents, tokenizer_path(None, "word_bpe_49k.json"), keep_ids=True)
+    stored = spark.read.parquet(str(tmp_path / "packing"))
+    assert stored.count() and stored.where("octet_length(ids) <> 2 * length").count() == 0
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_packing_plan_places_each_piece_once(seed):
     rng = np.random.default_rng(seed)
