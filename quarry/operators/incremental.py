@@ -19,7 +19,7 @@ import heapq
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.sql.window import Window
@@ -59,6 +59,11 @@ def _sure_to_stay(all_batches, batch_max: dict, any_max: dict, stored_max, store
     return out
 
 
+def few_rows(spark: SparkSession, rows: list, schema: StructType) -> DataFrame:
+    """A table of a few rows, in one partition: one for each core would take longer than the rows do."""
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), schema)
+
+
 def batch_cutoffs(spark: SparkSession, target: DataFrame | None, batches: DataFrame, spec: MergeSpec) -> list[tuple]:
     """Per batch in order, the target's maximum time just before it is merged, None for "keep all"."""
     k, ts, order, b = spec.key, spec.ts, spec.order, spec.batch
@@ -87,7 +92,7 @@ def batch_cutoffs(spark: SparkSession, target: DataFrame | None, batches: DataFr
         floors = _sure_to_stay(all_batches, batch_max, any_max, nc_max, any_max.get(None), spec.lookback)
         schema = StructType([StructField("_batch", batches.schema[b].dataType), StructField("_floor", batches.schema[ts].dataType)])
         drifting = flagged.where("_drifts")
-        above = drifting.join(F.broadcast(spark.createDataFrame(list(floors.items()), schema)), F.col(b).eqNullSafe(F.col("_batch")))
+        above = drifting.join(F.broadcast(few_rows(spark, list(floors.items()), schema)), F.col(b).eqNullSafe(F.col("_batch")))
         above = above.where(F.col("_floor").isNull() | (F.col(ts) > F.col("_floor"))).select(k).distinct()
         for r in drifting.join(above, k, "left_semi").select(k, ts, order, b, "_stored").collect():
             if r["_stored"]:
@@ -132,7 +137,7 @@ def _apply_cutoffs(spark: SparkSession, batches: DataFrame, cutoffs, spec: Merge
             StructField("_max_before", batches.schema[spec.ts].dataType, True),
         ]
     )
-    cut = spark.createDataFrame([(bb, m) for bb, m in cutoffs], cut_schema)
+    cut = few_rows(spark, [(bb, m) for bb, m in cutoffs], cut_schema)
     lookback = F.make_dt_interval(F.lit(spec.lookback.days), F.lit(0), F.lit(0), F.lit(spec.lookback.seconds))
     joined = batches.join(F.broadcast(cut), spec.batch, "inner")
     keep = F.col("_max_before").isNull() | (F.col(spec.ts) >= F.col("_max_before") - lookback)
@@ -193,6 +198,10 @@ def sync_columns(target: DataFrame, source_schema: StructType) -> DataFrame:
 
 
 TOUCHED = "touched_on"
+# So many keys are sent to every task that looks for them in a stored fact; more are shuffled with it.
+SENT_KEYS = 100_000
+# Up to so many folders are listed without a Spark job.
+LISTED_FOLDERS = 32
 
 
 def replace_dates(rows: DataFrame, touched: DataFrame, path: str, date: str = "event_date") -> None:
@@ -220,27 +229,44 @@ class DatedFact:
         self.spark, self.spec, self.date = spark, spec, date
         self.root = root.rstrip("/")
         self.path = f"{self.root}/rows"
+        self._known_loads: tuple[list[str], list] = ([], [])
+        self._batch_type = None
 
     def loads(self) -> DataFrame | None:
         """One row per merged batch: ``batch``, ``max_before``, the fact's ``columns`` and the load's number."""
         path = f"{self.root}/loads"
         return self.spark.read.parquet(path) if list_dir(self.spark, path) else None
 
+    def _loaded(self) -> list:
+        """The rows of ``loads``, read again only when its files have changed."""
+        names = list_dir(self.spark, f"{self.root}/loads")
+        if names != self._known_loads[0]:
+            self._known_loads = (names, self.loads().collect())
+        return self._known_loads[1]
+
     def _columns(self) -> StructType | None:
         """The fact's columns as the last load left them, or None before the first one."""
-        loads = self.loads()
-        if loads is None or not list_dir(self.spark, self.path):
+        loads = self._loaded()
+        if not loads or not list_dir(self.spark, self.path):
             return None
-        return StructType.fromJson(json.loads(loads.orderBy(F.desc("number")).first()["columns"]))
+        return StructType.fromJson(json.loads(max(loads, key=lambda r: r["number"])["columns"]))
 
-    def files(self, columns: StructType | None = None) -> DataFrame:
+    def files(self, columns: StructType | None = None, dates: list | None = None) -> DataFrame:
         """Everything in the table's files: rows with their date, and a row with ``touched_on`` for each date.
 
-        That row names the last batch that inserted, changed or removed a row of the date.
+        That row names the last batch that inserted, changed or removed a row of the date. With
+        ``dates``, which the table must have, only their files are looked at.
         """
         columns = columns or self._columns()
-        mark = StructField(TOUCHED, self.loads().schema["batch"].dataType)
-        return self.spark.read.schema(StructType([*columns.fields, mark, StructField(self.date, DateType())])).parquet(self.path)
+        if self._batch_type is None:
+            self._batch_type = self.loads().schema["batch"].dataType
+        reader = self.spark.read.schema(StructType([*columns.fields, StructField(TOUCHED, self._batch_type), StructField(self.date, DateType())]))
+        if dates is None:
+            return reader.parquet(self.path)
+        if len(dates) > LISTED_FOLDERS:
+            return reader.parquet(self.path).where(is_one_of(F.col(self.date), dates))
+        folders = [f"{self.path}/{self.date}={'__HIVE_DEFAULT_PARTITION__' if day is None else day.isoformat()}" for day in dates]
+        return reader.option("basePath", self.path).parquet(*folders)
 
     def read(self) -> DataFrame | None:
         """All rows of the fact, or None before the first merge."""
@@ -257,17 +283,41 @@ class DatedFact:
                     return found
         return None
 
-    def merge(self, batches: DataFrame, columns: list[str]) -> None:
-        """Merge batches of staged rows in batch order; the fact takes over ``columns``."""
+    def _cutoffs(self, stored: DataFrame, batches: DataFrame, keys: DataFrame) -> dict:
+        """The fact's latest time before each of several batches.
+
+        Of the stored rows whose keys are not in the batches, only the latest can matter.
+        """
+        key, ts = self.spec.key, self.spec.ts
+        target = stored.join(keys, key, "left_semi").select(key, ts)
+        others = stored.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
+        for name in reversed(list_dir(self.spark, self.path)):
+            day = name.partition("=")[2]
+            if day[:1].isdigit():
+                latest = others.where(F.col(self.date) == F.lit(day).cast("date")).agg(F.max_by(key, ts), F.max(ts)).first()
+                if latest[1] is not None:
+                    target = target.unionByName(few_rows(self.spark, [latest], target.schema))
+                    break
+        return dict(batch_cutoffs(self.spark, target, batches, self.spec))
+
+    def merge(self, batches: DataFrame, columns: list[str]) -> list:
+        """Merge batches of staged rows in batch order; the fact takes over ``columns``.
+
+        Returns the dates whose rows have changed.
+        """
         spark, spec = self.spark, self.spec
         key, batch, order = spec.key, spec.batch, spec.order
-        ids = [r[0] for r in batches.select(batch).distinct().collect()]
+        sizes = batches.groupBy(batch).agg(F.count(F.lit(1))).collect()
+        ids = [r[0] for r in sizes]
         if not ids:
-            return
+            return []
+        keys = batches.select(key).distinct()
+        if sum(r[1] for r in sizes) <= SENT_KEYS:
+            keys = F.broadcast(keys)
         schema = batches.select(*columns, *([] if order in columns else [order])).schema
-        before, loads = self._columns(), self.loads()
+        before, loads = self._columns(), self._loaded()
         batch_type = batches.schema[batch].dataType
-        done = {r["batch"]: r["max_before"] for r in loads.groupBy("batch").agg(F.min_by("max_before", "number").alias("max_before")).collect()} if loads is not None else {}
+        done = {r["batch"]: r["max_before"] for r in sorted(loads, key=lambda r: -r["number"])}
         stored = None
         if before is not None:
             # the listing of all folders is made once; columns that are gone are only read while they are needed
@@ -279,11 +329,14 @@ class DatedFact:
         if len(fresh) == 1:
             done[fresh[0]] = self._latest_time(stored) if stored is not None else None
         elif fresh:
-            done |= dict(batch_cutoffs(spark, stored, batches.where(is_one_of(F.col(batch), fresh)), spec))
+            new = batches.where(is_one_of(F.col(batch), fresh))
+            done |= self._cutoffs(stored, new, keys) if stored is not None else dict(batch_cutoffs(spark, None, new, spec))
         if fresh or before != schema:
-            number = 1 + (loads.agg(F.max("number")).first()[0] if loads is not None else 0)
+            number = 1 + max((r["number"] for r in loads), default=0)
             log = StructType([StructField("batch", batch_type), StructField("max_before", batches.schema[spec.ts].dataType), *StructType.fromDDL("columns string, number long").fields])
-            spark.createDataFrame([(x, done[x], schema.json(), number) for x in fresh or ids], log).coalesce(1).write.mode("append").parquet(f"{self.root}/loads")
+            written = [Row(*log.fieldNames())(x, done[x], schema.json(), number) for x in fresh or ids]
+            few_rows(spark, written, log).write.mode("append").parquet(f"{self.root}/loads")
+            self._known_loads = (list_dir(spark, f"{self.root}/loads"), [*loads, *written])
 
         kept = _apply_cutoffs(spark, batches, [(x, done[x]) for x in ids], spec)
         date = F.to_date(spec.ts).alias(self.date)
@@ -297,7 +350,7 @@ class DatedFact:
                 replace_dates(spark.read.parquet(path), files.where(F.col(TOUCHED).isNotNull()).select(self.date, TOUCHED), self.path, self.date)
                 files = self.files(schema)
             stored = files.where(F.col(TOUCHED).isNull()).select(*schema.names, self.date)
-            known = stored.join(versions.select(key).distinct(), key, "left_semi")
+            known = stored.join(keys, key, "left_semi")
             versions = versions.unionByName(known.select(key, F.lit(None).cast(batch_type).alias(batch), row.alias("row"), F.lit(True).alias("old")))
         # each version beside the one that it replaces; those loaded before the stored one are void
         of_key = Window.partitionBy(key)
@@ -317,10 +370,10 @@ class DatedFact:
         touched = changed.select(F.explode(dates).alias(self.date), batch).groupBy(self.date).agg(F.max(batch).alias(TOUCHED))
         days = touched.collect()  # one row per date
         if not days:
-            return
+            return []
         # the last change of a key may be followed by repeats of it, so its latest change is taken
         winners = changed.groupBy(key).agg(F.max_by("row", F.struct(f"row.{order}")).alias("row")).select("row.*").withColumn(self.date, date)
-        touched = spark.createDataFrame(days, touched.schema)
+        touched = few_rows(spark, days, touched.schema)
         if stored is not None:
             at = is_one_of(F.col(self.date), [r[0] for r in days])
             staying = stored.where(at).join(winners.select(key), key, "left_anti")
@@ -328,6 +381,7 @@ class DatedFact:
             seen = files.where(at & F.col(TOUCHED).isNotNull()).select(self.date, TOUCHED)
             touched = touched.unionByName(seen).groupBy(self.date).agg(F.max(TOUCHED).alias(TOUCHED))
         replace_dates(winners, touched, self.path, self.date)
+        return [r[0] for r in days]
 
     def repair(self, batches: DataFrame, columns: list[str]) -> DataFrame:
         """Bring every row of ``batches`` into a merged fact, whatever its time, and report the changes.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import lenient_bool, lenient_date, lenient_timestamp, lower_email, phone_digits, rate_pct
 from quarry.functions.text import empty_to_null
-from quarry.operators.incremental import TOUCHED, DatedFact, MergeSpec, is_one_of, merge_batches, replace_dates
+from quarry.operators.incremental import TOUCHED, DatedFact, MergeSpec, merge_batches, replace_dates
 from quarry.operators.quality import Check, check_accepted_values, check_not_null, check_relationship, check_unique, quality_report
 from quarry.operators.relational import enrich_left, find_orphans
 from quarry.session import list_dir, scratch_path
@@ -292,17 +292,22 @@ def refresh_email_events_daily(fact: DatedFact, dim: DataFrame, path: str) -> Da
     if list_dir(spark, path):
         done = spark.read.parquet(path).where(F.col(TOUCHED).isNotNull()).select(F.col("event_date").alias("day"), F.col(TOUCHED).alias("done"))
         touched = touched.join(done, F.col("event_date").eqNullSafe(F.col("day")) & (F.col(TOUCHED) == F.col("done")), "left_anti")
-    dates = touched.collect()  # one row per date
-    if dates:
-        marks = spark.createDataFrame(dates, touched.schema)
-        day = marks.select(F.col("event_date").alias("day"), F.col(TOUCHED).alias("refreshed_on"))
-        of_dates = files.where(F.col(TOUCHED).isNull() & is_one_of(F.col("event_date"), [r["event_date"] for r in dates]))
-        fresh = email_events_daily(of_dates, dim)
-        fresh = fresh.join(F.broadcast(day), F.col("event_date").eqNullSafe(F.col("day"))).drop("day")
-        replace_dates(fresh, marks, path)
+    rebuild_daily_dates(fact, dim, path, [r["event_date"] for r in touched.collect()])
     return read_email_events_daily(spark, path)
 
 
+def rebuild_daily_dates(fact: DatedFact, dim: DataFrame, path: str, dates: list[dt.date | None]) -> None:
+    """Compute the stored daily metrics of some dates of the event fact anew."""
+    if not dates:
+        return
+    files = fact.files(dates=dates)
+    marks = files.where(F.col(TOUCHED).isNotNull()).select("event_date", TOUCHED)
+    day = marks.select(F.col("event_date").alias("day"), F.col(TOUCHED).alias("refreshed_on"))
+    fresh = email_events_daily(files.where(F.col(TOUCHED).isNull()), dim)
+    fresh = fresh.join(F.broadcast(day), F.col("event_date").eqNullSafe(F.col("day"))).drop("day")
+    replace_dates(fresh, marks, path)
+
+
 def read_email_events_daily(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a stored daily table, with the event date in front."""
     rows = spark.read.parquet(path).where(F.col(TOUCHED).isNull())

@@ -92,3 +92,16 @@ def test_a_batch_rewrites_only_its_dates_and_a_file_of_an_older_day_counts(spark
     assert files("2024-04-30") == first
     got = {r.event_id: str(r.event_ts) for r in fact.read().collect()}
     assert got == {"a": "2024-04-30 08:00:00", "b": "2024-05-02 08:00:00", "c": "2024-05-03 08:00:00", "d": "2024-05-01 09:00:00"}
+
+
+def test_a_merge_names_its_dates_and_only_their_files_are_read_for_the_metrics(spark, tmp_path):
+    def staged(*events):  # made-up email events: id, event time, landing day
+        rows = [dict.fromkeys(RAW_EMAIL_EVENTS.fieldNames()) | {"event_id": e, "event_type": "OPEN", "event_ts": ts, "loaded_at": dt.datetime(2024, 5, day, 12)} for e, ts, day in events]
+        return mart.event_batches(mart.stage_email_events(spark.createDataFrame(rows, RAW_EMAIL_EVENTS)))
+
+    fact = DatedFact(spark, str(tmp_path), mart.EVENT_SPEC)
+    fact.merge(staged(("a", "2024-04-30 08:00:00", 1), ("b", "2024-05-01 08:00:00", 1), ("e", "no time", 1)), mart.FACT_COLUMNS)
+    changed = fact.merge(staged(("b", "2024-05-02 08:00:00", 3), ("a", "2024-04-30 08:00:00", 3)), mart.FACT_COLUMNS)
+    assert sorted(changed) == [dt.date(2024, 5, 1), dt.date(2024, 5, 2)]
+    folders = {file.split("/")[-2] for file in fact.files(dates=[*changed, None]).inputFiles()}
+    assert folders == {"event_date=2024-05-01", "event_date=2024-05-02", "event_date=__HIVE_DEFAULT_PARTITION__"}
