@@ -29,6 +29,7 @@ KEYS = 32
 ORDERS_PER_KEY = 3
 WORDS_PER_SHINGLE = 5
 MIN_PERCENT = 80
+MAX_MARKS = 1 << 26
 
 _SIGNATURE = "doc_id long, n_shingles long, set_hash_1 long, set_hash_2 long, keys array<long>"
 
@@ -90,6 +91,24 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(linked, type=pa.bool_()))
 
 
+def _marks(ids: DataFrame) -> tuple[DataFrame, int]:
+    """A small table to look ``ids`` up in: one bit for each hashed doc_id, 64 to a row, and how many bits there are.
+
+    There are 16 bits for each id as long as the table stays small. With more ids than that,
+    more others pass for one of them.
+    """
+    n_bits = min(MAX_MARKS, 16 * ids.count() + 64)
+    bit = ids.select(F.pmod(F.xxhash64("doc_id"), F.lit(n_bits)).alias("bit"))
+    return bit.groupBy(F.expr("bit div 64").alias("mark_row")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("marks")), n_bits
+
+
+def _marked(texts: DataFrame, marks: DataFrame, n_bits: int) -> DataFrame:
+    """The texts whose doc_id is marked, and a few others: only these need to travel to their pairs."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(n_bits))
+    found = texts.withColumn("bit", bit).join(F.broadcast(marks), F.expr("bit div 64 = mark_row"))
+    return found.where("getbit(marks, cast(bit % 64 as int)) = 1").select("doc_id", "text")
+
+
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole texts are similar enough."""
     with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -113,7 +132,8 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     The rest meet by their candidate keys, and each is first compared with the most central
     document among those it meets: one pair per document, which settles most copies of one
     original. Documents of a key that are still in different components afterwards go through
-    ``_missing_pairs``, so that no link between two components is left out.
+    ``_missing_pairs``, so that no link between two components is left out. Texts that share no
+    key with another are not shuffled.
     """
     spark = documents.sparkSession
     share_package(spark)
@@ -131,7 +151,8 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     rows = keyed.select("doc_id", F.explode("keys").alias("key"))
     shared = stored(rows.join(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"), "keys")
 
-    texts = texts.where("doc_id is not null")
+    marks, n_bits = _marks(shared.select("doc_id").distinct())
+    texts = _marked(texts.where("doc_id is not null"), stored(marks, "marks"), n_bits)
     links = stored(_linked(_central_pairs(shared), texts), "links")
     components = connected_components(links)
     placed = shared.join(components, shared.doc_id == components.node, "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))

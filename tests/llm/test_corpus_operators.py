@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_duplicates
+from quarry.llm import near_duplicates
 from quarry.llm.fingerprints import compare_with_edits, fingerprint_documents, idf_band
 from quarry.llm.language import identify_languages, train_language_model
 from quarry.llm.line_dedup import remove_repeated_lines
@@ -63,6 +64,21 @@ def test_near_duplicates_of_odd_rows(spark, documents):
     assert near_duplicate_components(documents.limit(0)).count() == 0
 
 
+def test_only_texts_that_may_have_a_partner_travel(spark, monkeypatch):
+    joined = []
+
+    def linked(pairs, texts, link=near_duplicates._linked):
+        joined.append({r.doc_id for r in texts.collect()})
+        return link(pairs, texts)
+
+    monkeypatch.setattr(near_duplicates, "_linked", linked)
+    rows = [(i, " ".join(f"t{i}_{k}" for k in range(30))) for i in range(200)]
+    rows += [(200 + i, f"{rows[i][1]} more{i}") for i in range(5)]
+    got = {r.doc_id: r.component_id for r in near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i - 200 if i >= 200 else i for i in range(205)}
+    assert joined and all({*range(5), *range(200, 205)} <= ids and len(ids) < 60 for ids in joined)
+
+
 def test_repeated_passages_go_once(spark, documents):
     got = {(r.doc_id, r.source): r for r in remove_repeated_lines(documents).collect()}
     assert got[1, "a"].text and got[1, "a"].removed_lines == 0
