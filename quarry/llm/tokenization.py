@@ -13,7 +13,7 @@ import re
 from array import array
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 MAX_CACHED_PIECES = 700_000
 PIECES_PER_TEXT = 50
@@ -23,6 +23,7 @@ _NO_SPACE = "\x01"
 _OTHER_SPACE = re.compile("[\\x00-\\x09\\x0b-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
 _SEPARATORS = re.compile("[\\x1c-\\x1f]")
 _RUNS = ("  ", " \n", "\n ", "\n\n")
+_MARKS = ",.;:!?"
 
 
 class _Numbers(dict):
@@ -50,6 +51,15 @@ class TextEncoder:
         self.opens_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         if not words_only:
             self.opens_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+        # some vocabularies mark the last token of a word
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.is_mark = self.ends_word.copy()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if words_only and suffix:
+            vocabulary = self.tokenizer.get_vocab()
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+            self.is_mark[[vocabulary[m + suffix] for m in _MARKS if m + suffix in vocabulary]] = True
+        self.marks_ends = bool(self.ends_word.any())
         self._forget()
 
     def _forget(self) -> None:
@@ -64,22 +74,42 @@ class TextEncoder:
             return None
         return (_NO_SPACE + text).replace("\n", " \n " + _NO_SPACE).split(" ") if text else []
 
+    def _is_plain(self, piece: str) -> bool:
+        return self.marks_ends and (piece.isalpha() or (piece[-1] in _MARKS and piece[:-1].isalpha()))
+
+    def _taken_apart(self, encoding: Encoding) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces encoded together, without the special tokens between them, and where each piece starts."""
+        ids = np.array(encoding.ids, dtype=np.uint32)
+        breaks = ids == self.break_id
+        if self.words_only:
+            enclosed = np.cumsum(breaks) % 2 == 1
+            after_word = np.append(True, (breaks | self.ends_word[ids])[:-1])
+            begins = np.where(breaks, enclosed, after_word & ~enclosed & ~self.is_mark[ids])
+        else:
+            begins = breaks | self.opens_word[ids]
+        return ids[~breaks], (np.cumsum(~breaks) - ~breaks)[begins]
+
     def _learn(self, pieces: list[str]) -> None:
         # A call for each piece would cost most of the time. Many go together: a blank in front keeps
-        # a piece apart from the one before it, and a special token does where there is none.
+        # a piece apart from the one before it, and a special token does where there is none. Without
+        # blanks in the vocabulary, a word and its punctuation mark end where the ids say so, and any
+        # other piece stands between two special tokens.
         if self.words_only:
-            texts = [_BREAK + p for p in pieces]
+            texts = [" " + p if self._is_plain(p) else _BREAK + p + _BREAK for p in pieces]
         else:
             texts = [_BREAK + p[1:] if p[:1] == _NO_SPACE else _BREAK + p if p == "\n" else " " + p for p in pieces]
-        joined = ["".join(texts[i : i + PIECES_PER_TEXT]) for i in range(0, len(texts), PIECES_PER_TEXT)]
-        for encoding in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
-            ids = np.array(encoding.ids, dtype=np.uint32)
-            breaks = ids == self.break_id
-            kept = np.cumsum(~breaks) - ~breaks
-            starts = kept[breaks | self.opens_word[ids]]
+        firsts = range(0, len(texts), PIECES_PER_TEXT)
+        joined = ["".join(texts[i : i + PIECES_PER_TEXT]) for i in firsts]
+        for i, encoding in zip(firsts, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids, starts = self._taken_apart(encoding)
+            some = pieces[i : i + PIECES_PER_TEXT]
+            if self.words_only and len(starts) != len(some):
+                # some letters become more than one word, such as the Turkish capital I with a dot
+                enclosed = "".join(_BREAK + p + _BREAK for p in some)
+                ids, starts = self._taken_apart(self.tokenizer.encode(enclosed, add_special_tokens=False))
             before = len(self.ids)
-            self.ids.frombytes(ids[~breaks].tobytes())
-            self.ends.frombytes((before + np.append(starts[1:], len(ids) - int(breaks.sum()))).tobytes())
+            self.ids.frombytes(ids.tobytes())
+            self.ends.frombytes((before + np.append(starts[1:], len(ids))).tobytes())
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by ``end_id``, and how many ids each text has."""

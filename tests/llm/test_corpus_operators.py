@@ -19,7 +19,7 @@ from quarry.llm.near_duplicates import near_duplicate_components
 from quarry.llm.packing import pack_documents, plan_packing
 from quarry.llm.sequences import marginals, viterbi
 from quarry.llm.token_files import read_token_files, write_token_files
-from quarry.llm.tokenization import tokenizer_path
+from quarry.llm.tokenization import TextEncoder, tokenizer_path
 from quarry.llm.toxicity import score_toxicity, train_toxicity_model
 from quarry.llm.transcripts import parse_transcripts, train_role_model
 from quarry.llm.vector_search import exact_top_k
@@ -143,6 +143,26 @@ def test_token_files_round_trip(spark, documents, tmp_path):
     assert texts == sorted((r.doc_id or 0, list(r.ids)) for r in rows)
 
 
+def test_plain_words_are_encoded_without_special_tokens_between_them():
+    encoder = TextEncoder(tokenizer_path(None, "word_bpe_49k.json"), words_only=True)
+    library, asked = encoder.tokenizer, []
+
+    class Recorder:
+        encode = library.encode
+
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recorder()
+    texts = ["Unheard words, and marks. Éa ça; why? Yes!", "İzmir, ǰ ﬁne ok", "don't 'tis a.b 2024 ... \"so\" , .", None]
+    ids, sizes = encoder.encode(texts[:1], 1)
+    assert asked and not any("<|endoftext|>" in text for text in asked)
+    more, more_sizes = encoder.encode(texts[1:], 1)
+    expected = [library.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
+    assert [*ids, *more] == sum(expected, []) and [*sizes, *more_sizes] == [len(e) for e in expected]
+
+
 def test_packing_keeps_every_id_and_leaves_no_gap(documents):
     file = tokenizer_path(None, "word_bpe_49k.json")
     rows = pack_documents(documents.where("doc_id <> 11"), file, keep_ids=True).collect()
